@@ -57,7 +57,7 @@ def parse_yyyymmdd(text: Column | str) -> Column:
     must format back to the same text (this rejects ``20240230`` and ``20240399``).
     """
     text = _col(text)
-    parsed = F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(text, "yyyyMMdd")
     valid = text.rlike(r"^[0-9]{8}$") & parsed.isNotNull() & (F.date_format(parsed, "yyyyMMdd") == text)
     return F.when(valid, parsed)
 

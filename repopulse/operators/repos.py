@@ -106,11 +106,11 @@ def rolling_activity_bounded(daily: DataFrame, window: int = DEFAULT_WINDOW_ROWS
     w = _name_window().rowsBetween(-(window - 1), Window.currentRow)
     frame = F.collect_list(F.struct("metric_date", *ROLLING_COLUMNS.keys())).over(w)
     kept = F.filter(frame, lambda r: r["metric_date"] >= F.date_sub(F.col("metric_date"), max_age_days))
-    sums = {
-        dst: F.aggregate(kept, F.lit(0).cast("long"), lambda acc, r, c=src: acc + r[c]).alias(dst)
-        for src, dst in ROLLING_COLUMNS.items()
-    }
-    return daily.select(*DAILY_KEY, *sums.values())
+
+    def total(field: str):
+        return F.aggregate(kept, F.lit(0).cast("long"), lambda acc, r: acc + r[field])
+
+    return daily.select(*DAILY_KEY, *[total(src).alias(dst) for src, dst in ROLLING_COLUMNS.items()])
 
 
 def score_activity(rolling: DataFrame, threshold: int = DEFAULT_MIN_ACTIVITY,
