@@ -280,6 +280,10 @@ def merge_repo_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- refreshes -------------------------------------------------------------------------
 
+# The refreshed report must equal a full rebuild over the raw table plus the shards.
+REFRESH_MARTS_INCREMENTAL_SQL = _with_shards_appended(MOST_ACTIVE_REPOS_SQL)
+
+
 def refresh_marts_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both reports, append the shard range, then refresh only the affected dates."""
     run_dir = new_run_dir(spark, "refresh_marts_incremental")

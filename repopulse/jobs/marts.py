@@ -28,6 +28,13 @@ def store_report(spark: SparkSession, df: DataFrame, name: str, partition_by: st
 
 # --- staged relation -------------------------------------------------------------------
 
+STAGE_EVENTS_SQL = f"""
+SELECT *, event_id IS NOT NULL AS is_valid_event_id, event_type IS NOT NULL AS is_valid_type,
+       repo_name IS NOT NULL AS is_valid_repo
+FROM ({STAGED_EVENTS_SQL})
+"""
+
+
 def stage_events_job(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Distinct typed raw events inside the 90-day lookback, with validity flags."""
     return staged(spark, data_dir, as_of)
