@@ -267,12 +267,12 @@ def merge_repo_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
     as_of = INGEST_REPORT_DATE
     counts_path = f"{new_run_dir(spark, 'merge_repo_daily_counts')}/repo_daily_counts"
     raw = raw_events(spark, data_dir)
-    write_partitions(repos.repo_daily_counts(stage_events(raw, as_of)), counts_path, "metric_date")
+    write_partitions(repos.repo_daily_counts(stage_events(raw, as_of)), counts_path, "metric_date", ("repo_name",))
     batch = _shard_batch(spark, data_dir)
     dates = touched_dates(batch, as_of, 90)
     combined = raw.unionByName(batch)
     slice_counts = cut_lineage(repos.repo_daily_counts(stage_events(restrict_to_dates(combined, dates), as_of)))
-    write_partitions(slice_counts, counts_path, "metric_date")
+    write_partitions(slice_counts, counts_path, "metric_date", ("repo_name",))
     stored = read_partitioned(spark, counts_path)
     return stored.withColumn("metric_date", F.col("metric_date").cast("date")).select(
         *repos.DAILY_KEY, *repos.DAILY_COUNT_COLUMNS)

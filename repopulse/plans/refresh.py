@@ -111,7 +111,7 @@ def build_marts(spark: SparkSession, raw: DataFrame, as_of: dt.date, store: Mart
                 lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> None:
     """Full build of the daily counts table and both reports."""
     staged = stage_events(raw, as_of, lookback_days)
-    write_partitions(repos.repo_daily_counts(staged), store.daily_counts, "metric_date")
+    write_partitions(repos.repo_daily_counts(staged), store.daily_counts, "metric_date", ("repo_name",))
     daily = read_partitioned(spark, store.daily_counts).withColumn(
         "metric_date", F.col("metric_date").cast("date"))
     replace_table(repos.repo_report_from_rolling(repos.rolling_activity(daily)),
@@ -143,7 +143,7 @@ def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_
     if dates:
         staged = stage_events(restrict_to_dates(raw_with_new, dates), as_of, lookback_days)
         slice_counts = cut_lineage(repos.repo_daily_counts(staged))
-        write_partitions(slice_counts, store.daily_counts, "metric_date")
+        write_partitions(slice_counts, store.daily_counts, "metric_date", ("repo_name",))
         contrib = cut_lineage(contributors.human_vs_bot_activity(staged))
         write_partitions(contrib, store.contributor_report, "activity_date", ("contributor_type",))
 

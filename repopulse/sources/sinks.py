@@ -6,8 +6,13 @@
   overwrite), so dates that are no longer present disappear.
 * ``append_rows`` appends, as daily loads into the raw table do.
 
-Rows are clustered inside each date by sorting within partitions; Parquet
-min/max statistics then let readers skip row groups on the cluster columns.
+With cluster columns, each date goes to one writer task (a hash shuffle on
+the date) and its rows are sorted by the cluster columns, so every date folder
+holds one file whose Parquet min/max statistics let readers skip row groups.
+That layout suits report tables and daily aggregates, which hold a bounded
+number of rows per date.  Event-level data (the lake) is written without
+cluster columns: each scan task writes the few days it read, so a large day
+is spread over many writers.
 """
 
 from __future__ import annotations
@@ -19,10 +24,7 @@ from pyspark.sql import functions as F
 
 
 def _clustered(df: DataFrame, partition_by: str, cluster_by: Sequence[str]) -> DataFrame:
-    # One shuffle by date and cluster keys spreads a large day over many writers
-    # (range partitioning splits a hot date), then each file is sorted.
-    ordered = [partition_by, *cluster_by]
-    return df.repartitionByRange(*[F.col(c) for c in ordered]).sortWithinPartitions(*ordered)
+    return df.repartition(F.col(partition_by)).sortWithinPartitions(partition_by, *cluster_by)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: str,
