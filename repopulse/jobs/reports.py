@@ -461,3 +461,20 @@ GROUP BY 1, 2
 def bot_rule_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the name rule's bot label agrees with looked-up account types."""
     return quality.bot_rule_audit(raw_events(spark, data_dir), scan_table(spark, data_dir, "account_flags"))
+
+
+ACCOUNT_LOGIN_CHANGES_SQL = """
+WITH per_login AS (
+  SELECT actor_id, actor_login, count(*) AS events, min(created_at) AS first_seen,
+         max(created_at) AS last_seen
+  FROM raw_events WHERE actor_id IS NOT NULL AND actor_login IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT *, count(*) OVER (PARTITION BY actor_id) AS logins FROM per_login
+QUALIFY count(*) OVER (PARTITION BY actor_id) >= 2
+"""
+
+
+def account_login_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts seen under several logins, with each login's event count and time span."""
+    return quality.account_login_changes(raw_events(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.rules import contributor_type, is_decimal_id, is_wanted_type
@@ -118,3 +118,21 @@ def bot_rule_audit(raw: DataFrame, flags: DataFrame) -> DataFrame:
     return (labelled.join(latest_account_types(flags), "actor_id")
             .groupBy("rule_label", "account_type")
             .agg(F.count(F.lit(1)).alias("accounts")))
+
+
+def account_login_changes(raw: DataFrame) -> DataFrame:
+    """Accounts seen under two or more logins, one row per (account, login) with its time span.
+
+    Renamed accounts (a new login, or new letter case) count once per login in
+    the distinct-contributor figures, so this lists where logins and account
+    ids diverge.  A per-account window counts the distinct logins after the
+    (account, login) aggregate, which is small.
+    """
+    per_login = (raw.where(F.col("actor_id").isNotNull() & F.col("actor_login").isNotNull())
+                 .groupBy("actor_id", "actor_login")
+                 .agg(F.count(F.lit(1)).alias("events"),
+                      F.min("created_at").alias("first_seen"),
+                      F.max("created_at").alias("last_seen")))
+    logins = F.count(F.lit(1)).over(Window.partitionBy("actor_id"))
+    return (per_login.withColumn("logins", logins).where(F.col("logins") >= 2)
+            .select("actor_id", "actor_login", "events", "first_seen", "last_seen", "logins"))
