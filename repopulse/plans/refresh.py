@@ -10,7 +10,7 @@ the contributor report are recomputed for D only.  A changed daily row of a
 repository name changes its own rolling row and the next six active rows of
 that name, so the repository report is recomputed for exactly the dates of
 rows whose seven-row frame holds a changed row, and written over those date
-partitions; dates left without rows are removed.  The result equals a full
+partitions; if a date is left without rows, the report is replaced as a whole.  The result equals a full
 rebuild with the same ``as_of``.
 """
 
@@ -35,12 +35,7 @@ from repopulse.schemas import (
     REPO_MART_COLUMNS,
 )
 from repopulse.session import cut_lineage
-from repopulse.sources.sinks import (
-    drop_partition_folders,
-    read_partitioned,
-    replace_table,
-    write_partitions,
-)
+from repopulse.sources.sinks import read_partitioned, replace_table, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -152,8 +147,14 @@ def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_
         affected = sorted(r["metric_date"] for r in _affected_report_dates(daily, dates).collect())
         rolling = repos.rolling_activity(daily).where(F.col("metric_date").isin(*affected))
         refreshed = cut_lineage(repos.repo_report_from_rolling(rolling))
-        write_partitions(refreshed, store.repo_report, "metric_date", ("weighted_activity_score",))
         kept = {r["metric_date"] for r in refreshed.select("metric_date").distinct().collect()}
-        emptied = [d.isoformat() for d in affected if d not in kept]
-        drop_partition_folders(spark, store.repo_report, "metric_date", emptied)
+        if kept == set(affected):
+            write_partitions(refreshed, store.repo_report, "metric_date", ("weighted_activity_score",))
+        else:
+            # Some affected date lost every row.  Overwriting partitions cannot remove
+            # a date, so the report is replaced: unaffected stored rows plus the slice.
+            unaffected = (read_report(spark, store.repo_report, "most_active_repos")
+                          .where(~F.col("metric_date").isin(*affected)))
+            merged = cut_lineage(unaffected.unionByName(refreshed))
+            replace_table(merged, store.repo_report, "metric_date", ("weighted_activity_score",))
     return read_report(spark, store.repo_report, "most_active_repos")

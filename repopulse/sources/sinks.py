@@ -71,19 +71,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def drop_partition_folders(spark: SparkSession, table_path: str, column: str,
-                           values: Sequence[str]) -> None:
-    """Remove partition folders of a table this same run created and owns.
-
-    Dynamic overwrite leaves alone a partition that received no rows; a refresh
-    that empties a date calls this to remove the stale folder.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for value in values:
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/{column}={value}")
-        fs = hpath.getFileSystem(conf)
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
