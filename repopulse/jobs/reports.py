@@ -478,3 +478,48 @@ QUALIFY count(*) OVER (PARTITION BY actor_id) >= 2
 def account_login_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts seen under several logins, with each login's event count and time span."""
     return quality.account_login_changes(raw_events(spark, data_dir))
+
+
+NEW_CONTRIBUTORS_DAILY_SQL = f"""
+WITH firsts AS (
+  SELECT actor_id, actor_login, created_at FROM (
+    SELECT actor_id, actor_login, created_at,
+           row_number() OVER (PARTITION BY actor_id ORDER BY created_at, actor_login) AS rn
+    FROM ({CLASSIFIED_EVENTS_SQL}) WHERE actor_id IS NOT NULL)
+  WHERE rn = 1
+), daily AS (
+  SELECT CAST(timezone('UTC', created_at) AS DATE) AS activity_date,
+         CASE WHEN {_BOT_RULE_SQL.format(c='actor_login')} THEN 'bot' ELSE 'human' END AS contributor_type,
+         count(*) AS new_accounts
+  FROM firsts GROUP BY 1, 2
+)
+SELECT *, CAST(sum(new_accounts) OVER (PARTITION BY contributor_type ORDER BY activity_date
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+          AS accounts_to_date
+FROM daily
+"""
+
+
+def new_contributors_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts appearing for the first time each day over the lookback, by contributor type."""
+    return contributors.new_contributors_daily(contributors.classify_contributors(staged(spark, data_dir)))
+
+
+REPO_RENAME_TIMELINE_SQL = """
+WITH per_name AS (
+  SELECT repo_id, repo_name, count(*) AS events, min(created_at) AS first_seen, max(created_at) AS last_seen
+  FROM raw_events
+  WHERE repo_id IS NOT NULL AND repo_name IS NOT NULL AND created_at IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT repo_id, repo_name,
+       row_number() OVER (PARTITION BY repo_id ORDER BY first_seen, repo_name) AS name_order,
+       events, first_seen, last_seen, count(*) OVER (PARTITION BY repo_id) AS names
+FROM per_name
+QUALIFY count(*) OVER (PARTITION BY repo_id) >= 2
+"""
+
+
+def repo_rename_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository ids seen under several names, with each name's span and order."""
+    return quality.repo_rename_timeline(raw_events(spark, data_dir))

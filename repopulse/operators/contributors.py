@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.dates import iso_weekday, utc_date
@@ -134,3 +134,23 @@ def weekday_activity(classified: DataFrame) -> DataFrame:
             "avg_events_per_day": F.col("events").cast("double") / F.col("days").cast("double"),
         })
     )
+
+
+def new_contributors_daily(classified: DataFrame) -> DataFrame:
+    """Per UTC day and contributor type: accounts seen for the first time, and the running total.
+
+    An account (``actor_id``) is counted on the day of its earliest event and
+    typed by the login of that event (smaller login on equal times).  The
+    first-event aggregate is one row per account; the running total is a
+    window over at most two rows per day.
+    """
+    first = (classified.where(F.col("actor_id").isNotNull())
+             .groupBy("actor_id")
+             .agg(F.min_by("actor_login", F.struct("created_at", "actor_login")).alias("first_login"),
+                  F.min("created_at").alias("first_at")))
+    daily = (first.groupBy(utc_date("first_at").alias("activity_date"),
+                           contributor_type("first_login").alias("contributor_type"))
+             .agg(F.count(F.lit(1)).alias("new_accounts")))
+    running = Window.partitionBy("contributor_type").orderBy("activity_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("accounts_to_date", F.sum("new_accounts").over(running).cast("long"))

@@ -136,3 +136,22 @@ def account_login_changes(raw: DataFrame) -> DataFrame:
     logins = F.count(F.lit(1)).over(Window.partitionBy("actor_id"))
     return (per_login.withColumn("logins", logins).where(F.col("logins") >= 2)
             .select("actor_id", "actor_login", "events", "first_seen", "last_seen", "logins"))
+
+
+def repo_rename_timeline(raw: DataFrame) -> DataFrame:
+    """Repository ids seen under two or more names: each name's span, events and order of appearance.
+
+    A rename starts a new rolling history in the repository report (it is
+    windowed by name), so this shows where histories were split.
+    """
+    per_name = (raw.where(F.col("repo_id").isNotNull() & F.col("repo_name").isNotNull()
+                          & F.col("created_at").isNotNull())
+                .groupBy("repo_id", "repo_name")
+                .agg(F.count(F.lit(1)).alias("events"),
+                     F.min("created_at").alias("first_seen"),
+                     F.max("created_at").alias("last_seen")))
+    by_id = Window.partitionBy("repo_id")
+    order = F.row_number().over(by_id.orderBy("first_seen", "repo_name")).cast("long")
+    return (per_name.withColumns({"names": F.count(F.lit(1)).over(by_id), "name_order": order})
+            .where(F.col("names") >= 2)
+            .select("repo_id", "repo_name", "name_order", "events", "first_seen", "last_seen", "names"))
