@@ -18,7 +18,7 @@ from repopulse.plans.maintenance import restrict_to_dates, touched_dates, upsert
 from repopulse.plans.refresh import MartStore, build_marts, daily_refresh_run, refresh_marts_incremental
 from repopulse.plans.replay import replay_daily_leaderboards
 from repopulse.schemas import ARCHIVE_EVENT_SCHEMA, RAW_COLUMNS
-from repopulse.session import cut_lineage, new_run_dir
+from repopulse.session import new_run_dir
 from repopulse.sources.archive import scan_archive
 from repopulse.sources.sinks import read_partitioned, write_partitions
 from repopulse.sources.tables import scan_raw_events, scan_table, table_path
@@ -271,7 +271,8 @@ def merge_repo_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
     batch = _shard_batch(spark, data_dir)
     dates = touched_dates(batch, as_of, 90)
     combined = raw.unionByName(batch)
-    slice_counts = cut_lineage(repos.repo_daily_counts(stage_events(restrict_to_dates(combined, dates), as_of)))
+    # The slice is computed from the raw rows, not from the counts table it overwrites.
+    slice_counts = repos.repo_daily_counts(stage_events(restrict_to_dates(combined, dates), as_of))
     write_partitions(slice_counts, counts_path, "metric_date", ("repo_name",))
     stored = read_partitioned(spark, counts_path)
     return stored.withColumn("metric_date", F.col("metric_date").cast("date")).select(

@@ -104,8 +104,8 @@ class MartStore:
 
 def build_marts(spark: SparkSession, raw: DataFrame, as_of: dt.date, store: MartStore,
                 lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> None:
-    """Full build of the daily counts table and both reports."""
-    staged = stage_events(raw, as_of, lookback_days)
+    """Full build of the daily counts table and both reports (staging runs once)."""
+    staged = cut_lineage(stage_events(raw, as_of, lookback_days))
     write_partitions(repos.repo_daily_counts(staged), store.daily_counts, "metric_date", ("repo_name",))
     daily = read_partitioned(spark, store.daily_counts).withColumn(
         "metric_date", F.col("metric_date").cast("date"))
@@ -136,11 +136,12 @@ def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_
     """
     dates = touched_dates(new_rows, as_of, lookback_days)
     if dates:
-        staged = stage_events(restrict_to_dates(raw_with_new, dates), as_of, lookback_days)
-        slice_counts = cut_lineage(repos.repo_daily_counts(staged))
-        write_partitions(slice_counts, store.daily_counts, "metric_date", ("repo_name",))
-        contrib = cut_lineage(contributors.human_vs_bot_activity(staged))
-        write_partitions(contrib, store.contributor_report, "activity_date", ("contributor_type",))
+        # The slices are computed from the raw table, never from the tables they
+        # overwrite; the staged slice feeds two of them, so it is stored once.
+        staged = cut_lineage(stage_events(restrict_to_dates(raw_with_new, dates), as_of, lookback_days))
+        write_partitions(repos.repo_daily_counts(staged), store.daily_counts, "metric_date", ("repo_name",))
+        write_partitions(contributors.human_vs_bot_activity(staged), store.contributor_report,
+                         "activity_date", ("contributor_type",))
 
         daily = read_partitioned(spark, store.daily_counts).withColumn(
             "metric_date", F.col("metric_date").cast("date"))

@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 
 
 def _clustered(df: DataFrame, partition_by: str, cluster_by: Sequence[str]) -> DataFrame:
-    return df.repartition(F.col(partition_by)).sortWithinPartitions(partition_by, *cluster_by)
+    # An explicit partition count keeps adaptive execution from coalescing a small
+    # table into one task that would open every date's file in turn.
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(writers, F.col(partition_by)).sortWithinPartitions(partition_by, *cluster_by)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: str,
