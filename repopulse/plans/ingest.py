@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from repopulse.functions.dates import day_range, parse_yyyymmdd
 from repopulse.operators.ingest import flatten_archive_events, limit_per_day
 from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
-from repopulse.sources.archive import scan_archive
+from repopulse.sources.archive import scan_archive, scan_archive_files
 from repopulse.sources.sinks import append_rows, read_partitioned, write_partitions
 
 log = logging.getLogger(__name__)
@@ -47,10 +47,17 @@ class IngestTargets:
     ledger_path: str
 
 
+def read_shards(spark: SparkSession, archive_path: str, days: list[str], source_format: str = "table") -> DataFrame:
+    """Shard rows of the given days from a shard table (``table``) or day folders (``json``, ``parquet``)."""
+    if source_format == "table":
+        return scan_archive(spark, archive_path, days)
+    return scan_archive_files(spark, archive_path, days, source_format)
+
+
 def kept_shard_rows(spark: SparkSession, archive_path: str, days: list[str],
-                    row_limit: int | None = None) -> DataFrame:
+                    row_limit: int | None = None, source_format: str = "table") -> DataFrame:
     """Flattened wanted rows of the given shard days, capped per day when asked, with ``date``."""
-    shards = scan_archive(spark, archive_path, days)
+    shards = read_shards(spark, archive_path, days, source_format)
     kept = flatten_archive_events(shards).transform(limit_per_day, row_limit)
     return kept.withColumn("date", parse_yyyymmdd("shard_day")).select(*RAW_COLUMNS, "date")
 
@@ -84,17 +91,20 @@ def _write_lake_days(kept: DataFrame, lake_path: str, days: list[dt.date]) -> se
 
 def ingest_archive_range(spark: SparkSession, archive_path: str, targets: IngestTargets,
                          start: str, end: str, row_limit: int | None = None,
-                         to_lake: bool = True, to_table: bool = True) -> DataFrame:
+                         to_lake: bool = True, to_table: bool = True,
+                         source_format: str = "table") -> DataFrame:
     """Load shards ``start``..``end`` (``YYYYMMDD``, inclusive) and return the per-day ledger.
 
     Bounds are validated before any read.  Ledger statuses: ``missing`` (no
     shard rows), ``empty`` (rows but none wanted), ``loaded``, or ``failed``
     (the day's write failed).  ``location`` is the day's lake folder when it
-    was loaded into the lake.
+    was loaded into the lake.  ``source_format`` says how shards are stored: one
+    table with a ``shard_day`` column, or ``YYYYMMDD`` folders of JSON lines or
+    Parquet files.
     """
     days = day_range(start, end)
     day_texts = [d.strftime("%Y%m%d") for d in days]
-    kept = kept_shard_rows(spark, archive_path, day_texts, row_limit)
+    kept = kept_shard_rows(spark, archive_path, day_texts, row_limit, source_format)
 
     failed: set[dt.date] = set()
     if to_lake:
@@ -106,7 +116,7 @@ def ingest_archive_range(spark: SparkSession, archive_path: str, targets: Ingest
     if to_table:
         append_rows(landed.select(*RAW_COLUMNS), targets.raw_append_path)
 
-    shard_rows = (scan_archive(spark, archive_path, day_texts)
+    shard_rows = (read_shards(spark, archive_path, day_texts, source_format)
                   .groupBy(F.col("source_date").alias("day")).agg(F.count(F.lit(1)).alias("rows")))
     kept_rows = landed.groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("kept"))
     spine = spark.createDataFrame([(d,) for d in days], "day date")

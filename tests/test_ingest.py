@@ -7,11 +7,12 @@ import tempfile
 
 import pytest
 
-from helpers import archive_df, ts
+from helpers import archive_df, rows_of, ts
 from repopulse.operators.ingest import archive_day_profile, expand_run_dates, invalid_run_requests
 from repopulse.operators.staging import stage_events
 from repopulse.plans.ingest import IngestTargets, ingest_archive_range, ingest_run_summary, read_lake
 from repopulse.schemas import RUN_REQUEST_SCHEMA
+from repopulse.sources.archive import scan_archive_files
 from repopulse.sources.tables import scan_raw_events
 
 
@@ -124,3 +125,35 @@ def test_archive_profile(spark):
     assert (d1.rows, d1.wanted_rows, d1.late_rows, d1.repeated_rows, d1.cross_shard_ids) == (2, 2, 0, 1, 1)
     assert (d2.rows, d2.wanted_rows, d2.late_rows, d2.repeated_rows, d2.cross_shard_ids) == (2, 1, 1, 0, 1)
     assert (d2.null_login_rows, d2.null_repo_rows, d2.private_rows) == (1, 1, 0)
+
+
+def test_day_folder_shards_round_trip(spark):
+    folder = tempfile.mkdtemp(prefix="shards-")
+    rows = [
+        ("20240101", "11", "PushEvent", "ann", "o/a", ts(2024, 1, 1)),
+        ("20240101", "12", "ForkEvent", "bob", "o/a", ts(2024, 1, 1)),
+        ("20240103", "31", "IssuesEvent", "cy", "o/c", ts(2024, 1, 2)),
+    ]
+    shards = archive_df(spark, rows)
+    for day in ("20240101", "20240103"):
+        part = shards.where(f"shard_day = '{day}'").drop("shard_day")
+        part.write.mode("overwrite").json(f"{folder}/json/{day}")
+        part.write.mode("overwrite").parquet(f"{folder}/parquet/{day}")
+    for fmt in ("json", "parquet"):
+        read = scan_archive_files(spark, f"{folder}/{fmt}", ["20240101", "20240102", "20240103"], fmt)
+        assert sorted((r.shard_day, r.id, r.source_date) for r in read.collect()) == [
+            ("20240101", "11", dt.date(2024, 1, 1)), ("20240101", "12", dt.date(2024, 1, 1)),
+            ("20240103", "31", dt.date(2024, 1, 3))]
+        assert rows_of(read.select("actor", "repo", "created_at")) == rows_of(shards.select("actor", "repo", "created_at"))
+    assert scan_archive_files(spark, f"{folder}/json", ["20240102"]).count() == 0
+
+
+def test_range_load_from_json_day_folders(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    shards = spark.read.parquet(_shards(spark, folder))
+    for day in ("20240101", "20240102", "20240104"):
+        shards.where(f"shard_day = '{day}'").drop("shard_day").write.json(f"{folder}/json/{day}")
+    ledger = ingest_archive_range(spark, f"{folder}/json", _targets(folder), "20240101", "20240104",
+                                  source_format="json")
+    statuses = {r["day"].day: (r["status"], r["rows_kept"]) for r in ledger.collect()}
+    assert statuses == {1: ("loaded", 3), 2: ("empty", 0), 3: ("missing", 0), 4: ("loaded", 2)}
