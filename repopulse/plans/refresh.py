@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,7 +65,10 @@ def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_
                       models: Sequence[str] | None = None) -> DataFrame:
     """Stage once, rebuild and replace the selected reports, check quality (warn only).
 
-    Returns one row per rebuilt report: its stored row count and date span.
+    The reports and the quality check only read the stored staged table, so
+    they run as concurrent Spark jobs (one driver thread each) and share the
+    cluster instead of waiting for one another.  Returns one row per rebuilt
+    report: its stored row count and date span.
     """
     selected = [m for m in REPORTS if models is None or m in models]
     unknown = set(models or ()) - set(REPORTS)
@@ -75,18 +79,22 @@ def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_
         "most_active_repos": lambda: repos.most_active_repos(staged),
         "human_vs_bot_activity": lambda: contributors.human_vs_bot_activity(staged),
     }
-    summaries = []
-    for name in selected:
+
+    def rebuild(name: str) -> DataFrame:
         date_col, cluster_by, _ = REPORT_LAYOUT[name]
         path = f"{work_dir}/{name}"
         replace_table(builders[name](), path, date_col, cluster_by)
         stored = read_report(spark, path, name)
-        summaries.append(stored.agg(
+        return stored.agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).cast("long").alias("row_count"),
             F.min(date_col).alias("min_date"),
-            F.max(date_col).alias("max_date")))
-    warn_on_failures(quality_report(staged).collect())
+            F.max(date_col).alias("max_date"))
+
+    with ThreadPoolExecutor(max_workers=len(selected) + 1) as pool:
+        checks = pool.submit(lambda: warn_on_failures(quality_report(staged).collect()))
+        summaries = list(pool.map(rebuild, selected))
+        checks.result()
     result = summaries[0]
     for more in summaries[1:]:
         result = result.unionByName(more)
@@ -104,15 +112,27 @@ class MartStore:
 
 def build_marts(spark: SparkSession, raw: DataFrame, as_of: dt.date, store: MartStore,
                 lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> None:
-    """Full build of the daily counts table and both reports (staging runs once)."""
+    """Full build of the daily counts table and both reports.
+
+    Staging runs once; the contributor report and the counts-then-repository
+    chain run as concurrent Spark jobs.
+    """
     staged = cut_lineage(stage_events(raw, as_of, lookback_days))
-    write_partitions(repos.repo_daily_counts(staged), store.daily_counts, "metric_date", ("repo_name",))
-    daily = read_partitioned(spark, store.daily_counts).withColumn(
-        "metric_date", F.col("metric_date").cast("date"))
-    replace_table(repos.repo_report_from_rolling(repos.rolling_activity(daily)),
-                  store.repo_report, "metric_date", ("weighted_activity_score",))
-    replace_table(contributors.human_vs_bot_activity(staged), store.contributor_report,
-                  "activity_date", ("contributor_type",))
+
+    def repository_chain() -> None:
+        write_partitions(repos.repo_daily_counts(staged), store.daily_counts, "metric_date", ("repo_name",))
+        daily = read_partitioned(spark, store.daily_counts).withColumn(
+            "metric_date", F.col("metric_date").cast("date"))
+        replace_table(repos.repo_report_from_rolling(repos.rolling_activity(daily)),
+                      store.repo_report, "metric_date", ("weighted_activity_score",))
+
+    def contributor_report() -> None:
+        replace_table(contributors.human_vs_bot_activity(staged), store.contributor_report,
+                      "activity_date", ("contributor_type",))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(repository_chain), pool.submit(contributor_report)]:
+            done.result()
 
 
 def _affected_report_dates(daily: DataFrame, changed_dates: Sequence[dt.date],
