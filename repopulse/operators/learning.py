@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from repopulse.functions.dates import utc_date
 from repopulse.functions.rules import is_bot_login
 from repopulse.operators.quality import latest_account_types
+from repopulse.session import cut_lineage
 
 ACCOUNT_FEATURES = (
     "log_events", "log_repos", "log_days", "events_per_day", "hour_spread", "night_share",
@@ -98,7 +99,8 @@ def classify_bot_accounts(raw: DataFrame, flags: DataFrame, holdout=None) -> Dat
     ``holdout`` is a Column predicate on ``actor_id`` selecting labelled
     accounts kept out of training (to measure accuracy on unseen accounts).
     """
-    features = account_features(raw)
+    # Training and scoring both read the per-account features: store them once.
+    features = cut_lineage(account_features(raw))
     labels = bot_labels(flags)
     if holdout is not None:
         labels = labels.where(~holdout)
@@ -120,7 +122,12 @@ def repo_event_mix(classified: DataFrame) -> DataFrame:
 
 
 def repo_activity_clusters(mix: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
-    """Assign each repository to one of ``k`` clusters of similar event-type mix."""
+    """Assign each repository to one of ``k`` clusters of similar event-type mix.
+
+    The scaler and k-means pass over the input several times, so the mix is
+    stored once instead of re-running the aggregation behind it on every pass.
+    """
+    mix = cut_lineage(mix)
     assembler = VectorAssembler(inputCols=list(MIX_COLUMNS), outputCol="mix")
     scaler = StandardScaler(inputCol="mix", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse.operators.contributors import contributor_daily_summary
+from repopulse.session import cut_lineage
 
 DEFAULT_LG_K = 14
 DEFAULT_PERCENTILE_ACCURACY = 10_000
@@ -99,13 +100,14 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01,
     Every value whose true count is at least ``min_share * N`` is reported;
     ``est_events`` lies between the true count and the true count plus
     ``max_error_share * N``.  Each partition keeps a bounded summary, the
-    summaries are summed per value by Spark, and a value missing from a
+    summaries (small: at most k rows per partition) are stored once and
+    summed per value by Spark, and a value missing from a
     partition's summary is charged that partition's decrement (its largest
     possible count there).
     """
     k = int(math.ceil(1.0 / max_error_share))
     summaries = df.select(column).mapInPandas(_misra_gries(column, k), _SUMMARY_SCHEMA)
-    summaries = summaries.persist()
+    summaries = cut_lineage(summaries)
     totals = summaries.where(F.col("item").isNull()).agg(
         F.coalesce(F.sum("decrement"), F.lit(0)).alias("decrement"),
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
