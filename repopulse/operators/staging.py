@@ -25,14 +25,23 @@ def lookback_start(as_of: dt.date | str | None, lookback_days: int = DEFAULT_LOO
     return to_date_value(as_of) - dt.timedelta(days=lookback_days)
 
 
+PARTITION_DATE_COLUMN = "event_date"
+
+
 def filter_lookback(raw: DataFrame, as_of: dt.date | str | None,
                     lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Keep events at or after midnight UTC of ``as_of - lookback_days``; null times drop.
 
     There is no upper bound.  The bound is a timestamp literal, so Parquet
-    row groups whose ``created_at`` statistics end earlier are skipped.
+    row groups whose ``created_at`` statistics end earlier are skipped.  When
+    the raw table is partitioned by the UTC day of ``created_at``
+    (``event_date``), the same bound on that column prunes whole folders.
     """
-    return raw.where(F.col("created_at") >= midnight_literal(lookback_start(as_of, lookback_days)))
+    start = lookback_start(as_of, lookback_days)
+    cond = F.col("created_at") >= midnight_literal(start)
+    if PARTITION_DATE_COLUMN in raw.columns:
+        cond = cond & (F.col(PARTITION_DATE_COLUMN) >= F.lit(start))
+    return raw.where(cond)
 
 
 def standardize_events(raw: DataFrame) -> DataFrame:
