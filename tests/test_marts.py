@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from helpers import raw_df, rows_of, ts
+from repopulse.jobs import marts
 from repopulse.operators import contributors, repos
 from repopulse.operators.staging import filter_valid, stage_events
+from repopulse.plans.ingest import kept_shard_rows
 
 
 def _staging_rows():
@@ -127,3 +130,22 @@ def test_human_vs_bot_counts(spark):
     bot, human = got["bot"], got["human"]
     assert (bot.total_events, bot.unique_contributors, bot.unique_contributor_ids, bot.push_events) == (2, 2, 1, 2)
     assert (human.total_events, human.unique_contributors, human.repos_affected, human.fork_events) == (3, 1, 2, 1)
+
+
+def test_ranks_are_dense_and_capped(spark, sf01):
+    mart = marts.most_active_repos_report(spark, sf01)
+    ranks = {}
+    for r in mart.select("metric_date", "activity_rank").collect():
+        ranks.setdefault(r[0], []).append(r[1])
+    assert ranks
+    for values in ranks.values():
+        assert sorted(values) == list(range(1, len(values) + 1)) and len(values) <= 10
+
+
+def test_type_counts_sum_to_total_on_loaded_shards(spark, sf01):
+    archive = os.path.join(sf01, "archive_events.parquet")
+    days = [f"202404{d:02d}" for d in range(1, 15)]
+    loaded = kept_shard_rows(spark, archive, days).drop("date")
+    report = contributors.human_vs_bot_activity(stage_events(loaded, dt.date(2024, 4, 15)))
+    for r in report.collect():
+        assert r.push_events + r.pull_events + r.issue_events + r.create_events + r.fork_events == r.total_events
