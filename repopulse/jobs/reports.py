@@ -28,8 +28,6 @@ _BOT_RULE_SQL = """(contains(lower({c}), 'bot') OR starts_with(lower({c}), 'depe
 
 # --- leaderboard -----------------------------------------------------------------------
 
-LEADERBOARD_DAY = REPORT_DATE - dt.timedelta(days=1)
-
 DAILY_LEADERBOARD_SQL = f"""
 SELECT repo_name, activity_rank, weighted_activity_score, forks_7d, issues_7d, pulls_7d,
        pushes_7d, total_activities_7d, metric_date

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.dates import midnight_literal, to_date_value
 from repopulse.functions.rules import parse_event_id
-from repopulse.schemas import DEFAULT_LOOKBACK_DAYS, STAGED_KEY_COLUMNS
+from repopulse.schemas import DEFAULT_LOOKBACK_DAYS
 
 
 def lookback_start(as_of: dt.date | str | None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> dt.date:
@@ -96,8 +96,3 @@ def filter_valid(staged: DataFrame, require_actor: bool = False) -> DataFrame:
     if require_actor:
         cond = cond & F.col("actor_login").isNotNull()
     return staged.where(cond)
-
-
-def staged_key_columns() -> list[str]:
-    """The seven columns that identify a staged row."""
-    return list(STAGED_KEY_COLUMNS)

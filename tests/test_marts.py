@@ -149,3 +149,15 @@ def test_type_counts_sum_to_total_on_loaded_shards(spark, sf01):
     report = contributors.human_vs_bot_activity(stage_events(loaded, dt.date(2024, 4, 15)))
     for r in report.collect():
         assert r.push_events + r.pull_events + r.issue_events + r.create_events + r.fork_events == r.total_events
+
+
+def test_merging_daily_counts_adds_late_events(spark):
+    schema = ("metric_date date, repo_name string, repo_id bigint, daily_forks bigint, daily_issues bigint, "
+              "daily_pushes bigint, daily_pulls bigint, daily_total_activities bigint")
+    d = dt.date(2024, 3, 1)
+    kept = spark.createDataFrame([(d, "o/a", 1, 1, 0, 2, 0, 3), (d, "o/a", None, 0, 0, 1, 0, 1)], schema)
+    batch = spark.createDataFrame([(d, "o/a", 1, 0, 1, 0, 0, 2), (d, "o/b", 2, 0, 0, 0, 1, 1),
+                                   (d, "o/a", None, 0, 0, 0, 0, 1)], schema)
+    merged = rows_of(repos.merge_daily_counts(kept, batch))
+    assert merged == sorted([(d, "o/a", 1, 1, 1, 2, 0, 5), (d, "o/a", None, 0, 0, 1, 0, 2),
+                             (d, "o/b", 2, 0, 0, 0, 1, 1)], key=repr)
