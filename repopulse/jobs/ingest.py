@@ -148,6 +148,26 @@ def archive_day_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.archive_day_profile(scan_archive(spark, table_path(data_dir, "archive_events")))
 
 
+LATE_EVENT_LAG_SQL = """
+SELECT shard_day, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(timezone('UTC', created_at) AS DATE)
+                              < CAST(strptime(shard_day, '%Y%m%d') AS DATE)) AS late_rows,
+       avg(epoch_us(CAST(strptime(shard_day, '%Y%m%d') AS TIMESTAMP)) - epoch_us(timezone('UTC', created_at)))
+         FILTER (WHERE CAST(timezone('UTC', created_at) AS DATE) < CAST(strptime(shard_day, '%Y%m%d') AS DATE))
+         / 3600000000.0 AS avg_lag_hours,
+       max(epoch_us(CAST(strptime(shard_day, '%Y%m%d') AS TIMESTAMP)) - epoch_us(timezone('UTC', created_at)))
+         FILTER (WHERE CAST(timezone('UTC', created_at) AS DATE) < CAST(strptime(shard_day, '%Y%m%d') AS DATE))
+         / 3600000000.0 AS max_lag_hours
+FROM archive_events
+GROUP BY shard_day
+"""
+
+
+def late_event_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard day: events that arrived after their own day, and how many hours late."""
+    return ops.late_event_lag(scan_archive(spark, table_path(data_dir, "archive_events")))
+
+
 # --- lake ------------------------------------------------------------------------------
 
 LAKE_ROWS_SQL = f"""

@@ -73,7 +73,7 @@ def repo_daily_counts_job(spark: SparkSession, data_dir: str, as_of: dt.date = R
     return repos.repo_daily_counts(staged(spark, data_dir, as_of))
 
 
-def _rolling_sql(frame: str) -> str:
+def _rolling_sql(frame: str, partition: str = "repo_name") -> str:
     sums = ",\n       ".join(
         f"CAST(sum({src}) OVER w AS BIGINT) AS {dst}" for src, dst in repos.ROLLING_COLUMNS.items()
     )
@@ -82,7 +82,7 @@ WITH daily AS ({REPO_DAILY_COUNTS_SQL})
 SELECT metric_date, repo_name, repo_id,
        {sums}
 FROM daily
-WINDOW w AS (PARTITION BY repo_name {frame})
+WINDOW w AS (PARTITION BY {partition} {frame})
 """
 
 
@@ -237,3 +237,15 @@ def classify_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct login labelled bot or human by the name rule."""
     logins = raw_events(spark, data_dir).select("actor_login").where(F.col("actor_login").isNotNull())
     return logins.distinct().withColumn("contributor_type", contributor_type("actor_login"))
+
+
+MOST_ACTIVE_REPOS_BY_ID_SQL = _top_ten_sql(_rolling_sql(
+    "ORDER BY metric_date, repo_name ROWS BETWEEN 6 PRECEDING AND CURRENT ROW",
+    partition="coalesce(CAST(repo_id AS VARCHAR), 'name:' || repo_name)"))
+
+
+def most_active_repos_by_id_job(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The daily top ten with each repository's seven active days followed by id across renames."""
+    daily = repos.repo_daily_counts(staged(spark, data_dir, as_of))
+    scored = repos.score_activity(repos.rolling_activity_by_id(daily))
+    return repos.top_repos_per_day(scored).select(*REPO_MART_COLUMNS[:-1])

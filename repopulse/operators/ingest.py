@@ -112,3 +112,21 @@ def archive_day_profile(shards: DataFrame) -> DataFrame:
             "rows", "wanted_rows", "late_rows", "repeated_rows", "cross_shard_ids",
             "null_login_rows", "null_repo_rows", "private_rows")],
     )
+
+
+def late_event_lag(shards: DataFrame) -> DataFrame:
+    """Per shard day: how many events arrived late and by how many hours.
+
+    A late event happened before its shard's day began (UTC); its lag is the
+    time from the event to midnight of the shard day.  One aggregate per day.
+    """
+    shard_date = parse_yyyymmdd("shard_day")
+    shard_start_micros = F.unix_date(shard_date).cast("long") * F.lit(86_400_000_000)
+    lag_hours = (shard_start_micros - F.unix_micros("created_at")) / F.lit(3_600_000_000.0)
+    late = utc_date("created_at") < shard_date
+    return shards.groupBy("shard_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).cast("long").alias("late_rows"),
+        F.avg(F.when(late, lag_hours)).alias("avg_lag_hours"),
+        F.max(F.when(late, lag_hours)).alias("max_lag_hours"),
+    )

@@ -179,3 +179,23 @@ def repo_report_from_rolling(rolling: DataFrame, threshold: int = DEFAULT_MIN_AC
         .withColumn("computed_at", run_stamp(now))
         .select(*REPO_MART_COLUMNS)
     )
+
+
+def repository_key() -> "F.Column":
+    """Identity of a repository across renames: its id, or its name when the id is missing."""
+    return F.coalesce(F.col("repo_id").cast("string"), F.concat(F.lit("name:"), F.col("repo_name")))
+
+
+def rolling_activity_by_id(daily: DataFrame, window: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
+    """Active-day rolling sums per repository id, so a rename keeps one history.
+
+    Rows without an id fall back to their name.  An id seen under two names
+    on one day has two rows that day, ordered by name.
+    """
+    w = (Window.partitionBy(repository_key())
+         .orderBy(F.col("metric_date").asc(), F.col("repo_name").asc())
+         .rowsBetween(-(window - 1), Window.currentRow))
+    return daily.select(
+        *DAILY_KEY,
+        *[F.sum(src).over(w).cast("long").alias(dst) for src, dst in ROLLING_COLUMNS.items()],
+    )
