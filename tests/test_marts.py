@@ -161,3 +161,21 @@ def test_merging_daily_counts_adds_late_events(spark):
     merged = rows_of(repos.merge_daily_counts(kept, batch))
     assert merged == sorted([(d, "o/a", 1, 1, 1, 2, 0, 5), (d, "o/a", None, 0, 0, 1, 0, 2),
                              (d, "o/b", 2, 0, 0, 0, 1, 1)], key=repr)
+
+
+def test_rename_keeps_history_when_followed_by_id(spark):
+    rows, n = [], 0
+    for day in range(1, 8):
+        name = "o/old" if day <= 5 else "o/new"
+        for _ in range(2):
+            n += 1
+            rows.append((str(n), "PushEvent", "ann", 1, name, 9, ts(2024, 1, day)))
+    staged = stage_events(raw_df(spark, rows), dt.date(2024, 1, 31))
+    daily = repos.repo_daily_counts(staged)
+    by_id = {r.metric_date.day: r.total_activities_7d for r in repos.rolling_activity_by_id(daily).collect()}
+    by_name = {(r.repo_name, r.metric_date.day): r.total_activities_7d
+               for r in repos.rolling_activity(daily).collect()}
+    assert by_id[7] == 14 and by_name[("o/new", 7)] == 4
+    top = repos.top_repos_per_day(repos.score_activity(repos.rolling_activity_by_id(daily)))
+    assert [(r.metric_date.day, r.repo_name) for r in top.orderBy("metric_date").collect()] == [
+        (6, "o/new"), (7, "o/new")]
