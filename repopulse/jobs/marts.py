@@ -249,3 +249,23 @@ def most_active_repos_by_id_job(spark: SparkSession, data_dir: str, as_of: dt.da
     daily = repos.repo_daily_counts(staged(spark, data_dir, as_of))
     scored = repos.score_activity(repos.rolling_activity_by_id(daily))
     return repos.top_repos_per_day(scored).select(*REPO_MART_COLUMNS[:-1])
+
+
+OWNER_DAILY_ACTIVITY_SQL = f"""
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS activity_date,
+       split_part(repo_name, '/', 1) AS owner,
+       count(*) AS events, count(DISTINCT repo_name) AS repos, count(DISTINCT actor_login) AS contributors,
+       count(*) FILTER (WHERE event_type = 'PushEvent') AS push_events,
+       count(*) FILTER (WHERE event_type = 'PullRequestEvent') AS pull_events,
+       count(*) FILTER (WHERE event_type = 'IssuesEvent') AS issue_events,
+       count(*) FILTER (WHERE event_type = 'CreateEvent') AS create_events,
+       count(*) FILTER (WHERE event_type = 'ForkEvent') AS fork_events
+FROM ({STAGED_EVENTS_SQL})
+WHERE event_id IS NOT NULL AND repo_name IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def owner_daily_activity_job(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Daily activity rolled up by repository owner, to follow organisations over the lookback."""
+    return repos.owner_daily_activity(staged(spark, data_dir, as_of))

@@ -199,3 +199,22 @@ def rolling_activity_by_id(daily: DataFrame, window: int = DEFAULT_WINDOW_ROWS)
         *DAILY_KEY,
         *[F.sum(src).over(w).cast("long").alias(dst) for src, dst in ROLLING_COLUMNS.items()],
     )
+
+
+def owner_daily_activity(staged: DataFrame) -> DataFrame:
+    """Per UTC day and repository owner (the name before the first ``/``): events, repositories,
+    contributors and the event mix.
+
+    A busy organisation is one group per day; its event counts aggregate
+    map-side and its distinct counts are grouped by value before collapsing.
+    """
+    rows = staged.transform(filter_valid)
+    return (rows.groupBy(utc_date("created_at").alias("activity_date"),
+                         F.substring_index("repo_name", "/", 1).alias("owner"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_distinct("repo_name").alias("repos"),
+                 F.count_distinct("actor_login").alias("contributors"),
+                 *[count_type(t).alias(c) for c, t in (
+                     ("push_events", "PushEvent"), ("pull_events", "PullRequestEvent"),
+                     ("issue_events", "IssuesEvent"), ("create_events", "CreateEvent"),
+                     ("fork_events", "ForkEvent"))]))
