@@ -68,18 +68,29 @@ def flatten_archive_events(shards: DataFrame) -> DataFrame:
     return shards.transform(filter_event_types).transform(flatten_events)
 
 
-def limit_per_day(flat: DataFrame, n: int | None, day_column: str = "shard_day") -> DataFrame:
+def limit_per_day(flat: DataFrame, n: int | None, day_column: str = "shard_day",
+                  buckets: int = 512) -> DataFrame:
     """Keep each day's first ``n`` rows by the seven raw columns (nulls first); None or 0 keeps all.
 
-    The filter on ``row_number`` plans as a ``WindowGroupLimit`` (for caps up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``), so each task sends at
-    most ``n`` rows per day to the shuffle instead of the whole day.
+    Two exact rounds of top-n: first per (day, hash bucket of the row), then
+    per day over the survivors.  The first n rows of a day are among the
+    first n of each bucket, so the result is exact, and no task ever holds
+    more than ``n * buckets`` rows of one day however large the day is.  Each
+    round's filter on ``row_number`` also plans as a ``WindowGroupLimit``
+    (for caps up to ``spark.sql.optimizer.windowGroupLimitThreshold``), which
+    trims rows before they are shuffled.
     """
     if not n:
         return flat
     order = [F.col(c).asc_nulls_first() for c in RAW_COLUMNS]
-    rn = F.row_number().over(Window.partitionBy(day_column).orderBy(*order))
-    return flat.withColumn("_rn", rn).where(F.col("_rn") <= F.lit(int(n))).drop("_rn")
+    bucket = F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(buckets))
+    first = Window.partitionBy(day_column, "_bucket").orderBy(*order)
+    second = Window.partitionBy(day_column).orderBy(*order)
+    return (flat.withColumn("_bucket", bucket)
+            .withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= F.lit(int(n)))
+            .drop("_rn")
+            .withColumn("_rn", F.row_number().over(second)).where(F.col("_rn") <= F.lit(int(n)))
+            .drop("_rn", "_bucket"))
 
 
 def archive_day_profile(shards: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ import tempfile
 import pytest
 
 from helpers import archive_df, rows_of, ts
-from repopulse.operators.ingest import archive_day_profile, expand_run_dates, invalid_run_requests
+from repopulse.operators.ingest import (
+    archive_day_profile,
+    expand_run_dates,
+    flatten_archive_events,
+    invalid_run_requests,
+    limit_per_day,
+)
 from repopulse.operators.staging import stage_events
 from repopulse.plans.ingest import IngestTargets, ingest_archive_range, ingest_run_summary, read_lake
 from repopulse.schemas import RUN_REQUEST_SCHEMA
@@ -157,3 +163,21 @@ def test_range_load_from_json_day_folders(spark):
                                   source_format="json")
     statuses = {r["day"].day: (r["status"], r["rows_kept"]) for r in ledger.collect()}
     assert statuses == {1: ("loaded", 3), 2: ("empty", 0), 3: ("missing", 0), 4: ("loaded", 2)}
+
+
+@pytest.mark.parametrize("n,buckets", [(1, 4), (3, 2), (7, 1), (50, 3)])
+def test_limit_per_day_matches_brute_force(spark, n, buckets):
+    days = ["20240101", "20240102"]
+    rows = []
+    for i in range(40):
+        day = days[i % 2]
+        rows.append((day, str(100 - i % 13), "PushEvent" if i % 3 else None, f"u{i % 5}", "o/a", ts(2024, 1, 1)))
+    rows += rows[:6]  # repeated rows take separate places
+    flat = flatten_archive_events(archive_df(spark, rows))
+    got = sorted(tuple(r) for r in limit_per_day(flat, n, buckets=buckets).collect())
+    expected = []
+    for day in days:
+        of_day = sorted((tuple(r) for r in flat.collect() if r.shard_day == day),
+                        key=lambda t: tuple((v is not None, v) for v in t[1:]))
+        expected += of_day[:n]
+    assert got == sorted(expected)
