@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from helpers import raw_df, rows_of, ts
 from repopulse.jobs import marts
@@ -179,3 +181,17 @@ def test_rename_keeps_history_when_followed_by_id(spark):
     top = repos.top_repos_per_day(repos.score_activity(repos.rolling_activity_by_id(daily)))
     assert [(r.metric_date.day, r.repo_name) for r in top.orderBy("metric_date").collect()] == [
         (6, "o/new"), (7, "o/new")]
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    # Two dates with many rows each, so a date spans several range partitions; equal scores tie.
+    rows = [(dt.date(2024, 3, d), f"o/r{i:03d}", i if i % 7 else None, (i * 37) % 50)
+            for d in (1, 2) for i in range(300)]
+    scored = spark.createDataFrame(rows, "metric_date date, repo_name string, repo_id bigint, "
+                                         "weighted_activity_score bigint")
+    window = Window.partitionBy("metric_date").orderBy(
+        F.col("weighted_activity_score").desc(), "repo_name", F.col("repo_id").asc_nulls_first())
+    expected = rows_of(scored.withColumn("activity_rank", F.row_number().over(window).cast("long")))
+    ranked = repos.rank_repos(scored)
+    assert rows_of(ranked.select(*scored.columns, "activity_rank")) == expected
+    assert ranked.select("metric_date").distinct().count() == 2
