@@ -135,9 +135,20 @@ def build_marts(spark: SparkSession, raw: DataFrame, as_of: dt.date, store: Mart
             done.result()
 
 
+def _names_on(daily: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Daily rows of the repository names that have a row on one of ``dates``."""
+    names = daily.where(F.col("metric_date").isin(*dates)).select("repo_name").distinct()
+    return daily.join(names, "repo_name", "left_semi")
+
+
 def _affected_report_dates(daily: DataFrame, changed_dates: Sequence[dt.date],
                            window: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
-    """Dates of daily rows whose rolling frame holds a row from a changed date."""
+    """Dates of daily rows whose rolling frame holds a row from a changed date.
+
+    Only names with a row on a changed date can have a changed frame, so the
+    window runs over those names' rows only.
+    """
+    daily = _names_on(daily, changed_dates)
     changed = F.col("metric_date").isin(*changed_dates).cast("int")
     w = (Window.partitionBy("repo_name")
          .orderBy(F.col("metric_date").asc(), F.col("repo_id").asc_nulls_first())
@@ -166,7 +177,8 @@ def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_
         daily = read_partitioned(spark, store.daily_counts).withColumn(
             "metric_date", F.col("metric_date").cast("date"))
         affected = sorted(r["metric_date"] for r in _affected_report_dates(daily, dates).collect())
-        rolling = repos.rolling_activity(daily).where(F.col("metric_date").isin(*affected))
+        # Ranking an affected date needs the rolling rows of every name present on it.
+        rolling = repos.rolling_activity(_names_on(daily, affected)).where(F.col("metric_date").isin(*affected))
         refreshed = cut_lineage(repos.repo_report_from_rolling(rolling))
         kept = {r["metric_date"] for r in refreshed.select("metric_date").distinct().collect()}
         if kept == set(affected):
