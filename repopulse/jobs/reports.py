@@ -521,3 +521,33 @@ QUALIFY count(*) OVER (PARTITION BY repo_id) >= 2
 def repo_rename_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository ids seen under several names, with each name's span and order."""
     return quality.repo_rename_timeline(raw_events(spark, data_dir))
+
+
+CONTRIBUTOR_REPORT_BY_ACCOUNT_SQL = f"""
+WITH r AS (
+  SELECT * FROM ({STAGED_EVENTS_SQL})
+  WHERE event_id IS NOT NULL AND repo_name IS NOT NULL AND actor_id IS NOT NULL
+), latest AS (
+  SELECT actor_id,
+         CASE WHEN {_BOT_RULE_SQL.format(c='actor_login')} THEN 'bot' ELSE 'human' END AS contributor_type
+  FROM (SELECT actor_id, actor_login,
+               row_number() OVER (PARTITION BY actor_id ORDER BY created_at DESC, actor_login DESC) AS rn
+        FROM r WHERE actor_login IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT CAST(timezone('UTC', r.created_at) AS DATE) AS activity_date, latest.contributor_type,
+       count(*) AS total_events, count(DISTINCT r.actor_id) AS accounts,
+       count(DISTINCT r.repo_name) AS repos_affected,
+       count(*) FILTER (WHERE r.event_type = 'PushEvent') AS push_events,
+       count(*) FILTER (WHERE r.event_type = 'PullRequestEvent') AS pull_events,
+       count(*) FILTER (WHERE r.event_type = 'IssuesEvent') AS issue_events,
+       count(*) FILTER (WHERE r.event_type = 'CreateEvent') AS create_events,
+       count(*) FILTER (WHERE r.event_type = 'ForkEvent') AS fork_events
+FROM r JOIN latest ON r.actor_id = latest.actor_id
+GROUP BY 1, 2
+"""
+
+
+def contributor_report_by_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bot/human report with accounts, not logins, as contributors."""
+    return contributors.contributor_report_by_account(staged(spark, data_dir))

@@ -154,3 +154,29 @@ def new_contributors_daily(classified: DataFrame) -> DataFrame:
     running = Window.partitionBy("contributor_type").orderBy("activity_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("accounts_to_date", F.sum("new_accounts").over(running).cast("long"))
+
+
+def contributor_report_by_account(staged: DataFrame) -> DataFrame:
+    """Per UTC day and contributor type, with each account labelled once by its latest login.
+
+    The login report counts a renamed account under each login (and can label
+    its logins differently); here the name rule is applied to the login of the
+    account's latest event, and ``accounts`` counts account ids.  Rows are
+    first reduced to one per (day, account, repository) with their type
+    counts, so a very busy account is collapsed map-side before the join with
+    the one-row-per-account labels.
+    """
+    rows = staged.where(F.col("is_valid_event_id") & F.col("is_valid_repo") & F.col("actor_id").isNotNull())
+    has_login = F.col("actor_login").isNotNull()
+    labels = (rows.where(has_login).groupBy("actor_id")
+              .agg(F.max_by("actor_login", F.struct("created_at", "actor_login")).alias("latest_login"))
+              .select("actor_id", contributor_type("latest_login").alias("contributor_type")))
+    per_repo = (rows.groupBy(utc_date("created_at").alias("activity_date"), "actor_id", "repo_name")
+                .agg(F.count(F.lit(1)).alias("events"), *contributor_event_mix()))
+    mix = [c for c, _ in EVENT_MIX]
+    return (per_repo.join(labels, "actor_id")
+            .groupBy("activity_date", "contributor_type")
+            .agg(F.sum("events").cast("long").alias("total_events"),
+                 F.count_distinct("actor_id").alias("accounts"),
+                 F.count_distinct("repo_name").alias("repos_affected"),
+                 *[F.sum(c).cast("long").alias(c) for c in mix]))
