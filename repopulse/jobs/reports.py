@@ -551,3 +551,20 @@ GROUP BY 1, 2
 def contributor_report_by_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bot/human report with accounts, not logins, as contributors."""
     return contributors.contributor_report_by_account(staged(spark, data_dir))
+
+
+REPO_NEWCOMERS_SQL = f"""
+SELECT repo_name, CAST(timezone('UTC', first_at) AS DATE) AS activity_date, count(*) AS newcomers
+FROM (
+  SELECT repo_name, actor_id, min(created_at) AS first_at
+  FROM ({STAGED_EVENTS_SQL})
+  WHERE event_id IS NOT NULL AND repo_name IS NOT NULL AND actor_id IS NOT NULL
+  GROUP BY 1, 2
+)
+GROUP BY 1, 2
+"""
+
+
+def repo_newcomers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository and day, accounts making their first event in that repository over the lookback."""
+    return contributors.repo_newcomers(staged(spark, data_dir))

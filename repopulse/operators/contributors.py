@@ -180,3 +180,16 @@ def contributor_report_by_account(staged: DataFrame) -> DataFrame:
                  F.count_distinct("actor_id").alias("accounts"),
                  F.count_distinct("repo_name").alias("repos_affected"),
                  *[F.sum(c).cast("long").alias(c) for c in mix]))
+
+
+def repo_newcomers(staged: DataFrame) -> DataFrame:
+    """Per repository and UTC day: accounts whose first event in that repository falls on that day.
+
+    One aggregate finds each (repository, account) pair's first event, with
+    map-side partial minima, so a busy repository is reduced to one row per
+    contributor before the per-day count.
+    """
+    rows = staged.where(F.col("is_valid_event_id") & F.col("is_valid_repo") & F.col("actor_id").isNotNull())
+    firsts = rows.groupBy("repo_name", "actor_id").agg(F.min("created_at").alias("first_at"))
+    return (firsts.groupBy("repo_name", utc_date("first_at").alias("activity_date"))
+            .agg(F.count(F.lit(1)).alias("newcomers")))
