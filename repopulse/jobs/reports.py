@@ -568,3 +568,26 @@ GROUP BY 1, 2
 def repo_newcomers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository and day, accounts making their first event in that repository over the lookback."""
     return contributors.repo_newcomers(staged(spark, data_dir))
+
+
+BOT_LABEL_DRIFT_SQL = f"""
+WITH firsts AS (
+  SELECT actor_id, actor_login, min(created_at) AS first_seen,
+         CASE WHEN {_BOT_RULE_SQL.format(c='actor_login')} THEN 'bot' ELSE 'human' END AS label
+  FROM raw_events
+  WHERE actor_id IS NOT NULL AND actor_login IS NOT NULL AND created_at IS NOT NULL
+  GROUP BY 1, 2
+), ordered AS (
+  SELECT *, lag(actor_login) OVER w AS from_login, lag(label) OVER w AS from_label
+  FROM firsts
+  WINDOW w AS (PARTITION BY actor_id ORDER BY first_seen, actor_login)
+)
+SELECT actor_id, from_login, actor_login AS to_login, from_label, label AS to_label, first_seen AS changed_at
+FROM ordered
+WHERE from_label IS NOT NULL AND from_label <> label
+"""
+
+
+def bot_label_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose bot/human label changes when they change login, with the time of each change."""
+    return quality.bot_label_drift(raw_events(spark, data_dir))

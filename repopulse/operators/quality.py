@@ -155,3 +155,25 @@ def repo_rename_timeline(raw: DataFrame) -> DataFrame:
     return (per_name.withColumns({"names": F.count(F.lit(1)).over(by_id), "name_order": order})
             .where(F.col("names") >= 2)
             .select("repo_id", "repo_name", "name_order", "events", "first_seen", "last_seen", "names"))
+
+
+def bot_label_drift(raw: DataFrame) -> DataFrame:
+    """Account logins whose name-rule label differs from the account's previous login.
+
+    Logins of an account are ordered by their first appearance (then by
+    login); a row is reported when a login's label (bot or human) differs from
+    the label of the login before it, with the time the new login was first
+    seen.  The window runs per account over its few distinct logins.
+    """
+    firsts = (raw.where(F.col("actor_id").isNotNull() & F.col("actor_login").isNotNull()
+                        & F.col("created_at").isNotNull())
+              .groupBy("actor_id", "actor_login").agg(F.min("created_at").alias("first_seen")))
+    order = Window.partitionBy("actor_id").orderBy("first_seen", "actor_login")
+    labelled = firsts.withColumn("label", contributor_type("actor_login"))
+    with_prev = labelled.withColumns({
+        "from_login": F.lag("actor_login").over(order),
+        "from_label": F.lag("label").over(order),
+    })
+    return (with_prev.where(F.col("from_label").isNotNull() & (F.col("from_label") != F.col("label")))
+            .select("actor_id", "from_login", F.col("actor_login").alias("to_login"), "from_label",
+                    F.col("label").alias("to_label"), F.col("first_seen").alias("changed_at")))
