@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from helpers import raw_df
+from helpers import raw_df, rows_of
 from repopulse.functions.dates import parse_yyyymmdd
 from repopulse.functions.rules import contributor_type, is_decimal_id, repo_label
 from repopulse.operators import repos
@@ -89,6 +89,6 @@ def test_report_ignores_repeats_and_order(spark, rows, rnd):
 
     def report(data):
         mart = repos.most_active_repos(stage_events(raw_df(spark, data), as_of), threshold=2)
-        return sorted(tuple(r) for r in mart.drop("computed_at").collect())
+        return rows_of(mart.drop("computed_at"))
 
     assert report(rows) == report(shuffled)
