@@ -591,3 +591,29 @@ WHERE from_label IS NOT NULL AND from_label <> label
 def bot_label_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose bot/human label changes when they change login, with the time of each change."""
     return quality.bot_label_drift(raw_events(spark, data_dir))
+
+
+REPO_BUS_FACTOR_SQL = f"""
+WITH per_account AS (
+  SELECT repo_name, actor_id, count(*) AS events
+  FROM ({STAGED_EVENTS_SQL})
+  WHERE event_id IS NOT NULL AND repo_name IS NOT NULL AND actor_id IS NOT NULL
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER w AS rk,
+         sum(events) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+         sum(events) OVER (PARTITION BY repo_name) AS total
+  FROM per_account
+  WINDOW w AS (PARTITION BY repo_name ORDER BY events DESC, actor_id ASC)
+)
+SELECT repo_name, CAST(max(total) AS BIGINT) AS events, count(*) AS contributors,
+       max(events) / max(total) AS top_share,
+       CAST(min(rk) FILTER (WHERE running * 2 >= total) AS BIGINT) AS bus_factor
+FROM ranked
+GROUP BY repo_name
+"""
+
+
+def repo_bus_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository: how few accounts made half of its events over the lookback."""
+    return contributors.repo_bus_factor(staged(spark, data_dir))

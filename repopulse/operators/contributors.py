@@ -193,3 +193,28 @@ def repo_newcomers(staged: DataFrame) -> DataFrame:
     firsts = rows.groupBy("repo_name", "actor_id").agg(F.min("created_at").alias("first_at"))
     return (firsts.groupBy("repo_name", utc_date("first_at").alias("activity_date"))
             .agg(F.count(F.lit(1)).alias("newcomers")))
+
+
+def repo_bus_factor(staged: DataFrame) -> DataFrame:
+    """Per repository: events, contributors, the top contributor's share, and the bus factor.
+
+    The bus factor is the smallest number of accounts that together made at
+    least half of the repository's events (largest contributors first, ties
+    by account id).  Events are first counted per (repository, account), so
+    the window per repository runs over its contributors, not its events.
+    """
+    rows = staged.where(F.col("is_valid_event_id") & F.col("is_valid_repo") & F.col("actor_id").isNotNull())
+    per_account = rows.groupBy("repo_name", "actor_id").agg(F.count(F.lit(1)).alias("events"))
+    order = Window.partitionBy("repo_name").orderBy(F.col("events").desc(), F.col("actor_id").asc())
+    whole = Window.partitionBy("repo_name")
+    ranked = per_account.withColumns({
+        "_rank": F.row_number().over(order),
+        "_running": F.sum("events").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_total": F.sum("events").over(whole),
+    })
+    return ranked.groupBy("repo_name").agg(
+        F.max("_total").cast("long").alias("events"),
+        F.count(F.lit(1)).alias("contributors"),
+        (F.max("events") / F.max("_total")).alias("top_share"),
+        F.min(F.when(F.col("_running") * 2 >= F.col("_total"), F.col("_rank"))).cast("long").alias("bus_factor"),
+    )
