@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from helpers import raw_df, ts
+from repopulse.operators.contributors import repo_bus_factor
 from repopulse.operators.quality import account_login_changes, bot_label_drift
+from repopulse.operators.staging import stage_events
 
 
 def test_label_drift_and_login_changes(spark):
@@ -22,3 +26,15 @@ def test_label_drift_and_login_changes(spark):
     assert drift == [(1, "alice", "alice-bot", "human", "bot", 5)]
     changes = sorted((r.actor_id, r.actor_login, r.events, r.logins) for r in account_login_changes(raw).collect())
     assert changes == [(1, "alice", 2, 2), (1, "alice-bot", 1, 2), (2, "Bob", 1, 2), (2, "bob", 1, 2)]
+
+
+def test_bus_factor_counts_accounts_to_half_of_events(spark):
+    rows, n = [], 0
+    for repo, counts in (("o/solo", [5, 3, 1, 1]), ("o/pair", [3, 3, 2, 2])):
+        for actor, count in enumerate(counts, start=1):
+            for _ in range(count):
+                n += 1
+                rows.append((str(n), "PushEvent", f"dev{actor}", actor, repo, 1, ts(2024, 3, 1)))
+    got = {r.repo_name: (r.events, r.contributors, r.bus_factor, r.top_share)
+           for r in repo_bus_factor(stage_events(raw_df(spark, rows), dt.date(2024, 4, 1))).collect()}
+    assert got == {"o/solo": (10, 4, 1, 0.5), "o/pair": (10, 4, 2, 0.3)}
