@@ -21,18 +21,16 @@ from repopulse.session import cut_lineage
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct",
-            "n_stops", "n_capital")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct", "n_stops",
+            "n_marked")
 #: Votes: good if the first condition holds, else bad if the second does, else none.
 RULES = (
-    ("n_words BETWEEN 50 AND 20000", "n_words < 30"),
-    ("word_chars BETWEEN 3 * n_words AND 10 * n_words", "word_chars NOT BETWEEN 2.5 * n_words AND 14 * n_words"),
-    ("100 * n_symbols < n_words", "10 * n_symbols > n_words"),
-    ("n_dup_lines = 0 AND n_lines > 1", "5 * n_dup_lines > n_lines"),
+    ("n_words >= 50", "n_words < 30"),
+    ("200 * n_symbols < n_words", "20 * n_symbols > n_words"),
+    ("50 * n_marked < n_words", "10 * n_marked > n_words"),
+    ("20 * n_stops > n_words", "50 * n_stops < n_words"),
     ("n_repeat_words = 0", "10 * n_repeat_words > n_words"),
     ("3 * n_distinct > n_words", "5 * n_distinct < n_words"),
-    ("20 * n_stops > n_words", "100 * n_stops < n_words"),
-    ("30 * n_capital BETWEEN n_words AND 10 * n_words", "3 * n_capital > 2 * n_words"),
 )
 
 
@@ -59,18 +57,21 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int((np.cumsum(starts)[:-1] > 0).sum())
 
 
-def measure(text: bytes, common: frozenset[bytes] = frozenset()) -> tuple[int, ...]:
-    """The ``MEASURES`` of one UTF-8 text; ``common`` are the words that n_stops counts."""
+def measure(text: bytes) -> tuple[int, ...]:
+    """The ``MEASURES`` of one UTF-8 text.
+
+    n_stops counts words of up to three letters, n_marked words with a symbol in them.
+    """
     words = text.split()
     if not words:
         return (0,) * len(MEASURES)
     lines = [line for line in text.split(b"\n") if line.strip(SPACES)]
     seen = Counter(words)
-    return (len(words), len(text.translate(None, SPACES).decode("utf-8", "replace")),
-            len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
-            repeated_words(words), len(lines), len(seen),
-            sum(n for w, n in seen.items() if len(w) <= 3 and w.isalpha() or w in common),
-            sum(n for w, n in seen.items() if 65 <= w[0] <= 90))
+    plain = text.translate(None, SYMBOLS)
+    marked = 0 if len(plain) == len(text) else sum(n for w, n in seen.items() if w != w.translate(None, SYMBOLS))
+    return (len(words), len(text.translate(None, SPACES).decode("utf-8", "replace")), len(text) - len(plain),
+            len(lines) - len(set(lines)), repeated_words(words), len(seen),
+            sum(n for w, n in seen.items() if len(w) <= 3 and w.isalpha()), marked)
 
 
 def text_measures(text: Column) -> Column:

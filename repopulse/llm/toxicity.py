@@ -91,27 +91,29 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fit_logistic(features: np.ndarray, target: np.ndarray, weight: np.ndarray,
                   penalty: float = 1.0, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weighted logistic regression with an L2 penalty by accelerated gradient descent."""
-    x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
-    share = weight / weight.sum()
-    ridge = np.full(x.shape[1], penalty / len(x))
+    # All in the matrix's own 32-bit type, so that no step copies it.
+    x = np.hstack([features, np.ones((len(features), 1), np.float32)])
+    share = (weight / weight.sum()).astype(np.float32)
+    target = target.astype(np.float32)
+    ridge = np.full(x.shape[1], penalty / len(x), np.float32)
     ridge[-1] = 0
-    v = np.ones(x.shape[1])
+    v = np.ones(x.shape[1], np.float32)
     for _ in range(20):  # the largest curvature, by power iteration
-        v = x.T @ (share * (x @ v))
+        v = (share * (x @ v)) @ x
         top = np.linalg.norm(v)
         v /= top
-    rate = 1 / (top / 4 + ridge.max())
-    w = ahead = np.zeros(x.shape[1])
+    rate = np.float32(1 / (top / 4 + ridge.max()))
+    w = ahead = np.zeros(x.shape[1], np.float32)
     for k in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
-        new = ahead - rate * (x.T @ (share * (p - target)) + ridge * ahead)
-        ahead = new + k / (k + 3) * (new - w)
+        new = ahead - rate * ((share * (p - target)) @ x + ridge * ahead)
+        ahead = new + np.float32(k / (k + 3)) * (new - w)
         w = new
-    return w[:-1], float(w[-1])
+    return w[:-1].astype(float), float(w[-1])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 6000,
-                   features: int = 2000, least_surprise: float = 4.0) -> ToxicityModel:
+                   features: int = 2000, least_surprise: float = 2.0) -> ToxicityModel:
     """Fit on at most ``rows_per_class`` labelled texts of each class.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, toxic).  ``features`` n-gram slots are
