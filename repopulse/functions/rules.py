@@ -18,7 +18,7 @@ from repopulse.schemas import (
     WANTED_EVENT_TYPES,
 )
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"  # "$" would also match before a final line break
 
 
 def _col(c: Column | str) -> Column:

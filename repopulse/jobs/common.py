@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators.staging import stage_events
+from repopulse.schemas import DEFAULT_LOOKBACK_DAYS
 from repopulse.sources.tables import scan_table
 
 # The day the reports are built for by default, and the lookback they cover.
@@ -36,5 +37,6 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "raw_events")
 
 
-def staged(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return stage_events(raw_events(spark, data_dir), as_of)
+def staged(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
+           lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    return stage_events(raw_events(spark, data_dir), as_of, lookback_days)

@@ -11,7 +11,7 @@ from repopulse.functions.rules import contributor_type
 from repopulse.jobs.common import REPORT_DATE, STAGED_EVENTS_SQL, raw_events, staged
 from repopulse.operators import contributors, repos
 from repopulse.operators.staging import dedup_raw_events
-from repopulse.schemas import CONTRIBUTOR_MART_COLUMNS, REPO_MART_COLUMNS
+from repopulse.schemas import CONTRIBUTOR_MART_COLUMNS, DEFAULT_LOOKBACK_DAYS, REPO_MART_COLUMNS
 from repopulse.session import new_run_dir
 from repopulse.sources.sinks import read_partitioned, replace_table
 
@@ -22,8 +22,7 @@ def store_report(spark: SparkSession, df: DataFrame, name: str, partition_by: st
     """Fully replace a date-partitioned report table and return it read back in column order."""
     path = path or f"{new_run_dir(spark, name)}/{name}"
     replace_table(df, path, partition_by, cluster_by)
-    stored = read_partitioned(spark, path)
-    return stored.withColumn(partition_by, F.col(partition_by).cast("date")).select(*columns)
+    return read_partitioned(spark, path, df.schema).select(*columns)
 
 
 # --- staged relation -------------------------------------------------------------------
@@ -168,11 +167,15 @@ def most_active_repos_report(spark: SparkSession, data_dir: str, as_of: dt.date
     return repos.most_active_repos(staged(spark, data_dir, as_of), calendar=calendar)
 
 
-def most_active_repos_job(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Build the daily top-ten repository report and replace its stored table."""
+def most_active_repos_job(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
+                          path: str | None = None) -> DataFrame:
+    """Build the daily top-ten repository report and replace its stored table at ``path``.
+
+    Without a ``path`` the report goes to a new folder, so tables returned earlier stay readable.
+    """
     mart = most_active_repos_report(spark, data_dir, as_of)
     return store_report(spark, mart, "most_active_repos", "metric_date",
-                        ("weighted_activity_score",), REPO_MART_COLUMNS)
+                        ("weighted_activity_score",), REPO_MART_COLUMNS, path)
 
 
 def most_active_repos_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,16 +212,18 @@ GROUP BY 1, 2
 """
 
 
-def human_vs_bot_report(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+def human_vs_bot_report(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
+                        lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """The contributor report as a lazy DataFrame (not stored)."""
-    return contributors.human_vs_bot_activity(staged(spark, data_dir, as_of))
+    return contributors.human_vs_bot_activity(staged(spark, data_dir, as_of, lookback_days))
 
 
-def human_vs_bot_activity_job(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Build the daily bot/human activity report and replace its stored table."""
+def human_vs_bot_activity_job(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
+                              path: str | None = None) -> DataFrame:
+    """Build the daily bot/human activity report and replace its stored table at ``path`` (or a new one)."""
     mart = human_vs_bot_report(spark, data_dir, as_of)
     return store_report(spark, mart, "human_vs_bot_activity", "activity_date",
-                        ("contributor_type",), CONTRIBUTOR_MART_COLUMNS)
+                        ("contributor_type",), CONTRIBUTOR_MART_COLUMNS, path)
 
 
 CLASSIFY_ACCOUNTS_SQL = """

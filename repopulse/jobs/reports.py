@@ -122,8 +122,9 @@ WHERE activity_date >= DATE '2024-03-02'
 
 def contributor_trend_job(spark: SparkSession, data_dir: str, report_date: dt.date = REPORT_DATE,
                           days_back: int = 30) -> DataFrame:
-    """Recent rows of the contributor report, newest first."""
-    return reports.contributor_trend(human_vs_bot_report(spark, data_dir, report_date), report_date, days_back)
+    """Recent rows of the contributor report, newest first; only their events are read."""
+    return reports.contributor_trend(
+        human_vs_bot_report(spark, data_dir, report_date, days_back), report_date, days_back)
 
 
 ACTIVITY_PIVOT_SQL = f"""

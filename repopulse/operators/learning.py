@@ -41,14 +41,15 @@ def account_features(raw: DataFrame) -> DataFrame:
     """One feature row per account id, from all of its raw events."""
     rows = raw.where(F.col("actor_id").isNotNull())
     has_login = F.col("actor_login").isNotNull()
+    hour = F.pmod(F.floor(F.unix_seconds("created_at") / 3600), F.lit(24))  # of the UTC day
     per_actor = rows.groupBy("actor_id").agg(
         F.max_by(F.when(has_login, F.col("actor_login")),
                  F.when(has_login, F.struct("created_at", "actor_login"))).alias("login"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("repo_name").alias("repos"),
         F.count_distinct(utc_date("created_at")).alias("days"),
-        F.count_distinct(F.hour("created_at")).alias("hours"),
-        F.avg((F.hour("created_at") < 6).cast("double")).alias("night_share"),
+        F.count_distinct(hour).alias("hours"),
+        F.avg((hour < 6).cast("double")).alias("night_share"),
         *[F.avg((F.col("type") == t).cast("double")).alias(name) for name, t in (
             ("push_share", "PushEvent"), ("pull_share", "PullRequestEvent"),
             ("issue_share", "IssuesEvent"), ("create_share", "CreateEvent"), ("fork_share", "ForkEvent"))],
@@ -139,10 +140,10 @@ def repo_activity_clusters(mix: DataFrame, k: int = 5, seed: int = 11) -> DataFr
 FORECAST_SCHEMA = "contributor_type string, forecast_date date, predicted_events double"
 
 
-def _trend_with_weekdays(first_day: dt.date, horizon: int, history_days: int):
+def _trend_with_weekdays(first_day: dt.date, horizon: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         dates = pd.to_datetime(pdf["activity_date"])
-        history = pdf[dates < pd.Timestamp(first_day)].sort_values("activity_date").tail(history_days)
+        history = pdf[dates < pd.Timestamp(first_day)].sort_values("activity_date")
         hist_dates = pd.to_datetime(history["activity_date"])
         future = pd.Series(pd.date_range(pd.Timestamp(first_day), periods=horizon, freq="D"))
         t0 = hist_dates.iloc[0] if len(history) else pd.Timestamp(first_day)
@@ -163,13 +164,12 @@ def _trend_with_weekdays(first_day: dt.date, horizon: int, history_days: int):
     return fit
 
 
-def forecast_daily_activity(contrib_report: DataFrame, first_day: dt.date, horizon: int = 7,
-                            history_days: int = 56) -> DataFrame:
+def forecast_daily_activity(contrib_report: DataFrame, first_day: dt.date, horizon: int = 7) -> DataFrame:
     """Forecast total events per contributor type for ``horizon`` days from ``first_day``.
 
-    The fit uses the report's days before ``first_day`` (at most
-    ``history_days`` of them): a linear trend plus one level per weekday.
+    The fit uses all of the report's days before ``first_day``: a linear trend
+    plus one level per weekday.
     """
     series = contrib_report.select("contributor_type", "activity_date", "total_events")
     return series.groupBy("contributor_type").applyInPandas(
-        _trend_with_weekdays(first_day, horizon, history_days), FORECAST_SCHEMA)
+        _trend_with_weekdays(first_day, horizon), FORECAST_SCHEMA)

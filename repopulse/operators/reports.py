@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.dates import midnight_literal, to_date_value, utc_date
 from repopulse.functions.rules import card_label, is_bot_login, repo_label
+from repopulse.schemas import RAW_COLUMNS
 
 LEADERBOARD_COLUMNS = (
     "repo_name", "activity_rank", "weighted_activity_score", "forks_7d", "issues_7d",
@@ -218,10 +219,22 @@ def view_trends(views: DataFrame, contrib_mart: DataFrame) -> DataFrame:
 RAW_ORDER = ("created_at", "id", "type", "actor_login", "actor_id", "repo_name", "repo_id")
 
 
+def _raw_between(raw: DataFrame, start: dt.date, end: dt.date | None = None) -> DataFrame:
+    """The raw columns of events from midnight UTC of ``start`` to that of ``end``.
+
+    A table partitioned by ``event_date`` reads only the folders of those days.
+    """
+    if "event_date" in raw.columns:
+        raw = raw.where(F.col("event_date") >= F.lit(start))
+        raw = raw if end is None else raw.where(F.col("event_date") < F.lit(end))
+    rows = raw.where(F.col("created_at") >= midnight_literal(start))
+    rows = rows if end is None else rows.where(F.col("created_at") < midnight_literal(end))
+    return rows.select(*RAW_COLUMNS)
+
+
 def browse_events(raw: DataFrame, since: dt.date | str, n: int = 10) -> DataFrame:
     """The first ``n`` raw events at or after midnight UTC of ``since`` (a top-n sort, not a full sort)."""
-    start = midnight_literal(to_date_value(since))
-    return (raw.where(F.col("created_at") >= start)
+    return (_raw_between(raw, to_date_value(since))
             .orderBy(*[F.col(c).asc_nulls_first() for c in RAW_ORDER])
             .limit(n))
 
@@ -230,14 +243,12 @@ def repo_recent_activity(raw: DataFrame, repos: Sequence[str], as_of: dt.date |
     """All raw events of the named repositories in the ``days`` days before ``as_of``."""
     end = to_date_value(as_of)
     start = end - dt.timedelta(days=days)
-    return raw.where(F.col("repo_name").isin(*repos)
-                     & (F.col("created_at") >= midnight_literal(start))
-                     & (F.col("created_at") < midnight_literal(end)))
+    return _raw_between(raw, start, end).where(F.col("repo_name").isin(*repos))
 
 
 def bot_events(raw: DataFrame) -> DataFrame:
     """Every raw event, repeats included, whose login the name rule calls a bot."""
-    return raw.where(F.coalesce(is_bot_login("actor_login"), F.lit(False)))
+    return raw.where(F.coalesce(is_bot_login("actor_login"), F.lit(False))).select(*RAW_COLUMNS)
 
 
 def daily_event_counts(raw: DataFrame) -> DataFrame:

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse.functions.dates import day_range, parse_yyyymmdd
+from repopulse.functions.rules import is_wanted_type
 from repopulse.operators.ingest import flatten_archive_events, limit_per_day
 from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
 from repopulse.sources.archive import scan_archive, scan_archive_files
-from repopulse.sources.sinks import append_rows, read_partitioned, write_partitions
+from repopulse.sources.sinks import append_rows, empty_partitions, read_partitioned, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +99,8 @@ def ingest_archive_range(spark: SparkSession, archive_path: str, targets: Ingest
     Bounds are validated before any read.  Ledger statuses: ``missing`` (no
     shard rows), ``empty`` (rows but none wanted), ``loaded``, or ``failed``
     (the day's write failed).  ``location`` is the day's lake folder when it
-    was loaded into the lake.  ``source_format`` says how shards are stored: one
+    was loaded into the lake.  A reload appends and counts only what it kept itself, and
+    leaves nothing in the lake of a day whose shard now has no wanted rows.  ``source_format`` says how shards are stored: one
     table with a ``shard_day`` column, or ``YYYYMMDD`` folders of JSON lines or
     Parquet files.
     """
@@ -106,34 +108,32 @@ def ingest_archive_range(spark: SparkSession, archive_path: str, targets: Ingest
     day_texts = [d.strftime("%Y%m%d") for d in days]
     kept = kept_shard_rows(spark, archive_path, day_texts, row_limit, source_format)
 
+    # What this load keeps of each day: the lake may hold rows of earlier loads.
+    wanted = {r["source_date"]: r["wanted"] for r in
+              read_shards(spark, archive_path, day_texts, source_format).groupBy("source_date")
+              .agg(F.count_if(is_wanted_type("type")).alias("wanted")).collect()}
+    counts = {day: min(n, row_limit or n) for day, n in wanted.items()}
+
     failed: set[dt.date] = set()
+    landed = kept
     if to_lake:
         failed = _write_lake_days(kept, targets.lake_path, days)
-        landed = scan_lake(spark, targets.lake_path, days[0], days[-1]) \
-            .where(F.col("date").isin(*[d for d in days if d not in failed]))
-    else:
-        landed = kept
+        empty_partitions(spark, targets.lake_path, "date", [d for d, n in counts.items() if not n], LAKE_SCHEMA)
+        stored = [d for d, n in counts.items() if n and d not in failed]
+        if stored:
+            landed = scan_lake(spark, targets.lake_path, days[0], days[-1]).where(F.col("date").isin(*stored))
+        else:
+            landed = spark.createDataFrame([], LAKE_SCHEMA)
     if to_table:
         append_rows(landed.select(*RAW_COLUMNS), targets.raw_append_path)
 
-    shard_rows = (read_shards(spark, archive_path, day_texts, source_format)
-                  .groupBy(F.col("source_date").alias("day")).agg(F.count(F.lit(1)).alias("rows")))
-    kept_rows = landed.groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("kept"))
-    spine = spark.createDataFrame([(d,) for d in days], "day date")
-    status = (F.when(F.col("day").isin(*failed) if failed else F.lit(False), F.lit("failed"))
-              .when(F.col("rows").isNull(), F.lit("missing"))
-              .when(F.coalesce(F.col("kept"), F.lit(0)) == 0, F.lit("empty"))
-              .otherwise(F.lit("loaded")))
-    lake_root = targets.lake_path.rstrip("/")
-    ledger = (spine.join(shard_rows, "day", "left").join(kept_rows, "day", "left")
-              .withColumn("status", status)
-              .select(
-                  "day", "status",
-                  F.when(F.col("status") == "loaded", F.col("kept")).otherwise(F.lit(0)).cast("long")
-                  .alias("rows_kept"),
-                  F.when((F.col("status") == "loaded") & F.lit(bool(to_lake)),
-                         F.concat(F.lit(f"{lake_root}/date="), F.date_format("day", "yyyy-MM-dd")))
-                  .alias("location")))
+    def entry(day: dt.date) -> tuple:
+        if day in failed or not counts.get(day):
+            return day, "failed" if day in failed else "empty" if day in counts else "missing", 0, None
+        folder = f"{targets.lake_path.rstrip('/')}/date={day}" if to_lake else None
+        return day, "loaded", counts[day], folder
+
+    ledger = spark.createDataFrame([entry(day) for day in days], LEDGER_SCHEMA)
     ledger.coalesce(1).write.mode("overwrite").parquet(targets.ledger_path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(targets.ledger_path)
 

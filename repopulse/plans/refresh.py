@@ -10,7 +10,7 @@ the contributor report are recomputed for D only.  A changed daily row of a
 repository name changes its own rolling row and the next six active rows of
 that name, so the repository report is recomputed for exactly the dates of
 rows whose seven-row frame holds a changed row, and written over those date
-partitions; if a date is left without rows, the report is replaced as a whole.  The result equals a full
+partitions; a date left without rows gets an empty partition.  The result equals a full
 rebuild with the same ``as_of``.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from repopulse.operators import contributors, repos
 from repopulse.operators.quality import quality_report, warn_on_failures
-from repopulse.operators.staging import stage_events
+from repopulse.operators.staging import lookback_start, stage_events
 from repopulse.plans.maintenance import restrict_to_dates, touched_dates
 from repopulse.schemas import (
     CONTRIBUTOR_MART_COLUMNS,
@@ -36,7 +36,8 @@ from repopulse.schemas import (
     REPO_MART_COLUMNS,
 )
 from repopulse.session import cut_lineage
-from repopulse.sources.sinks import read_partitioned, replace_table, write_partitions
+from repopulse.sources.catalog import TABLE_DDL
+from repopulse.sources.sinks import empty_partitions, read_partitioned, replace_table, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +49,19 @@ REPORT_LAYOUT = {
 }
 
 
+DAILY_COUNTS_SCHEMA = ", ".join(
+    ["metric_date date", "repo_name string", "repo_id long", *[f"{c} long" for c in repos.DAILY_COUNT_COLUMNS]])
+
+
 def read_report(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A stored report read back with its declared column order and a date-typed partition."""
-    date_col, _, columns = REPORT_LAYOUT[name]
-    stored = read_partitioned(spark, path)
-    return stored.withColumn(date_col, F.col(date_col).cast("date")).select(*columns)
+    *_, columns = REPORT_LAYOUT[name]
+    return read_partitioned(spark, path, TABLE_DDL[name][0]).select(*columns)
+
+
+def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The kept table of daily repository counts."""
+    return read_partitioned(spark, path, DAILY_COUNTS_SCHEMA)
 
 
 def store_staged(staged: DataFrame, path: str) -> DataFrame:
@@ -67,8 +76,10 @@ def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_
 
     The reports and the quality check only read the stored staged table, so
     they run as concurrent Spark jobs (one driver thread each) and share the
-    cluster instead of waiting for one another.  Returns one row per rebuilt
-    report: its stored row count and date span.
+    cluster instead of waiting for one another.  The quality rows are stored in
+    ``work_dir/quality_report``; a check that fails or crashes only warns.  Returns
+    one row per rebuilt report, none for an empty ``models``: its stored row count
+    and date span.
     """
     selected = [m for m in REPORTS if models is None or m in models]
     unknown = set(models or ()) - set(REPORTS)
@@ -91,12 +102,20 @@ def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_
             F.min(date_col).alias("min_date"),
             F.max(date_col).alias("max_date"))
 
+    def check() -> None:
+        try:
+            path = f"{work_dir}/quality_report"
+            quality_report(staged).coalesce(1).write.mode("overwrite").parquet(path)
+            warn_on_failures(spark.read.parquet(path).collect())
+        except Exception as exc:
+            log.warning("quality checks did not finish: %s", exc)
+
     with ThreadPoolExecutor(max_workers=len(selected) + 1) as pool:
-        checks = pool.submit(lambda: warn_on_failures(quality_report(staged).collect()))
+        checks = pool.submit(check)
         summaries = list(pool.map(rebuild, selected))
         checks.result()
-    result = summaries[0]
-    for more in summaries[1:]:
+    result = spark.createDataFrame([], "table_name string, row_count long, min_date date, max_date date")
+    for more in summaries:
         result = result.unionByName(more)
     return result
 
@@ -121,8 +140,7 @@ def build_marts(spark: SparkSession, raw: DataFrame, as_of: dt.date, store: Mart
 
     def repository_chain() -> None:
         write_partitions(repos.repo_daily_counts(staged), store.daily_counts, "metric_date", ("repo_name",))
-        daily = read_partitioned(spark, store.daily_counts).withColumn(
-            "metric_date", F.col("metric_date").cast("date"))
+        daily = read_daily_counts(spark, store.daily_counts)
         replace_table(repos.repo_report_from_rolling(repos.rolling_activity(daily)),
                       store.repo_report, "metric_date", ("weighted_activity_score",))
 
@@ -141,20 +159,16 @@ def _names_on(daily: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     return daily.join(names, "repo_name", "left_semi")
 
 
-def _affected_report_dates(daily: DataFrame, changed_dates: Sequence[dt.date],
-                           window: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
-    """Dates of daily rows whose rolling frame holds a row from a changed date.
-
-    Only names with a row on a changed date can have a changed frame, so the
-    window runs over those names' rows only.
-    """
-    daily = _names_on(daily, changed_dates)
-    changed = F.col("metric_date").isin(*changed_dates).cast("int")
+def _affected_report_dates(daily: DataFrame, changed: DataFrame,
+                           window: int = DEFAULT_WINDOW_ROWS) -> set[dt.date]:
+    """Dates of daily rows whose rolling frame holds one of the ``changed`` (metric_date, repo_name)."""
     w = (Window.partitionBy("repo_name")
          .orderBy(F.col("metric_date").asc(), F.col("repo_id").asc_nulls_first())
          .rowsBetween(-(window - 1), Window.currentRow))
-    return (daily.withColumn("_hit", F.max(changed).over(w))
-            .where(F.col("_hit") == 1).select("metric_date").distinct())
+    rows = (daily.join(changed.select("repo_name").distinct(), "repo_name", "left_semi")
+            .join(changed.withColumn("_hit", F.lit(1)), ["metric_date", "repo_name"], "left"))
+    hit = rows.withColumn("_hit", F.max("_hit").over(w)).where("_hit = 1")
+    return {r["metric_date"] for r in hit.select("metric_date").distinct().collect()}
 
 
 def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_rows: DataFrame,
@@ -163,31 +177,37 @@ def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_
     """Bring both stored reports up to date with ``new_rows``, rewriting only affected dates.
 
     ``raw_with_new`` is the raw table after the append; returns the refreshed
-    repository report.
+    repository report.  ``as_of`` may be later than at the last build: dates that
+    left the lookback are emptied, and rows whose frames reached them are rebuilt.
     """
     dates = touched_dates(new_rows, as_of, lookback_days)
-    if dates:
+    old = read_daily_counts(spark, store.daily_counts)
+    start = lookback_start(as_of, lookback_days)
+    expired = [r["metric_date"] for r in
+               old.where(F.col("metric_date") < F.lit(start)).select("metric_date").distinct().collect()]
+    if dates or expired:
         # The slices are computed from the raw table, never from the tables they
         # overwrite; the staged slice feeds two of them, so it is stored once.
         staged = cut_lineage(stage_events(restrict_to_dates(raw_with_new, dates), as_of, lookback_days))
-        write_partitions(repos.repo_daily_counts(staged), store.daily_counts, "metric_date", ("repo_name",))
-        write_partitions(contributors.human_vs_bot_activity(staged), store.contributor_report,
-                         "activity_date", ("contributor_type",))
-
-        daily = read_partitioned(spark, store.daily_counts).withColumn(
-            "metric_date", F.col("metric_date").cast("date"))
-        affected = sorted(r["metric_date"] for r in _affected_report_dates(daily, dates).collect())
-        # Ranking an affected date needs the rolling rows of every name present on it.
-        rolling = repos.rolling_activity(_names_on(daily, affected)).where(F.col("metric_date").isin(*affected))
-        refreshed = cut_lineage(repos.repo_report_from_rolling(rolling))
-        kept = {r["metric_date"] for r in refreshed.select("metric_date").distinct().collect()}
-        if kept == set(affected):
+        counts = cut_lineage(repos.repo_daily_counts(staged).select(*old.columns))
+        before = old.where(F.col("metric_date").isin(*dates, *expired))
+        changed = cut_lineage(before.exceptAll(counts).union(counts.exceptAll(before))
+                              .select("metric_date", "repo_name").distinct())
+        affected = _affected_report_dates(old, changed)
+
+        contributor_rows = contributors.human_vs_bot_activity(staged)
+        write_partitions(counts, store.daily_counts, "metric_date", ("repo_name",))
+        write_partitions(contributor_rows, store.contributor_report, "activity_date", ("contributor_type",))
+        empty_partitions(spark, store.daily_counts, "metric_date", expired, old.schema)
+        empty_partitions(spark, store.contributor_report, "activity_date", expired, contributor_rows.schema)
+
+        daily = read_daily_counts(spark, store.daily_counts)
+        affected = sorted(affected | _affected_report_dates(daily, changed))
+        if affected:
+            # Ranking an affected date needs the rolling rows of every name present on it.
+            rolling = repos.rolling_activity(_names_on(daily, affected)).where(F.col("metric_date").isin(*affected))
+            refreshed = cut_lineage(repos.repo_report_from_rolling(rolling))
+            kept = {r["metric_date"] for r in refreshed.select("metric_date").distinct().collect()}
             write_partitions(refreshed, store.repo_report, "metric_date", ("weighted_activity_score",))
-        else:
-            # Some affected date lost every row.  Overwriting partitions cannot remove
-            # a date, so the report is replaced: unaffected stored rows plus the slice.
-            unaffected = (read_report(spark, store.repo_report, "most_active_repos")
-                          .where(~F.col("metric_date").isin(*affected)))
-            merged = cut_lineage(unaffected.unionByName(refreshed))
-            replace_table(merged, store.repo_report, "metric_date", ("weighted_activity_score",))
+            empty_partitions(spark, store.repo_report, "metric_date", sorted(set(affected) - kept), refreshed.schema)
     return read_report(spark, store.repo_report, "most_active_repos")

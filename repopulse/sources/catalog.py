@@ -56,7 +56,10 @@ def _with_partition(df: DataFrame, table: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, df: DataFrame, table: str, mode: str = "append") -> None:
-    """Append rows to a catalog table, or replace the partitions the rows hold (``overwrite``).
+    """Append rows to a catalog table, or replace all of its rows (``overwrite``).
+
+    A session whose ``spark.sql.sources.partitionOverwriteMode`` is ``dynamic`` replaces only
+    the partitions that the rows hold.
 
     Columns are matched by name to the table's order; the raw table gets its
     ``event_date`` partition from ``created_at``.
@@ -65,11 +68,4 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, mode: str = "appe
         raise ValueError("mode must be 'append' or 'overwrite'")
     target_columns = spark.table(table).columns
     rows = _with_partition(df, table).select(*[F.col(c) for c in target_columns])
-    # insertInto takes the overwrite mode from the session, so scope it to this write.
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.write.mode(mode).insertInto(table)
-    finally:
-        spark.conf.set(key, previous)
+    rows.write.mode(mode).insertInto(table)

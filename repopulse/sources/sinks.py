@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _clustered(df: DataFrame, partition_by: str, cluster_by: Sequence[str]) -> DataFrame:
@@ -68,9 +69,28 @@ def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a location exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    files, location = _file_system(spark, path)
+    return bool(files.exists(location))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a location exists and is a folder; a name pattern is neither."""
+    files, location = _file_system(spark, path)
+    return bool(files.exists(location) and files.getFileStatus(location).isDirectory())
+
+
+def empty_partitions(spark: SparkSession, path: str, partition_by: str, values: Sequence[object],
+                     schema: StructType) -> None:
+    """Replace single partitions of a table by empty ones; partitions never written stay absent."""
+    columns = StructType([f for f in schema if f.name != partition_by])
+    for value in values:
+        folder = f"{path.rstrip('/')}/{partition_by}={value}"
+        if path_exists(spark, folder):
+            spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)

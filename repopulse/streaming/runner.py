@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from repopulse.sources.sinks import is_folder
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
@@ -34,12 +36,16 @@ def read_table_stream(spark: SparkSession, folder: str, file_pattern: str, schem
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``file_pattern``.
 
-    New matching files that arrive later are picked up by later micro-batches.
+    If that names a folder, it is a table of part files, and all of them are streamed.
+    New files that arrive later are picked up by later micro-batches.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    table = f"{folder.rstrip('/')}/{file_pattern}"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", file_pattern).parquet(folder)
 
 
 def run_append(df: DataFrame, sink_path: str, checkpoint: str) -> None:

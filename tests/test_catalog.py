@@ -1,4 +1,4 @@
-"""Catalog tables: creation, appends by name and partition replacement."""
+"""Catalog tables: creation, appends by name and truncating loads."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def test_create_and_load_raw_table(spark):
     assert table.count() == 3
     assert table.where("event_date = '2024-01-03'").count() == 1
     load_table(spark, raw_df(spark, rows[:1]), "activity_test.raw_events", mode="overwrite")
-    assert spark.table("activity_test.raw_events").count() == 2
+    assert [r.id for r in spark.table("activity_test.raw_events").collect()] == ["1"]
 
 
 def test_lookback_prunes_date_partitions(spark):

@@ -181,3 +181,18 @@ def test_limit_per_day_matches_brute_force(spark, n, buckets):
                         key=lambda t: tuple((v is not None, v) for v in t[1:]))
         expected += of_day[:n]
     assert got == sorted(expected)
+
+
+def test_reload_counts_and_appends_only_what_it_kept(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    archive = _shards(spark, folder)
+    ingest_archive_range(spark, archive, _targets(folder), "20240101", "20240104")
+    changed = f"{folder}/changed.parquet"  # the 1st has only unwanted types now, the 4th is gone
+    archive_df(spark, [("20240101", "14", "WatchEvent", "ann", "o/a", ts(2024, 1, 1)),
+                       ("20240102", "22", "PushEvent", "ann", "o/a", ts(2024, 1, 2))]).write.parquet(changed)
+    ledger = ingest_archive_range(spark, changed, _targets(folder), "20240101", "20240104")
+    assert {r["day"].day: (r["status"], r["rows_kept"]) for r in ledger.collect()} == {
+        1: ("empty", 0), 2: ("loaded", 1), 3: ("missing", 0), 4: ("missing", 0)}
+    assert sorted(r["id"] for r in read_lake(spark, f"{folder}/lake").collect()) == ["22", "41", "42"]
+    raw = scan_raw_events(spark, f"{folder}/raw_appended")
+    assert sorted(r["id"] for r in raw.collect()) == ["11", "12", "13", "22", "41", "42"]

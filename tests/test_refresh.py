@@ -5,10 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from helpers import raw_df, rows_of, ts
+from repopulse.jobs.marts import store_report
 from repopulse.operators import contributors, repos
 from repopulse.operators.staging import stage_events
-from repopulse.plans.refresh import MartStore, build_marts, read_report, refresh_marts_incremental
+from repopulse.plans.refresh import (
+    MartStore,
+    build_marts,
+    daily_refresh_run,
+    read_report,
+    refresh_marts_incremental,
+)
+from repopulse.schemas import CONTRIBUTOR_MART_COLUMNS
 from repopulse.sources.sinks import read_partitioned
 
 AS_OF = dt.date(2024, 2, 1)
@@ -65,3 +75,52 @@ def test_refresh_with_only_repeats_changes_nothing(spark):
     again = initial[:7]
     refreshed = refresh_marts_incremental(spark, raw_df(spark, initial + again), raw_df(spark, again), AS_OF, store)
     assert _no_stamp(refreshed) == before
+
+
+def _files(spark, path):
+    return {r["f"] for r in spark.read.parquet(path).select(F.input_file_name().alias("f")).distinct().collect()}
+
+
+def test_one_new_event_leaves_other_dates_alone(spark):
+    initial = _events([(f"o/r{k}", d, 12, "PushEvent") for k in range(2) for d in range(3, 20)])
+    late = _events([("o/new", 10, 1, "ForkEvent")], start_id=5000)
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    store = MartStore(f"{folder}/daily", f"{folder}/repo", f"{folder}/contrib")
+    build_marts(spark, raw_df(spark, initial), AS_OF, store)
+    before = _files(spark, store.repo_report)
+    refreshed = refresh_marts_incremental(spark, raw_df(spark, initial + late), raw_df(spark, late), AS_OF, store)
+    assert _no_stamp(refreshed) == _no_stamp(_full(spark, initial + late)[0])
+    gone = before - _files(spark, store.repo_report)
+    assert len(gone) == 1 and "metric_date=2024-01-10" in gone.pop()
+
+
+def test_refresh_on_a_later_day_equals_rebuild(spark):
+    initial = _events([("o/x", d, 3 + d % 4, "PushEvent") for d in range(1, 28, 2)] + [("o/y", 4, 20, "ForkEvent")])
+    late = _events([("o/y", 29, 15, "PushEvent")], start_id=5000)
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    store = MartStore(f"{folder}/daily", f"{folder}/repo", f"{folder}/contrib")
+    build_marts(spark, raw_df(spark, initial), AS_OF, store)
+    later = dt.date(2024, 4, 10)  # its lookback starts on 11 January
+    refreshed = refresh_marts_incremental(spark, raw_df(spark, initial + late), raw_df(spark, late), later, store)
+    staged = stage_events(raw_df(spark, initial + late), later)
+    assert _no_stamp(refreshed) == _no_stamp(repos.most_active_repos(staged))
+    assert _no_stamp(read_report(spark, store.contributor_report, "human_vs_bot_activity")) == _no_stamp(
+        contributors.human_vs_bot_activity(staged))
+
+
+def test_daily_run_without_reports_keeps_its_quality_rows(spark):
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    rows = raw_df(spark, _events([("o/x", 3, 4, "PushEvent")]))
+    assert daily_refresh_run(spark, rows, AS_OF, folder, models=[]).count() == 0
+    assert spark.read.parquet(f"{folder}/quality_report").count() > 0
+
+
+def test_stored_report_is_replaced_and_may_be_empty(spark):
+    path = tempfile.mkdtemp(prefix="refresh-") + "/report"
+    def store(rows):
+        report = contributors.human_vs_bot_activity(stage_events(raw_df(spark, rows), AS_OF))
+        return store_report(spark, report, "human_vs_bot_activity", "activity_date", ("contributor_type",),
+                            CONTRIBUTOR_MART_COLUMNS, path)
+    assert store(_events([("o/x", 3, 4, "PushEvent"), ("o/x", 5, 4, "PushEvent")])).count() == 4
+    assert {r["activity_date"].day for r in store(_events([("o/x", 5, 4, "PushEvent")])).collect()} == {5}
+    assert store([]).count() == 0

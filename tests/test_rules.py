@@ -37,7 +37,7 @@ def test_repo_labels(spark):
 def test_event_id_is_strict(spark):
     ok = spark.createDataFrame([("1",), ("01",), (None,), ("9223372036854775807",)], "id string")
     assert [r[0] for r in ok.select(parse_event_id("id")).collect()] == [1, 1, None, 9223372036854775807]
-    for bad in (" 1", "+1", "1.0", "abc", "9223372036854775808", ""):
+    for bad in (" 1", "1\n", "+1", "1.0", "abc", "9223372036854775808", ""):
         df = spark.createDataFrame([(bad,)], "id string")
         with pytest.raises(Exception):
             df.select(parse_event_id("id")).collect()

@@ -8,7 +8,8 @@ import shutil
 import tempfile
 
 from conftest import spark_rows
-from helpers import raw_df, ts
+from helpers import rows_of, raw_df, ts
+from repopulse.jobs import streams
 from repopulse.jobs.streams import stream_ingest_archive_to
 from repopulse.operators.repos import DAILY_COUNT_COLUMNS, DAILY_KEY, repo_daily_counts
 from repopulse.operators.staging import dedup_raw_events, flag_validity
@@ -77,3 +78,14 @@ def test_count_stream_state_survives_restart(spark, data_root):
     got = latest_by_key(spark, log, list(DAILY_KEY), list(DAILY_COUNT_COLUMNS))
     batch = repo_daily_counts(flag_validity(dedup_raw_events(raw).where("created_at IS NOT NULL")))
     assert sorted(spark_rows(got)[1], key=repr) == sorted(spark_rows(batch.select(*got.columns))[1], key=repr)
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    for name in ("raw_events", "archive_events"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.stream_ingest_archive_job, streams.stream_dedup_raw_events_job,
+                streams.stream_hourly_type_counts_job, streams.stream_repo_daily_counts_job,
+                streams.stream_human_vs_bot_counts_job):
+        rows = rows_of(job(spark, folder))
+        assert rows and rows == rows_of(job(spark, sf001)), job.__name__
