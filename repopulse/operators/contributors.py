@@ -199,22 +199,26 @@ def repo_bus_factor(staged: DataFrame) -> DataFrame:
     """Per repository: events, contributors, the top contributor's share, and the bus factor.
 
     The bus factor is the smallest number of accounts that together made at
-    least half of the repository's events (largest contributors first, ties
-    by account id).  Events are first counted per (repository, account), so
-    the window per repository runs over its contributors, not its events.
+    least half of the repository's events.  Accounts with equally many events
+    are counted together first, so the window per repository runs over its
+    few distinct event counts, however many contributors it has.
     """
     rows = staged.where(F.col("is_valid_event_id") & F.col("is_valid_repo") & F.col("actor_id").isNotNull())
-    per_account = rows.groupBy("repo_name", "actor_id").agg(F.count(F.lit(1)).alias("events"))
-    order = Window.partitionBy("repo_name").orderBy(F.col("events").desc(), F.col("actor_id").asc())
+    levels = (rows.groupBy("repo_name", "actor_id").agg(F.count(F.lit(1)).alias("each"))
+              .groupBy("repo_name", "each").agg(F.count(F.lit(1)).alias("accounts")))
     whole = Window.partitionBy("repo_name")
-    ranked = per_account.withColumns({
-        "_rank": F.row_number().over(order),
-        "_running": F.sum("events").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "_total": F.sum("events").over(whole),
+    larger = whole.orderBy(F.col("each").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    made = F.col("each") * F.col("accounts")
+    ranked = levels.withColumns({
+        "_total": F.sum(made).over(whole),
+        "_before": F.coalesce(F.sum(made).over(larger), F.lit(0)),
+        "_ahead": F.coalesce(F.sum("accounts").over(larger), F.lit(0)),
     })
+    half_here = (F.col("_before") * 2 < F.col("_total")) & ((F.col("_before") + made) * 2 >= F.col("_total"))
+    needed = F.col("_ahead") + F.ceil((F.col("_total") / 2 - F.col("_before")) / F.col("each"))
     return ranked.groupBy("repo_name").agg(
         F.max("_total").cast("long").alias("events"),
-        F.count(F.lit(1)).alias("contributors"),
-        (F.max("events") / F.max("_total")).alias("top_share"),
-        F.min(F.when(F.col("_running") * 2 >= F.col("_total"), F.col("_rank"))).cast("long").alias("bus_factor"),
+        F.sum("accounts").cast("long").alias("contributors"),
+        (F.max("each") / F.max("_total")).alias("top_share"),
+        F.max(F.when(half_here, needed)).cast("long").alias("bus_factor"),
     )

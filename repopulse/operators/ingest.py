@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.dates import parse_yyyymmdd, utc_date
 from repopulse.functions.rules import is_wanted_type
+from repopulse.operators.ranking import number_rows
 from repopulse.schemas import RAW_COLUMNS
 
 # --- run requests ----------------------------------------------------------------------
@@ -68,21 +69,24 @@ def flatten_archive_events(shards: DataFrame) -> DataFrame:
     return shards.transform(filter_event_types).transform(flatten_events)
 
 
+GROUP_LIMIT = 1000  # Spark's default for spark.sql.optimizer.windowGroupLimitThreshold
+
+
 def limit_per_day(flat: DataFrame, n: int | None, day_column: str = "shard_day",
                   buckets: int = 512) -> DataFrame:
     """Keep each day's first ``n`` rows by the seven raw columns (nulls first); None or 0 keeps all.
 
-    Two exact rounds of top-n: first per (day, hash bucket of the row), then
-    per day over the survivors.  The first n rows of a day are among the
-    first n of each bucket, so the result is exact, and no task ever holds
-    more than ``n * buckets`` rows of one day however large the day is.  Each
-    round's filter on ``row_number`` also plans as a ``WindowGroupLimit``
-    (for caps up to ``spark.sql.optimizer.windowGroupLimitThreshold``), which
-    trims rows before they are shuffled.
+    Small caps take two exact rounds of top-n: first per (day, hash bucket of the
+    row), then per day over the survivors.  Each round's filter on ``row_number``
+    plans as a ``WindowGroupLimit``, which trims rows before they are shuffled.
+    Spark does that up to ``GROUP_LIMIT`` rows; beyond it, rows are numbered over
+    range partitions instead, so no task ever holds a large day.
     """
     if not n:
         return flat
     order = [F.col(c).asc_nulls_first() for c in RAW_COLUMNS]
+    if n > GROUP_LIMIT:
+        return number_rows(flat, day_column, order, "_rn").where(F.col("_rn") <= F.lit(int(n))).select(flat.columns)
     bucket = F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(buckets))
     first = Window.partitionBy(day_column, "_bucket").orderBy(*order)
     second = Window.partitionBy(day_column).orderBy(*order)

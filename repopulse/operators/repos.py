@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.dates import utc_date
 from repopulse.functions.rules import count_type
+from repopulse.operators.ranking import number_rows
 from repopulse.operators.staging import filter_valid, run_stamp
-from repopulse.session import cut_lineage
 from repopulse.schemas import (
     DEFAULT_MIN_ACTIVITY,
     DEFAULT_TOP_K,
@@ -143,35 +143,13 @@ def _rank_window():
     )
 
 
-def _rank_order():
-    return [F.col("metric_date").asc(), F.col("weighted_activity_score").desc(),
-            F.col("repo_name").asc(), F.col("repo_id").asc_nulls_first()]
-
-
 def rank_repos(scored: DataFrame) -> DataFrame:
     """Number each date's rows 1, 2, ... by score, then name, then id (nulls first).
 
-    A date can hold every active repository, so the rank is computed without
-    gathering a date in one task: rows are range-partitioned on (date, score,
-    name, id) and sorted, each row's position inside its partition comes from
-    ``monotonically_increasing_id`` (consecutive within a partition), and the
-    rows of the same date in earlier partitions are added as an offset.  The
-    sorted slice is checkpointed so both passes see the same positions; the
-    offset table has one row per (partition, date) pair.
+    A date can hold every active repository, so no task gathers one.
     """
-    spark = scored.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positioned = cut_lineage(
-        scored.repartitionByRange(parts, *_rank_order())
-        .sortWithinPartitions(*_rank_order())
-        .withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}))
-    blocks = positioned.groupBy("_part", "metric_date").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy("metric_date").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    ranked = positioned.join(offsets.drop("_rows"), ["_part", "metric_date"])
-    rank = F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)
-    return ranked.withColumn("activity_rank", rank.cast("long")).drop("_part", "_pos", "_first", "_offset")
+    order = [F.col("weighted_activity_score").desc(), F.col("repo_name").asc(), F.col("repo_id").asc_nulls_first()]
+    return number_rows(scored, "metric_date", order, "activity_rank")
 
 
 def top_repos_per_day(scored: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:

@@ -196,3 +196,11 @@ def test_reload_counts_and_appends_only_what_it_kept(spark):
     assert sorted(r["id"] for r in read_lake(spark, f"{folder}/lake").collect()) == ["22", "41", "42"]
     raw = scan_raw_events(spark, f"{folder}/raw_appended")
     assert sorted(r["id"] for r in raw.collect()) == ["11", "12", "13", "22", "41", "42"]
+
+
+def test_large_day_caps_keep_the_same_rows(spark, monkeypatch):
+    rows = [(f"2024010{1 + i % 2}", str(i * 7 % 50), "PushEvent", "ann", "o/a", ts(2024, 1, 1)) for i in range(60)]
+    flat = flatten_archive_events(archive_df(spark, rows))
+    small = rows_of(limit_per_day(flat, 9))
+    monkeypatch.setattr("repopulse.operators.ingest.GROUP_LIMIT", 5)
+    assert len(small) == 18 and rows_of(limit_per_day(flat, 9)) == small
