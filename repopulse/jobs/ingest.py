@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repopulse.functions.dates import to_date_value, utc_date
 from repopulse.jobs.common import INGEST_REPORT_DATE, SHARD_END, SHARD_START, raw_events
@@ -14,17 +13,30 @@ from repopulse.operators import ingest as ops
 from repopulse.operators import repos
 from repopulse.operators.staging import stage_events
 from repopulse.plans import ingest as loads
-from repopulse.plans.maintenance import restrict_to_dates, touched_dates, upsert_raw_events
-from repopulse.plans.refresh import MartStore, build_marts, daily_refresh_run, refresh_marts_incremental
+from repopulse.plans.maintenance import (
+    read_raw_table,
+    restrict_to_dates,
+    store_raw_table,
+    touched_dates,
+    upsert_raw_table,
+)
+from repopulse.plans.refresh import (
+    MartStore,
+    build_marts,
+    daily_refresh_run,
+    read_daily_counts,
+    refresh_marts_incremental,
+    write_daily_counts,
+)
 from repopulse.plans.replay import replay_daily_leaderboards
 from repopulse.schemas import ARCHIVE_EVENT_SCHEMA, RAW_COLUMNS
 from repopulse.session import new_run_dir
 from repopulse.sources.archive import scan_archive
-from repopulse.sources.sinks import read_partitioned, write_partitions
+from repopulse.sources.sinks import write_partitions
 from repopulse.sources.tables import scan_raw_events, scan_table, table_path
 
-_WANTED_SQL = "('PushEvent', 'PullRequestEvent', 'IssuesEvent', 'CreateEvent', 'ForkEvent')"
-_FLAT_SQL = """id, type, actor.login AS actor_login, actor.id AS actor_id, repo.name AS repo_name,
+WANTED_TYPES_SQL = "('PushEvent', 'PullRequestEvent', 'IssuesEvent', 'CreateEvent', 'ForkEvent')"
+FLAT_COLUMNS_SQL = """id, type, actor.login AS actor_login, actor.id AS actor_id, repo.name AS repo_name,
        repo.id AS repo_id, created_at"""
 
 
@@ -33,15 +45,9 @@ def _days(start: str, end: str) -> list[str]:
     return [(first + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((last - first).days + 1)]
 
 
-def _targets(run_dir: str) -> loads.IngestTargets:
-    return loads.IngestTargets(lake_path=f"{run_dir}/lake/github_events",
-                               raw_append_path=f"{run_dir}/raw_events_appended",
-                               ledger_path=f"{run_dir}/ingest_ledger")
-
-
 # --- run requests ----------------------------------------------------------------------
 
-_RESOLVED_SQL = """
+RESOLVED_REQUESTS_SQL = """
 WITH r AS (
   SELECT request_id, CAST(timezone('UTC', requested_at) AS DATE) AS today, start_date, end_date, days_back,
          CASE WHEN regexp_full_match(start_date, '[0-9]{8}')
@@ -60,7 +66,7 @@ FROM r
 
 EXPAND_RUN_DATES_SQL = f"""
 SELECT request_id, CAST(d AS DATE) AS run_day
-FROM ({_RESOLVED_SQL}) v, generate_series(CAST(v.s AS TIMESTAMP), CAST(v.e AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+FROM ({RESOLVED_REQUESTS_SQL}) v, generate_series(CAST(v.s AS TIMESTAMP), CAST(v.e AS TIMESTAMP), INTERVAL 1 DAY) g(d)
 WHERE v.s IS NOT NULL AND v.e IS NOT NULL AND v.s <= v.e
 """
 
@@ -73,7 +79,7 @@ def expand_run_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 INVALID_RUN_REQUESTS_SQL = f"""
 SELECT request_id,
        CASE WHEN s IS NULL THEN 'bad_start' WHEN e IS NULL THEN 'bad_end' ELSE 'reversed' END AS reason
-FROM ({_RESOLVED_SQL})
+FROM ({RESOLVED_REQUESTS_SQL})
 WHERE s IS NULL OR e IS NULL OR s > e
 """
 
@@ -98,7 +104,7 @@ def scan_archive_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLATTEN_ARCHIVE_EVENTS_SQL = f"""
-SELECT shard_day, {_FLAT_SQL} FROM archive_events WHERE type IN {_WANTED_SQL}
+SELECT shard_day, {FLAT_COLUMNS_SQL} FROM archive_events WHERE type IN {WANTED_TYPES_SQL}
 """
 
 
@@ -129,7 +135,7 @@ multi AS (SELECT id FROM pairs GROUP BY id HAVING count(*) > 1),
 shared AS (SELECT p.shard_day, count(*) AS n FROM pairs p JOIN multi m ON p.id = m.id GROUP BY 1),
 uniq AS (SELECT shard_day, count(*) AS n FROM (SELECT DISTINCT * FROM archive_events) GROUP BY 1)
 SELECT a.shard_day, count(*) AS rows,
-       count(*) FILTER (WHERE a.type IN {_WANTED_SQL}) AS wanted_rows,
+       count(*) FILTER (WHERE a.type IN {WANTED_TYPES_SQL}) AS wanted_rows,
        count(*) FILTER (WHERE CAST(timezone('UTC', a.created_at) AS DATE)
                               < CAST(strptime(a.shard_day, '%Y%m%d') AS DATE)) AS late_rows,
        count(*) - any_value(uniq.n) AS repeated_rows,
@@ -171,9 +177,9 @@ def late_event_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- lake ------------------------------------------------------------------------------
 
 LAKE_ROWS_SQL = f"""
-SELECT {_FLAT_SQL}, CAST(strptime(shard_day, '%Y%m%d') AS DATE) AS date
+SELECT {FLAT_COLUMNS_SQL}, CAST(strptime(shard_day, '%Y%m%d') AS DATE) AS date
 FROM archive_events
-WHERE type IN {_WANTED_SQL} AND shard_day BETWEEN '20240401' AND '20240414'
+WHERE type IN {WANTED_TYPES_SQL} AND shard_day BETWEEN '20240401' AND '20240414'
 """
 WRITE_EVENT_LAKE_SQL = LAKE_ROWS_SQL
 
@@ -215,7 +221,7 @@ def ingest_archive_range_job(spark: SparkSession, data_dir: str, start: str = SH
                              to_lake: bool = True, to_table: bool = True) -> DataFrame:
     """Load a shard range into the lake and the raw table; one ledger row per day."""
     run_dir = new_run_dir(spark, "ingest_archive_range")
-    return loads.ingest_archive_range(spark, table_path(data_dir, "archive_events"), _targets(run_dir),
+    return loads.ingest_archive_range(spark, table_path(data_dir, "archive_events"), loads.targets_in(run_dir),
                                       start, end, row_limit, to_lake, to_table)
 
 
@@ -229,20 +235,23 @@ def ingest_run_summary_job(spark: SparkSession, data_dir: str, start: str = SHAR
 RESUME_INGEST_AFTER_STOP_SQL = LAKE_ROWS_SQL
 
 
-def resume_ingest_after_stop_job(spark: SparkSession, data_dir: str, stop_after: str = "20240406") -> DataFrame:
-    """A load stopped after some days landed, then restarted over the whole range.
+def resume_ingest_after_stop_job(spark: SparkSession, data_dir: str, days_per_step: int = 5) -> DataFrame:
+    """A load stopped after its first days landed, then restarted over the same range.
 
-    The restart rewrites every day of the range (dynamic partition overwrite),
-    so the lake ends exactly as one uninterrupted run leaves it.
+    The restart skips the finished days and loads the rest, so the lake ends
+    exactly as one uninterrupted run leaves it.
     """
     archive = table_path(data_dir, "archive_events")
-    targets = _targets(new_run_dir(spark, "resume_ingest_after_stop"))
-    loads.ingest_archive_range(spark, archive, targets, SHARD_START, stop_after)
-    loads.ingest_archive_range(spark, archive, targets, SHARD_START, SHARD_END)
+    targets = loads.targets_in(new_run_dir(spark, "resume_ingest_after_stop"))
+    stopped = loads.ingest_in_steps(spark, archive, targets, SHARD_START, SHARD_END, days_per_step)
+    next(stopped)
+    stopped.close()
+    for _ in loads.ingest_in_steps(spark, archive, targets, SHARD_START, SHARD_END, days_per_step):
+        pass
     return loads.read_lake(spark, targets.lake_path)
 
 
-def _shard_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept flattened rows of every published shard day, without the shard column."""
     rows = loads.kept_shard_rows(spark, table_path(data_dir, "archive_events"), _days(SHARD_START, SHARD_END))
     return rows.select(*RAW_COLUMNS)
@@ -250,8 +259,8 @@ def _shard_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_RAW_EVENTS_SQL = f"""
 WITH batch AS (
-  SELECT DISTINCT {_FLAT_SQL} FROM archive_events
-  WHERE type IN {_WANTED_SQL} AND shard_day BETWEEN '20240401' AND '20240414'
+  SELECT DISTINCT {FLAT_COLUMNS_SQL} FROM archive_events
+  WHERE type IN {WANTED_TYPES_SQL} AND shard_day BETWEEN '20240401' AND '20240414'
 ), ids AS (SELECT DISTINCT CAST(id AS BIGINT) AS eid FROM batch WHERE id IS NOT NULL)
 SELECT * FROM raw_events WHERE id IS NULL OR CAST(id AS BIGINT) NOT IN (SELECT eid FROM ids)
 UNION ALL
@@ -260,18 +269,18 @@ SELECT * FROM batch
 
 
 def upsert_raw_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the shard batch into the raw table by event id and store the new table version."""
-    merged = upsert_raw_events(raw_events(spark, data_dir), _shard_batch(spark, data_dir))
+    """Store the raw table by day, then merge the shard batch into it by event id, in place."""
     path = f"{new_run_dir(spark, 'upsert_raw_events')}/raw_events"
-    merged.write.mode("overwrite").parquet(path)
-    return scan_raw_events(spark, path)
+    store_raw_table(raw_events(spark, data_dir), path)
+    upsert_raw_table(spark, path, shard_batch(spark, data_dir))
+    return read_raw_table(spark, path).select(*RAW_COLUMNS)
 
 
 def _with_shards_appended(sql: str) -> str:
     """Reference SQL over the raw table plus the kept shard rows, reported as of the day after the shards."""
     appended = f"""FROM (SELECT * FROM raw_events UNION ALL
-      SELECT {_FLAT_SQL} FROM archive_events
-      WHERE type IN {_WANTED_SQL} AND shard_day BETWEEN '20240401' AND '20240414')"""
+      SELECT {FLAT_COLUMNS_SQL} FROM archive_events
+      WHERE type IN {WANTED_TYPES_SQL} AND shard_day BETWEEN '20240401' AND '20240414')"""
     return sql.replace("FROM raw_events", appended).replace("2024-01-02 00:00:00+00", "2024-01-16 00:00:00+00")
 
 
@@ -287,16 +296,14 @@ def merge_repo_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
     as_of = INGEST_REPORT_DATE
     counts_path = f"{new_run_dir(spark, 'merge_repo_daily_counts')}/repo_daily_counts"
     raw = raw_events(spark, data_dir)
-    write_partitions(repos.repo_daily_counts(stage_events(raw, as_of)), counts_path, "metric_date", ("repo_name",))
-    batch = _shard_batch(spark, data_dir)
+    write_daily_counts(repos.repo_daily_counts(stage_events(raw, as_of)), counts_path)
+    batch = shard_batch(spark, data_dir)
     dates = touched_dates(batch, as_of, 90)
     combined = raw.unionByName(batch)
     # The slice is computed from the raw rows, not from the counts table it overwrites.
     slice_counts = repos.repo_daily_counts(stage_events(restrict_to_dates(combined, dates), as_of))
-    write_partitions(slice_counts, counts_path, "metric_date", ("repo_name",))
-    stored = read_partitioned(spark, counts_path)
-    return stored.withColumn("metric_date", F.col("metric_date").cast("date")).select(
-        *repos.DAILY_KEY, *repos.DAILY_COUNT_COLUMNS)
+    write_daily_counts(slice_counts, counts_path)
+    return read_daily_counts(spark, counts_path).select(*repos.DAILY_KEY, *repos.DAILY_COUNT_COLUMNS)
 
 
 # --- refreshes -------------------------------------------------------------------------
@@ -312,7 +319,7 @@ def refresh_marts_incremental_job(spark: SparkSession, data_dir: str) -> DataFra
                       f"{run_dir}/human_vs_bot_activity")
     raw_path = table_path(data_dir, "raw_events")
     build_marts(spark, scan_raw_events(spark, raw_path), INGEST_REPORT_DATE, store)
-    targets = _targets(run_dir)
+    targets = loads.targets_in(run_dir)
     loads.ingest_archive_range(spark, table_path(data_dir, "archive_events"), targets, SHARD_START, SHARD_END)
     new_rows = scan_raw_events(spark, targets.raw_append_path)
     raw_after = scan_raw_events(spark, [raw_path, targets.raw_append_path])
@@ -333,7 +340,7 @@ def daily_refresh_run_job(spark: SparkSession, data_dir: str, start: str = SHARD
                           as_of: dt.date = INGEST_REPORT_DATE, models: list[str] | None = None) -> DataFrame:
     """Ingest the shard range, rebuild the reports from the raw table, check quality."""
     run_dir = new_run_dir(spark, "daily_refresh_run")
-    targets = _targets(run_dir)
+    targets = loads.targets_in(run_dir)
     raw_path = table_path(data_dir, "raw_events")
     loads.ingest_archive_range(spark, table_path(data_dir, "archive_events"), targets, start, end)
     raw_after = scan_raw_events(spark, [raw_path, targets.raw_append_path])

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from repopulse.functions.rules import is_wanted_type
 from repopulse.operators.ingest import flatten_archive_events, limit_per_day
 from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
 from repopulse.sources.archive import scan_archive, scan_archive_files
-from repopulse.sources.sinks import append_rows, empty_partitions, read_partitioned, write_partitions
+from repopulse.sources.sinks import append_rows, empty_partitions, path_exists, read_partitioned, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +49,20 @@ class IngestTargets:
     ledger_path: str
 
 
-def read_shards(spark: SparkSession, archive_path: str, days: list[str], source_format: str = "table") -> DataFrame:
+def targets_in(folder: str) -> IngestTargets:
+    """The usual places below one folder."""
+    return IngestTargets(lake_path=f"{folder}/lake/github_events", raw_append_path=f"{folder}/raw_events_appended",
+                         ledger_path=f"{folder}/ingest_ledger")
+
+
+def read_shards(spark: SparkSession, archive_path: str, days: list[str] | None, source_format: str = "table") -> DataFrame:
     """Shard rows of the given days from a shard table (``table``) or day folders (``json``, ``parquet``)."""
     if source_format == "table":
         return scan_archive(spark, archive_path, days)
     return scan_archive_files(spark, archive_path, days, source_format)
 
 
-def kept_shard_rows(spark: SparkSession, archive_path: str, days: list[str],
+def kept_shard_rows(spark: SparkSession, archive_path: str, days: list[str] | None,
                     row_limit: int | None = None, source_format: str = "table") -> DataFrame:
     """Flattened wanted rows of the given shard days, capped per day when asked, with ``date``."""
     shards = read_shards(spark, archive_path, days, source_format)
@@ -100,9 +107,9 @@ def ingest_archive_range(spark: SparkSession, archive_path: str, targets: Ingest
     shard rows), ``empty`` (rows but none wanted), ``loaded``, or ``failed``
     (the day's write failed).  ``location`` is the day's lake folder when it
     was loaded into the lake.  A reload appends and counts only what it kept itself, and
-    leaves nothing in the lake of a day whose shard now has no wanted rows.  ``source_format`` says how shards are stored: one
-    table with a ``shard_day`` column, or ``YYYYMMDD`` folders of JSON lines or
-    Parquet files.
+    leaves nothing in the lake of a day whose shard now has no wanted rows.
+    ``source_format`` says how shards are stored: one table with a ``shard_day``
+    column, or ``YYYYMMDD`` folders of JSON lines or Parquet files.
     """
     days = day_range(start, end)
     day_texts = [d.strftime("%Y%m%d") for d in days]
@@ -138,6 +145,24 @@ def ingest_archive_range(spark: SparkSession, archive_path: str, targets: Ingest
     return spark.read.schema(LEDGER_SCHEMA).parquet(targets.ledger_path)
 
 
+def ingest_in_steps(spark: SparkSession, archive_path: str, targets: IngestTargets, start: str, end: str,
+                    days_per_step: int = 7) -> Iterator[DataFrame]:
+    """Load a long range a few days at a time; yields the ledger of each finished step.
+
+    A step's ledger is written last and marks it as finished.  Started again after a stop, the
+    load skips finished steps and repeats the one it was in: its lake days are replaced, and
+    rows it had already appended to the raw table come twice, which staging removes.
+    """
+    days = day_range(start, end)
+    for i in range(0, len(days), days_per_step):
+        step_days = days[i:i + days_per_step]
+        first, last = f"{step_days[0]:%Y%m%d}", f"{step_days[-1]:%Y%m%d}"
+        step = replace(targets, ledger_path=f"{targets.ledger_path}/{first}-{last}")
+        if not path_exists(spark, f"{step.ledger_path}/_SUCCESS"):
+            ingest_archive_range(spark, archive_path, step, first, last)
+        yield spark.read.schema(LEDGER_SCHEMA).parquet(step.ledger_path)
+
+
 def ingest_run_summary(ledger: DataFrame, start: str, end: str) -> DataFrame:
     """One row of run statistics from a ledger.
 

@@ -1,4 +1,7 @@
-"""Table maintenance: id-keyed upserts into the raw table and date-scoped refreshes.
+"""Table maintenance: the raw table stored by day, upserts, retention and date-scoped refreshes.
+
+The raw table has one folder per UTC day (``event_date``), so an upsert or a
+retention run rewrites only the days it changes.
 
 Refreshes recompute only the dates that new rows touch.  The set of touched
 dates is small metadata (one value per calendar day), so it is brought to the
@@ -12,13 +15,29 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repopulse.functions.dates import midnight_literal, utc_date
 from repopulse.functions.rules import parse_event_id
 from repopulse.operators.staging import lookback_start
-from repopulse.schemas import RAW_COLUMNS
+from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
+from repopulse.session import cut_lineage
+from repopulse.sources.catalog import raw_events_by_day
+from repopulse.sources.sinks import append_rows, empty_partitions, read_partitioned, replace_table, write_partitions
+
+RAW_TABLE_SCHEMA = T.StructType(RAW_EVENT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
+
+
+def store_raw_table(raw: DataFrame, path: str) -> None:
+    """Replace the raw table at ``path`` by ``raw``, stored by day."""
+    replace_table(raw_events_by_day(raw), path, "event_date")
+
+
+def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
+    """A raw table stored by day: the seven raw columns and ``event_date``."""
+    return read_partitioned(spark, path, RAW_TABLE_SCHEMA).select(*RAW_TABLE_SCHEMA.fieldNames())
 
 
 def upsert_raw_events(raw: DataFrame, batch: DataFrame) -> DataFrame:
@@ -37,6 +56,44 @@ def upsert_raw_events(raw: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(batch_rows)
 
 
+def _days_of(rows: DataFrame) -> set[dt.date | None]:
+    return {r["event_date"] for r in rows.select("event_date").distinct().collect()}
+
+
+def upsert_raw_table(spark: SparkSession, path: str, batch: DataFrame) -> list[dt.date | None]:
+    """``upsert_raw_events`` in place: only days holding matching ids or batch rows are rewritten.
+
+    The days to rewrite are found from the id column alone.  Returns them; ``None`` stands for
+    rows without a time.
+    """
+    stored = read_raw_table(spark, path)
+    batch = cut_lineage(batch.select(*RAW_COLUMNS).distinct())
+    ids = batch.select(parse_event_id("id").alias("_id"))
+    matching = stored.select("event_date", parse_event_id("id").alias("_id")).join(ids, "_id", "left_semi")
+    days = _days_of(matching) | _days_of(batch.select(utc_date("created_at").alias("event_date")))
+    on_days = F.col("event_date").isin([d for d in days if d])
+    if None in days:
+        on_days = on_days | F.col("event_date").isNull()
+    merged = cut_lineage(raw_events_by_day(upsert_raw_events(stored.where(on_days), batch)))
+    write_partitions(merged, path, "event_date")
+    empty_partitions(spark, path, "event_date", list(days - _days_of(merged)), RAW_TABLE_SCHEMA)
+    return sorted(days, key=lambda d: (d is not None, d))
+
+
+def archive_old_events(spark: SparkSession, raw_path: str, archive_path: str,
+                       as_of: dt.date | str | None, keep_days: int) -> DataFrame:
+    """Move the raw table's days before ``as_of`` minus ``keep_days`` to the archive table; returns the archive.
+
+    Both tables are stored by day.  Rows without a time stay.  Rows reach the archive before they
+    leave the raw table: a run stopped in between leaves rows in both, never in neither.
+    """
+    old = read_raw_table(spark, raw_path).where(F.col("event_date") < F.lit(lookback_start(as_of, keep_days)))
+    days = sorted(_days_of(old))
+    append_rows(old, archive_path, "event_date")
+    empty_partitions(spark, raw_path, "event_date", days, RAW_TABLE_SCHEMA)
+    return read_raw_table(spark, archive_path)
+
+
 def touched_dates(rows: DataFrame, as_of: dt.date | str | None, lookback_days: int) -> list[dt.date]:
     """UTC dates of new rows that fall inside the lookback (sorted, at most one per calendar day)."""
     start = midnight_literal(lookback_start(as_of, lookback_days))

@@ -37,7 +37,13 @@ from repopulse.schemas import (
 )
 from repopulse.session import cut_lineage
 from repopulse.sources.catalog import TABLE_DDL
-from repopulse.sources.sinks import empty_partitions, read_partitioned, replace_table, write_partitions
+from repopulse.sources.sinks import (
+    empty_partitions,
+    read_partitioned,
+    replace_table,
+    spread_by_range,
+    write_partitions,
+)
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +65,21 @@ def read_report(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_partitioned(spark, path, TABLE_DDL[name][0]).select(*columns)
 
 
+def write_daily_counts(counts: DataFrame, path: str) -> None:
+    """Replace the dates held by ``counts`` in the kept table of daily repository counts."""
+    write_partitions(spread_by_range(counts, "metric_date", ("repo_name",)), path, "metric_date")
+
+
 def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
     """The kept table of daily repository counts."""
     return read_partitioned(spark, path, DAILY_COUNTS_SCHEMA)
 
 
+def read_quality_log(spark: SparkSession, path: str) -> DataFrame:
+    """The quality rows of every run so far."""
+    return read_partitioned(spark, path, "rule string, failures long, passed boolean, run_day date")
+
+
 def store_staged(staged: DataFrame, path: str) -> DataFrame:
     """Write the staged relation once so every report reads the same rows."""
     staged.write.mode("overwrite").parquet(path)
@@ -77,7 +93,7 @@ def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_
     The reports and the quality check only read the stored staged table, so
     they run as concurrent Spark jobs (one driver thread each) and share the
     cluster instead of waiting for one another.  The quality rows are stored in
-    ``work_dir/quality_report``; a check that fails or crashes only warns.  Returns
+    ``work_dir/quality_report``, one folder per ``run_day``; a check that fails or crashes only warns.  Returns
     one row per rebuilt report, none for an empty ``models``: its stored row count
     and date span.
     """
@@ -105,8 +121,8 @@ def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_
     def check() -> None:
         try:
             path = f"{work_dir}/quality_report"
-            quality_report(staged).coalesce(1).write.mode("overwrite").parquet(path)
-            warn_on_failures(spark.read.parquet(path).collect())
+            write_partitions(quality_report(staged).coalesce(1).withColumn("run_day", F.lit(as_of)), path, "run_day")
+            warn_on_failures(read_quality_log(spark, path).where(F.col("run_day") == F.lit(as_of)).collect())
         except Exception as exc:
             log.warning("quality checks did not finish: %s", exc)
 
@@ -139,7 +155,7 @@ def build_marts(spark: SparkSession, raw: DataFrame, as_of: dt.date, store: Mart
     staged = cut_lineage(stage_events(raw, as_of, lookback_days))
 
     def repository_chain() -> None:
-        write_partitions(repos.repo_daily_counts(staged), store.daily_counts, "metric_date", ("repo_name",))
+        write_daily_counts(repos.repo_daily_counts(staged), store.daily_counts)
         daily = read_daily_counts(spark, store.daily_counts)
         replace_table(repos.repo_report_from_rolling(repos.rolling_activity(daily)),
                       store.repo_report, "metric_date", ("weighted_activity_score",))
@@ -196,7 +212,7 @@ def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_
         affected = _affected_report_dates(old, changed)
 
         contributor_rows = contributors.human_vs_bot_activity(staged)
-        write_partitions(counts, store.daily_counts, "metric_date", ("repo_name",))
+        write_daily_counts(counts, store.daily_counts)
         write_partitions(contributor_rows, store.contributor_report, "activity_date", ("contributor_type",))
         empty_partitions(spark, store.daily_counts, "metric_date", expired, old.schema)
         empty_partitions(spark, store.contributor_report, "activity_date", expired, contributor_rows.schema)

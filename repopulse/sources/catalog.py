@@ -2,7 +2,8 @@
 
 Tables are external Parquet tables at locations the caller chooses, partitioned
 by their date column, so date filters prune folders and other engines can read
-the files directly.  ``load_table`` appends or replaces rows by name.
+the files directly.  ``load_table`` appends or replaces rows by name and keeps
+raw events in order of repository and login, so lookups of either skip row groups.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.dates import utc_date
 from repopulse.schemas import RAW_COLUMNS
+from repopulse.sources.sinks import spread_by_range
+
+# Order of the raw events inside a day; the time splits accounts that are very busy in one repository.
+RAW_CLUSTER_COLUMNS = ("repo_name", "actor_login", "created_at")
 
 # Table name -> (DDL columns, partition column, partition expression over the rows).
 TABLE_DDL = {
@@ -49,10 +54,10 @@ def create_tables(spark: SparkSession, namespace: str, root: str) -> list[str]:
     return names
 
 
-def _with_partition(df: DataFrame, table: str) -> DataFrame:
-    if table.split(".")[-1] == "raw_events" and "event_date" not in df.columns:
-        df = df.select(*RAW_COLUMNS).withColumn("event_date", utc_date("created_at"))
-    return df
+def raw_events_by_day(raw: DataFrame) -> DataFrame:
+    """Raw events with the UTC day they are stored under, laid out for writing."""
+    dated = raw.select(*RAW_COLUMNS).withColumn("event_date", utc_date("created_at"))
+    return spread_by_range(dated, "event_date", RAW_CLUSTER_COLUMNS)
 
 
 def load_table(spark: SparkSession, df: DataFrame, table: str, mode: str = "append") -> None:
@@ -67,5 +72,7 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, mode: str = "appe
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     target_columns = spark.table(table).columns
-    rows = _with_partition(df, table).select(*[F.col(c) for c in target_columns])
+    if table.split(".")[-1] == "raw_events":
+        df = raw_events_by_day(df)
+    rows = df.select(*[F.col(c) for c in target_columns])
     rows.write.mode(mode).insertInto(table)

@@ -9,10 +9,10 @@
 With cluster columns, each date goes to one writer task (a hash shuffle on
 the date) and its rows are sorted by the cluster columns, so every date folder
 holds one file whose Parquet min/max statistics let readers skip row groups.
-That layout suits report tables and daily aggregates, which hold a bounded
-number of rows per date.  Event-level data (the lake) is written without
-cluster columns: each scan task writes the few days it read, so a large day
-is spread over many writers.
+That layout suits report tables, which hold a bounded number of rows per date.
+Tables whose dates may be large go through ``spread_by_range`` first: each writer
+takes a range of (date, cluster columns), so a large date is shared by several.
+The lake is written as it is read: each scan task writes the few days it holds.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partition value
+
+
 def _clustered(df: DataFrame, partition_by: str, cluster_by: Sequence[str]) -> DataFrame:
     # An explicit partition count keeps adaptive execution from coalescing a small
     # table into one task that would open every date's file in turn.
@@ -31,6 +34,13 @@ def _clustered(df: DataFrame, partition_by: str, cluster_by: Sequence[str]) -> D
     return df.repartition(writers, F.col(partition_by)).sortWithinPartitions(partition_by, *cluster_by)
 
 
+def spread_by_range(df: DataFrame, partition_by: str, cluster_by: Sequence[str]) -> DataFrame:
+    """Order rows by date and cluster columns over all writers, splitting dates of any size."""
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(writers, partition_by, *cluster_by)
+            .sortWithinPartitions(partition_by, *cluster_by))
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: str,
                      cluster_by: Sequence[str] = ()) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
@@ -88,9 +98,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def empty_partitions(spark: SparkSession, path: str, partition_by: str, values: Sequence[object],
                      schema: StructType) -> None:
-    """Replace single partitions of a table by empty ones; partitions never written stay absent."""
+    """Replace single partitions of a table by empty ones; partitions never written stay absent.
+
+    ``None`` stands for the partition of rows without a value.
+    """
     columns = StructType([f for f in schema if f.name != partition_by])
     for value in values:
-        folder = f"{path.rstrip('/')}/{partition_by}={value}"
+        folder = f"{path.rstrip('/')}/{partition_by}={NULL_PARTITION if value is None else value}"
         if path_exists(spark, folder):
             spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
