@@ -18,7 +18,8 @@ from repopulse.jobs.marts import (
 )
 from repopulse.operators import contributors, quality, reports
 from repopulse.operators.staging import dedup_raw_events
-from repopulse.schemas import RAW_COLUMNS
+from repopulse.plans.refresh import read_report
+from repopulse.schemas import DEFAULT_LOOKBACK_DAYS, RAW_COLUMNS
 from repopulse.session import new_run_dir
 from repopulse.sources.tables import scan_table
 
@@ -26,6 +27,24 @@ from repopulse.sources.tables import scan_table
 _BOT_RULE_SQL = """(contains(lower({c}), 'bot') OR starts_with(lower({c}), 'dependabot')
     OR starts_with(lower({c}), 'renovate') OR starts_with(lower({c}), 'github-actions'))"""
 
+
+# Dashboard jobs take the folder ``stored`` that holds both stored reports, as a daily run leaves
+# them.  Without one, the report is built from the raw events for that query alone.
+
+def _repo_report(spark: SparkSession, data_dir: str, stored: str | None,
+                 report_date: dt.date = REPORT_DATE) -> DataFrame:
+    if stored:
+        return read_report(spark, f"{stored}/most_active_repos", "most_active_repos")
+    return most_active_repos_report(spark, data_dir, report_date)
+
+
+def _contributor_report(spark: SparkSession, data_dir: str, stored: str | None, report_date: dt.date = REPORT_DATE,
+                        lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    if stored:
+        return read_report(spark, f"{stored}/human_vs_bot_activity", "human_vs_bot_activity")
+    return human_vs_bot_report(spark, data_dir, report_date, lookback_days)
+
+
 # --- leaderboard -----------------------------------------------------------------------
 
 DAILY_LEADERBOARD_SQL = f"""
@@ -37,9 +56,9 @@ WHERE metric_date = DATE '2024-03-31'
 
 
 def daily_leaderboard_job(spark: SparkSession, data_dir: str, report_date: dt.date = REPORT_DATE,
-                          days_back: int = 1) -> DataFrame:
+                          days_back: int = 1, stored: str | None = None) -> DataFrame:
     """The repository leaderboard of one past day, in rank order."""
-    return reports.leaderboard(most_active_repos_report(spark, data_dir, report_date), report_date, days_back)
+    return reports.leaderboard(_repo_report(spark, data_dir, stored, report_date), report_date, days_back)
 
 
 LEADERBOARD_CARDS_SQL = f"""
@@ -50,9 +69,9 @@ WHERE activity_rank <= 5
 """
 
 
-def leaderboard_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_cards_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """The first five leaderboard rows as cards with score and rank text."""
-    return reports.leaderboard_cards(daily_leaderboard_job(spark, data_dir))
+    return reports.leaderboard_cards(daily_leaderboard_job(spark, data_dir, stored=stored))
 
 
 LEADERBOARD_DETAIL_SQL = f"""
@@ -61,9 +80,9 @@ FROM ({DAILY_LEADERBOARD_SQL})
 """
 
 
-def leaderboard_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_detail_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """The leaderboard's seven-column detail table."""
-    return reports.leaderboard_detail(daily_leaderboard_job(spark, data_dir))
+    return reports.leaderboard_detail(daily_leaderboard_job(spark, data_dir, stored=stored))
 
 
 LABEL_REPOS_SQL = """
@@ -91,9 +110,9 @@ FROM (
 """
 
 
-def leaderboard_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_share_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Per day, each leaderboard label's score and its share of the day's displayed total."""
-    return reports.leaderboard_share(most_active_repos_report(spark, data_dir))
+    return reports.leaderboard_share(_repo_report(spark, data_dir, stored))
 
 
 TOP_TEN_APPEARANCES_SQL = f"""
@@ -105,9 +124,9 @@ GROUP BY repo_name
 """
 
 
-def top_ten_appearances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ten_appearances_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """How often and how high each repository reached the daily top ten."""
-    return reports.top_ten_appearances(most_active_repos_report(spark, data_dir))
+    return reports.top_ten_appearances(_repo_report(spark, data_dir, stored))
 
 
 # --- contributor trend -----------------------------------------------------------------
@@ -121,10 +140,10 @@ WHERE activity_date >= DATE '2024-03-02'
 
 
 def contributor_trend_job(spark: SparkSession, data_dir: str, report_date: dt.date = REPORT_DATE,
-                          days_back: int = 30) -> DataFrame:
-    """Recent rows of the contributor report, newest first; only their events are read."""
+                          days_back: int = 30, stored: str | None = None) -> DataFrame:
+    """Recent rows of the contributor report, newest first; only their events or dates are read."""
     return reports.contributor_trend(
-        human_vs_bot_report(spark, data_dir, report_date, days_back), report_date, days_back)
+        _contributor_report(spark, data_dir, stored, report_date, days_back), report_date, days_back)
 
 
 ACTIVITY_PIVOT_SQL = f"""
@@ -136,9 +155,9 @@ GROUP BY activity_date
 """
 
 
-def activity_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_pivot_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Date by contributor type matrix of event totals over the trend."""
-    return reports.activity_pivot(contributor_trend_job(spark, data_dir))
+    return reports.activity_pivot(contributor_trend_job(spark, data_dir, stored=stored))
 
 
 ACTIVITY_DETAIL_PIVOT_SQL = f"""
@@ -155,9 +174,9 @@ GROUP BY activity_date
 """
 
 
-def activity_detail_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_detail_pivot_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Date by contributor type matrix of event totals and distinct contributors."""
-    return reports.activity_detail_pivot(contributor_trend_job(spark, data_dir))
+    return reports.activity_detail_pivot(contributor_trend_job(spark, data_dir, stored=stored))
 
 
 CONTRIBUTOR_TOTALS_SQL = f"""
@@ -167,9 +186,9 @@ FROM ({CONTRIBUTOR_TREND_SQL})
 """
 
 
-def contributor_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def contributor_totals_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Human and bot event totals over the trend period (one row)."""
-    return reports.contributor_totals(contributor_trend_job(spark, data_dir))
+    return reports.contributor_totals(contributor_trend_job(spark, data_dir, stored=stored))
 
 
 AUTOMATION_SHARE_SQL = f"""
@@ -181,9 +200,9 @@ FROM ({CONTRIBUTOR_TOTALS_SQL})
 """
 
 
-def automation_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def automation_share_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Each contributor type's percentage of all events over the trend period."""
-    return reports.automation_share(contributor_totals_job(spark, data_dir))
+    return reports.automation_share(contributor_totals_job(spark, data_dir, stored))
 
 
 DATA_FRESHNESS_SQL = f"""
@@ -192,9 +211,9 @@ SELECT (SELECT max(metric_date) FROM ({MOST_ACTIVE_REPOS_SQL})) AS latest_activi
 """
 
 
-def data_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_freshness_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Newest date present in each report table."""
-    return reports.data_freshness(most_active_repos_report(spark, data_dir), human_vs_bot_report(spark, data_dir))
+    return reports.data_freshness(_repo_report(spark, data_dir, stored), _contributor_report(spark, data_dir, stored))
 
 
 # --- dashboard views -------------------------------------------------------------------
@@ -211,10 +230,10 @@ FROM shown JOIN ({MOST_ACTIVE_REPOS_SQL}) m ON m.metric_date = shown.metric_date
 """
 
 
-def report_view_leaderboards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_view_leaderboards_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """For every dashboard view, the leaderboard rows it showed."""
     views = scan_table(spark, data_dir, "report_views")
-    return reports.view_leaderboards(views, most_active_repos_report(spark, data_dir))
+    return reports.view_leaderboards(views, _repo_report(spark, data_dir, stored))
 
 
 REPORT_VIEW_TRENDS_SQL = f"""
@@ -232,10 +251,10 @@ GROUP BY s.view_id
 """
 
 
-def report_view_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_view_trends_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """For every dashboard view, the human and bot totals over its trend period."""
     views = scan_table(spark, data_dir, "report_views")
-    return reports.view_trends(views, human_vs_bot_report(spark, data_dir))
+    return reports.view_trends(views, _contributor_report(spark, data_dir, stored))
 
 
 # --- raw-table lookups -----------------------------------------------------------------

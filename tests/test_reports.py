@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 
 from helpers import rows_of
+from repopulse.jobs import reports as jobs
+from repopulse.jobs.common import REPORT_DATE, raw_events
 from repopulse.operators import reports
+from repopulse.plans.refresh import daily_refresh_run
 
 TREND_SCHEMA = ("activity_date date, contributor_type string, total_events bigint, unique_contributors bigint, "
                 "repos_affected bigint, push_events bigint, pull_events bigint, issue_events bigint")
@@ -85,3 +89,21 @@ def test_view_trends_cover_the_report_span(spark):
          (1, dt.datetime(2024, 3, 25, tzinfo=dt.timezone.utc), 1, 30, "s")],  # logged twice
         "view_id bigint, viewed_at timestamp, leaderboard_days_back int, trend_days int, session_id string")
     assert rows_of(reports.view_trends(views, contrib)) == [(1, 16, 7), (2, 11, 0), (3, 0, 0)]
+
+
+@pytest.fixture(scope="module")
+def stored_reports(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="reports-")
+    daily_refresh_run(spark, raw_events(spark, sf001), REPORT_DATE, folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", [
+    "daily_leaderboard", "leaderboard_cards", "leaderboard_detail", "leaderboard_share", "top_ten_appearances",
+    "contributor_trend", "activity_pivot", "activity_detail_pivot", "contributor_totals", "automation_share",
+    "data_freshness", "report_view_leaderboards", "report_view_trends"])
+def test_dashboard_reads_stored_reports(spark, sf001, stored_reports, name):
+    job = getattr(jobs, f"{name}_job")
+    from_store = job(spark, sf001, stored=stored_reports)
+    assert rows_of(from_store) == rows_of(job(spark, sf001))
+    assert not any("raw_events" in f for f in from_store.inputFiles())
