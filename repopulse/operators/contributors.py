@@ -26,6 +26,7 @@ EVENT_MIX = (
     ("create_events", "CreateEvent"),
     ("fork_events", "ForkEvent"),
 )
+EVENT_MIX_COLUMNS = tuple(c for c, _ in EVENT_MIX)
 
 
 def classify_contributors(staged: DataFrame) -> DataFrame:
@@ -47,10 +48,16 @@ def contributor_event_mix() -> list:
 def contributor_daily_summary(classified: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """Per date and type: events, distinct logins, ids and repositories, and the event mix.
 
+    Exact distinct counts expand each row several times, so events are first counted per
+    (date, type, login, account, repository), which leaves far fewer rows to expand.
     With ``approx_lg_k`` the three distinct counts are HLL sketch estimates
     (bounded memory per group) instead of exact counts.
     """
+    totals = [F.count(F.lit(1)).alias("total_events"), *contributor_event_mix()]
     if approx_lg_k is None:
+        classified = classified.groupBy("activity_date", "contributor_type", "actor_login", "actor_id",
+                                        "repo_name").agg(*totals)
+        totals = [F.sum(c).alias(c) for c in ("total_events", *EVENT_MIX_COLUMNS)]
         distinct = [
             F.count_distinct("actor_login").alias("unique_contributors"),
             F.count_distinct("actor_id").alias("unique_contributor_ids"),
@@ -65,7 +72,7 @@ def contributor_daily_summary(classified: DataFrame, approx_lg_k: int | None = N
         ]
     return (
         classified.groupBy("activity_date", "contributor_type")
-        .agg(F.count(F.lit(1)).alias("total_events"), *distinct, *contributor_event_mix())
+        .agg(totals[0], *distinct, *totals[1:])
     )
 
 
@@ -82,25 +89,27 @@ def human_vs_bot_activity(staged: DataFrame, now: dt.datetime | None = None) ->
 def contributor_profiles(staged: DataFrame) -> DataFrame:
     """Per account id: latest login and label, type counts, active days, repositories, first/last event.
 
-    ``max_by`` over (time, login) picks the login of the latest event that has
-    one, larger login first on equal times, in one pass with partial aggregation.
+    The largest (time, login) is the login of the latest event that has one, larger login first
+    on equal times.  Events are first reduced to one row per account, repository and day.
     """
     rows = staged.where(F.col("is_valid_event_id") & F.col("is_valid_repo")
                         & F.col("actor_id").isNotNull())
     has_login = F.col("actor_login").isNotNull()
-    latest_login = F.max_by(
-        F.when(has_login, F.col("actor_login")),
-        F.when(has_login, F.struct("created_at", "actor_login")),
-    )
-    profile = rows.groupBy("actor_id").agg(
-        latest_login.alias("latest_login"),
+    daily = rows.groupBy("actor_id", "repo_name", utc_date("created_at").alias("day")).agg(
+        F.max(F.when(has_login, F.struct("created_at", "actor_login"))).alias("latest"),
         F.count(F.lit(1)).alias("events"),
         *contributor_event_mix(),
-        F.count_distinct(utc_date("created_at")).alias("active_days"),
-        F.count_distinct("repo_name").alias("repos"),
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
     )
+    profile = daily.groupBy("actor_id").agg(
+        F.max("latest")["actor_login"].alias("latest_login"),
+        *[F.sum(c).alias(c) for c in ("events", *EVENT_MIX_COLUMNS)],
+        F.count_distinct("day").alias("active_days"),
+        F.count_distinct("repo_name").alias("repos"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
     return profile.select(
         "actor_id", "latest_login", contributor_type("latest_login").alias("contributor_type"),
         "events", "push_events", "pull_events", "issue_events", "create_events", "fork_events",
@@ -173,13 +182,12 @@ def contributor_report_by_account(staged: DataFrame) -> DataFrame:
               .select("actor_id", contributor_type("latest_login").alias("contributor_type")))
     per_repo = (rows.groupBy(utc_date("created_at").alias("activity_date"), "actor_id", "repo_name")
                 .agg(F.count(F.lit(1)).alias("events"), *contributor_event_mix()))
-    mix = [c for c, _ in EVENT_MIX]
     return (per_repo.join(labels, "actor_id")
             .groupBy("activity_date", "contributor_type")
             .agg(F.sum("events").cast("long").alias("total_events"),
                  F.count_distinct("actor_id").alias("accounts"),
                  F.count_distinct("repo_name").alias("repos_affected"),
-                 *[F.sum(c).cast("long").alias(c) for c in mix]))
+                 *[F.sum(c).cast("long").alias(c) for c in EVENT_MIX_COLUMNS]))
 
 
 def repo_newcomers(staged: DataFrame) -> DataFrame:
