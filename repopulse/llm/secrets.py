@@ -1,9 +1,10 @@
 """Credentials in texts: known patterns, then a Markov test for random-looking strings.
 
 Two character Markov models, one of secrets and one of ordinary identifiers, are counted from
-labelled strings.  Any long string whose log-likelihood ratio per character is higher than
-nearly all ordinary identifiers reach is reported besides the pattern matches.  Everything runs
-as built-in column expressions.
+labelled strings.  Only strings made up of known words count as ordinary, so keys that no pattern
+finds do not teach the model to pass them.  Any long string whose log-likelihood ratio per
+character is higher than nearly all ordinary identifiers reach is reported besides the pattern
+matches.  Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
@@ -25,6 +26,15 @@ HEX = r"[0-9a-f]{16,}"
 VALUE_CHARS = 12
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LONG_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Whole runs of ``SYMBOLS``, and the words in them.
+STRING = r"[A-Za-z0-9+/_=-]{3,}"
+WORD = r"[A-Z]?[a-z]{2,}|[A-Z]{3,}"
+LONG_CHARS = 20
+WORDS_JOINED = 6
+#: How far the counts of ordinary strings and of secrets are trusted; the rest is even chance.
+#: Keys come in more alphabets than the patterns find, so half of the secret model is pure chance.
+TRUSTED = (0.98, 0.5)
+UNSEEN = 0.1
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -47,52 +57,90 @@ class RandomStringModel:
             lambda done: done["sum"]) / F.length(string)
 
 
+def known_words(strings: DataFrame) -> DataFrame:
+    """Distinct lower-case words that stand alone or in at least two different ones of ``strings``.
+
+    A key, however often it is repeated, is one string, so its letters do not become words.
+    """
+    alone = (F.length("string") < LONG_CHARS) & F.col("string").rlike("^[A-Za-z]+$")
+    return (strings.select(alone.alias("alone"), F.explode(F.array_distinct(F.transform(
+                F.regexp_extract_all("string", F.lit(WORD), F.lit(0)), F.lower))).alias("word"))
+            .groupBy("word").agg(F.sum(F.when(F.col("alone"), 2).otherwise(1)).alias("n"))
+            .where("n > 1").select("word"))
+
+
+def join_words(words: DataFrame) -> DataFrame:
+    """(string): all the words, some at a time, written together in the usual ways."""
+    groups = words.count() // WORDS_JOINED + 1
+    joined = [F.array_join("words", "_"), F.array_join("words", "-"), F.array_join("words", "/"),
+              F.array_join(F.transform("words", F.initcap), ""), F.upper(F.array_join("words", "_"))]
+    return (words.groupBy(F.pmod(F.xxhash64("word"), F.lit(groups)).alias("group"))
+            .agg(F.array_sort(F.collect_list("word")).alias("words"))
+            .select(F.get(F.array(*joined), F.pmod("group", F.lit(len(joined))).cast("int")).alias("string")))
+
+
 def labelled_strings(docs: DataFrame, per_class: int = 20_000) -> DataFrame:
     """(string, secret): at most ``per_class`` distinct strings of each class.
 
-    Values that the keyword and access-key patterns find count as secrets, long strings
-    without any pattern match as ordinary identifiers.
+    Values that the keyword and access-key patterns find count as secrets.  Ordinary are long
+    strings with at least four fifths of their letters in known words, and the known words of the
+    documents joined to identifiers.  Other long strings may be either, so they have no label.
     """
     text = F.coalesce("text", F.lit(""))
     marked = F.concat(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)),
                       F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)))
-    plain = F.filter(F.regexp_extract_all(text, F.lit(LONG_STRING), F.lit(0)),
-                     lambda s: ~s.rlike(f"{HEX}|{ACCESS}|{ASSIGN}"))
+    plain = F.regexp_extract_all(text, F.lit(STRING), F.lit(0))
     strings = cut_lineage(
         docs.select(F.explode(F.concat(
             F.transform(marked, lambda s: F.struct(s.alias("string"), F.lit(1).alias("secret"))),
             F.transform(plain, lambda s: F.struct(s.alias("string"), F.lit(0).alias("secret")))))
             .alias("found")).select("found.*")
-        .where(F.length("string") >= VALUE_CHARS)
         .groupBy("string").agg(F.max("secret").alias("secret")))
-    first = lambda secret: (strings.where(F.col("secret") == secret)
-                            .orderBy(F.xxhash64("string"), "string").limit(per_class))
-    return first(0).unionByName(first(1))
+    unmarked = strings.where((F.col("secret") == 0) & ~F.col("string").rlike(f"{HEX}|{ACCESS}|{ASSIGN}"))
+    words = cut_lineage(known_words(unmarked))
+    ordinary = (unmarked.where(F.length("string") >= LONG_CHARS)
+                .select("string", F.explode_outer(F.transform(
+                    F.regexp_extract_all("string", F.lit(WORD), F.lit(0)), F.lower)).alias("word"))
+                .join(words.withColumn("known", F.length("word")), "word", "left")
+                .groupBy("string").agg(F.coalesce(F.sum("known"), F.lit(0)).alias("known"))
+                .where(F.col("known") >= 0.8 * F.length(F.regexp_replace("string", "[^A-Za-z]", "")))
+                .select("string").union(join_words(words)).distinct())
+    secret = strings.where((F.col("secret") == 1) & (F.length("string") >= VALUE_CHARS)).select("string")
+    first = lambda found, label: (found.orderBy(F.xxhash64("string"), "string").limit(per_class)
+                                  .withColumn("secret", F.lit(label)))
+    return first(ordinary, 0).unionByName(first(secret, 1))
 
 
 def train_random_strings(strings: DataFrame, ordinary_kept: float = 0.999) -> RandomStringModel:
     """Count both Markov models from (string, secret) rows.
 
-    The threshold lets ``ordinary_kept`` of the ordinary strings pass as harmless.  Pairs never
-    seen count as one occurrence, so without rows the ratio is zero and nothing is reported.
+    A fifth of the strings, chosen by hash, is kept from the counts to set the threshold.  It lets
+    ``ordinary_kept`` of the long ordinary strings pass as harmless, and lies halfway from there to
+    the scores of the secrets where those are higher.  Without rows the ratio is zero and nothing
+    is reported.
     """
     strings = cut_lineage(strings)
+    held = F.pmod(F.xxhash64("string"), F.lit(5)) == 0
     codes = F.transform(F.split("string", ""), lambda c: F.instr(F.lit(SYMBOLS), c))
     pairs = F.arrays_zip(F.concat(F.array(F.lit(0)), "codes"), "codes").cast("array<struct<a:int,b:int>>")
-    counted = (strings.select("secret", codes.alias("codes"))
+    counted = (strings.where(~held).select("secret", codes.alias("codes"))
                .select("secret", F.explode(F.slice(pairs, F.lit(1), F.size("codes"))).alias("p"))
                .groupBy("secret", "p.a", "p.b").count().collect())
     size = len(SYMBOLS) + 1
-    counts = [[1] * size * size for _ in range(2)]
+    counts = [[UNSEEN] * size * size for _ in range(2)]
     for r in counted:
         counts[r["secret"]][r["a"] * size + r["b"]] += r["count"]
     totals = [[sum(c[a * size:(a + 1) * size]) for a in range(size)] for c in counts]
-    ratios = tuple(log(counts[1][i] / totals[1][i // size]) - log(counts[0][i] / totals[0][i // size])
-                   for i in range(size * size))
+    chance = [[trusted * n / total[i // size] + (1 - trusted) / size for i, n in enumerate(c)]
+              for trusted, c, total in zip(TRUSTED, counts, totals)]
+    ratios = tuple(log(secret) - log(ordinary) for ordinary, secret in zip(*chance))
     model = RandomStringModel(ratios, 0.0)
-    reached = (strings.where("secret = 0").select(model.score(F.col("string")).alias("score"))
-               .agg(F.percentile("score", F.lit(ordinary_kept))).first()[0])
-    return RandomStringModel(ratios, max(reached or 0.0, 0.1))
+    score = model.score(F.col("string"))
+    ordinary, secret = (strings.where(held).select("secret", F.length("string").alias("n"), score.alias("score")).agg(
+        F.percentile(F.when((F.col("secret") == 0) & (F.col("n") >= LONG_CHARS), F.col("score")), F.lit(ordinary_kept)),
+        F.percentile(F.when(F.col("secret") == 1, F.col("score")), F.lit(0.05))).first())
+    least = max(ordinary or 0.0, 0.1)
+    return RandomStringModel(ratios, (least + max(secret or 0.0, least)) / 2)
 
 
 def _matches(text: Column, pattern: str, kind: int, least_value: int = 0) -> Column:
