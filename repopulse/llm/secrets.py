@@ -79,8 +79,8 @@ def join_words(words: DataFrame) -> DataFrame:
             .select(F.get(F.array(*joined), F.pmod("group", F.lit(len(joined))).cast("int")).alias("string")))
 
 
-def labelled_strings(docs: DataFrame, per_class: int = 20_000) -> DataFrame:
-    """(string, secret): at most ``per_class`` distinct strings of each class.
+def labelled_strings(docs: DataFrame) -> DataFrame:
+    """(string, secret): all distinct strings of the documents whose class is known.
 
     Values that the keyword and access-key patterns find count as secrets.  Ordinary are long
     strings with at least four fifths of their letters in known words, and the known words of the
@@ -106,9 +106,7 @@ def labelled_strings(docs: DataFrame, per_class: int = 20_000) -> DataFrame:
                 .where(F.col("known") >= 0.8 * F.length(F.regexp_replace("string", "[^A-Za-z]", "")))
                 .select("string").union(join_words(words)).distinct())
     secret = strings.where((F.col("secret") == 1) & (F.length("string") >= VALUE_CHARS)).select("string")
-    first = lambda found, label: (found.orderBy(F.xxhash64("string"), "string").limit(per_class)
-                                  .withColumn("secret", F.lit(label)))
-    return first(ordinary, 0).unionByName(first(secret, 1))
+    return ordinary.withColumn("secret", F.lit(0)).unionByName(secret.withColumn("secret", F.lit(1)))
 
 
 def train_random_strings(strings: DataFrame, ordinary_kept: float = 0.999) -> RandomStringModel:
@@ -137,8 +135,8 @@ def train_random_strings(strings: DataFrame, ordinary_kept: float = 0.999) -> Ra
     model = RandomStringModel(ratios, 0.0)
     score = model.score(F.col("string"))
     ordinary, secret = (strings.where(held).select("secret", F.length("string").alias("n"), score.alias("score")).agg(
-        F.percentile(F.when((F.col("secret") == 0) & (F.col("n") >= LONG_CHARS), F.col("score")), F.lit(ordinary_kept)),
-        F.percentile(F.when(F.col("secret") == 1, F.col("score")), F.lit(0.05))).first())
+        F.percentile_approx(F.when((F.col("secret") == 0) & (F.col("n") >= LONG_CHARS), F.col("score")), ordinary_kept),
+        F.percentile_approx(F.when(F.col("secret") == 1, F.col("score")), 0.05)).first())
     least = max(ordinary or 0.0, 0.1)
     return RandomStringModel(ratios, (least + max(secret or 0.0, least)) / 2)
 
