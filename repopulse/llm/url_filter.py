@@ -3,21 +3,22 @@
 URLs that a rule allows or blocks are the examples of a variable-order Markov model each.  A URL
 without a rule is judged by the difference of its log-likelihoods per character: the longest
 context seen counts most, and shorter ones smooth it.  The threshold is set on examples that the
-models did not see.  Counts are hashed into tables of a fixed size.
+models did not see.  Counts are exact and stay in tables that grow with the URLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TABLE_BITS = 18
+from repopulse.session import cut_lineage
+
 LONGEST = 5
+VERDICTS = ("block", "allow")
 PRIOR = 4.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -56,94 +57,67 @@ def match_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     return found
 
 
-def _grams(url: bytes) -> list[np.ndarray]:
-    """For contexts of 0 to LONGEST characters: the table slot of each context with its successor."""
-    codes = np.frombuffer(b"\x02" * LONGEST + url + b"\x03", np.uint8).astype(np.uint32)
-    size = len(url) + 1
-    h, slots = np.zeros(size, np.uint32), []
-    for length in range(LONGEST + 1):
-        h = (h ^ codes[LONGEST - length:LONGEST - length + size]) * np.uint32(0x01000193) + np.uint32(length + 1)
-        slots.append((h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - TABLE_BITS))
-    return slots
-
-
-def _contexts(url: bytes) -> list[np.ndarray]:
-    """For contexts of 0 to LONGEST characters: the table slot of each context alone."""
-    codes = np.frombuffer(b"\x02" * LONGEST + url, np.uint8).astype(np.uint32)
-    size = len(url) + 1
-    h, slots = np.full(size, 7, np.uint32), []
-    for length in range(LONGEST + 1):
-        if length:
-            h = (h ^ codes[LONGEST - length:LONGEST - length + size]) * np.uint32(0x01000193) + np.uint32(length)
-        slots.append((h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - TABLE_BITS))
-    return slots
-
-
-@dataclass(frozen=True)
-class UrlModel:
-    """Counts of [blocked, allowed] x [gram, context] x order x slot, and the threshold."""
-
-    counts: np.ndarray
-    threshold: float = 0.0
-
-    def score(self, url: bytes) -> float:
-        """Log-likelihood of the allowed model less that of the blocked one, per character."""
-        grams, contexts, result = _grams(url), _contexts(url), []
-        for seen in self.counts:
-            p = np.full(len(url) + 1, 1 / 257)
-            for length in range(LONGEST + 1):
-                p = ((seen[0, length, grams[length]] + PRIOR * p)
-                     / (np.maximum(seen[1, length, contexts[length]], seen[0, length, grams[length]]) + PRIOR))
-            result.append(np.log(p).sum())
-        return float(result[1] - result[0]) / (len(url) + 1)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2, LONGEST + 1, 1 << TABLE_BITS), np.int64)
-    for batch in batches:
-        for url, allowed in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
-            for length, (gram, context) in enumerate(zip(_grams(url), _contexts(url))):
-                np.add.at(counts[allowed, 0, length], gram, 1)
-                np.add.at(counts[allowed, 1, length], context, 1)
-    flat = counts.ravel()
-    seen = np.flatnonzero(flat)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(flat[seen])], ["slot", "n"])
+def _grams(url: Column) -> Column:
+    """Every character of a URL and its end, each after the ``LONGEST`` characters before it."""
+    chars = F.split(F.concat(F.lit("\x02" * LONGEST), url, F.lit("\x03")), "")
+    return F.transform(F.sequence(F.lit(0), F.length(url)), lambda at: F.concat(
+        *[F.get(chars, at + i) for i in range(LONGEST + 1)]))
 
 
-def url_score(url: Column, model: UrlModel) -> Column:
-    """Score of each URL; a null URL scores as an empty one."""
-    shipped = SparkSession.active().sparkContext.broadcast(model)  # its tables have a fixed size
+def count_grams(urls: DataFrame) -> DataFrame:
+    """(gram, block, allow): how often each n-gram of ``urls`` stands in blocked and allowed ones.
 
-    @F.arrow_udf("double")
-    def score(urls: pa.Array) -> pa.Array:
-        return pa.array([shipped.value.score(u or b"") for u in urls.cast(pa.binary()).to_pylist()], pa.float64())
-
-    return score(url)
+    ``urls`` has url, n and allowed (0, 1 or null).  N-grams of URLs without a verdict are there too.
+    """
+    seen = [F.sum(F.when(F.col("allowed") == i, F.col("n")).otherwise(0)).alias(v) for i, v in enumerate(VERDICTS)]
+    return urls.select("n", "allowed", F.explode(_grams(F.col("url"))).alias("gram")).groupBy("gram").agg(*seen)
 
 
-def train_url_model(examples: DataFrame) -> UrlModel:
-    """Count both models over all of ``examples``, (url, allowed 0 or 1), and set the threshold.
+def gram_ratios(counts: DataFrame) -> DataFrame:
+    """(gram, ratio): log-likelihood of the last character, allowed model less blocked model.
 
-    A fifth of the distinct URLs, chosen by hash, is kept from the counts.  The threshold is the
-    score at which as large a share of kept allowed URLs lies below as of blocked ones above.
-    Without examples of both verdicts the threshold is zero.
+    From no context up to the longest, each estimate smooths the next one.
+    """
+    smooth = None
+    for length in range(LONGEST + 1):
+        level = (counts.groupBy(F.substring("gram", LONGEST + 1 - length, length + 1).alias("gram"))
+                 .agg(*[F.sum(v).alias(v) for v in VERDICTS]))
+        context = Window.partitionBy(F.substring("gram", 1, length))
+        level = level.withColumns({f"{v}_context": F.sum(v).over(context) for v in VERDICTS})
+        if smooth is None:
+            level = level.withColumns({f"{v}_shorter": F.lit(1 / 257) for v in VERDICTS})
+        else:
+            level = level.withColumn("shorter", F.substring("gram", 2, length)).join(smooth, "shorter")
+        chance = [((F.col(v) + PRIOR * F.col(f"{v}_shorter")) / (F.col(f"{v}_context") + PRIOR)).alias(f"{v}_shorter")
+                  for v in VERDICTS]
+        smooth = level.select(F.col("gram").alias("shorter"), *chance)
+    return smooth.select(F.col("shorter").alias("gram"),
+                         (F.log("allow_shorter") - F.log("block_shorter")).alias("ratio"))
+
+
+def score_urls(urls: DataFrame) -> tuple[DataFrame, float]:
+    """(url, score) of the URLs without a verdict, and the score from which on they are allowed.
+
+    ``urls`` has distinct urls, their number n, and allowed (0, 1 or null).  The score is the
+    log-likelihood ratio per character.  A fifth of the URLs with a verdict, chosen by hash, is kept
+    from the counts.  The threshold is the score at which as large a share of kept allowed URLs
+    lies below as of blocked ones above.  Without examples of both verdicts it is zero.
     """
-    examples = examples.where("url IS NOT NULL")
     held = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    rows = (examples.where(~held).select("url", F.col("allowed").cast("int"))
-            .mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros((2, 2, LONGEST + 1, 1 << TABLE_BITS), np.float32)
-    counts.ravel()[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
-    model = UrlModel(counts)
+    urls = cut_lineage(urls.select("url", "n", "allowed", F.monotonically_increasing_id().alias("id")))
+    ratios = gram_ratios(cut_lineage(count_grams(urls.withColumn("allowed", F.when(~held, F.col("allowed"))))))
+    sums = (urls.where(F.col("allowed").isNull() | held).select("id", F.explode(_grams(F.col("url"))).alias("gram"))
+            .join(ratios, "gram").groupBy("id").agg(F.avg("ratio").alias("score")))
+    scored = cut_lineage(urls.join(sums, "id").select("url", "allowed", "score"))
     steps = [i / 100 for i in range(101)]
-    reached = {r["allowed"]: r["q"] for r in
-               examples.where(held).select("allowed", url_score(F.col("url"), model).alias("score"))
-               .groupBy("allowed").agg(F.percentile_approx("score", steps, 10_000).alias("q")).collect()}
+    reached = {r["allowed"]: r["q"] for r in scored.where("allowed IS NOT NULL").groupBy("allowed")
+               .agg(F.percentile_approx("score", steps, 10_000).alias("q")).collect()}
+    unknown = scored.where("allowed IS NULL").select("url", "score")
     if len(reached) < 2:
-        return model
+        return unknown, 0.0
     gap, threshold = min((abs(share - (1 - np.searchsorted(reached[0], low) / 100)), low)
                          for share, low in zip(steps, reached[1]))
-    return UrlModel(counts, float((threshold + min(reached[0][-1], threshold)) / 2))
+    return unknown, float((threshold + min(reached[0][-1], threshold)) / 2)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -156,9 +130,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     host, path = split_url(F.col("url"))
     judged = (pages.withColumns({"host": host, "path": path})
               .withColumn("__rule", match_rule(F.col("host"), F.col("path"), rules)))
-    address = F.concat("host", "path")
-    model = train_url_model(judged.where("__rule IS NOT NULL").select(
-        address.alias("url"), (F.col("__rule.verdict") == "allow").cast("int").alias("allowed")))
-    by_model = F.when(url_score(address, model) >= model.threshold, "allow").otherwise("block")
-    return judged.withColumns({"rule": F.col("__rule.rule"),
-                               "verdict": F.coalesce("__rule.verdict", by_model)}).drop("__rule")
+    judged = judged.withColumn("__address", F.concat("host", "path"))
+    allowed = (F.col("__rule.verdict") == "allow").cast("int")
+    unknown, threshold = score_urls(judged.groupBy(F.col("__address").alias("url")).agg(
+        F.count("*").alias("n"), F.max(allowed).alias("allowed")))
+    by_model = F.when(F.col("__score") >= threshold, "allow").otherwise("block")
+    return (judged.join(unknown.toDF("__address", "__score"), "__address", "left")
+            .withColumns({"rule": F.col("__rule.rule"), "verdict": F.coalesce("__rule.verdict", by_model)})
+            .drop("__rule", "__address", "__score"))

@@ -113,11 +113,45 @@ def test_url_model_tells_unseen_urls_apart(spark):
     rng = np.random.default_rng(2)
     good, bad = ["garden", "history", "science", "museum"], ["casino", "win", "bonus", "poker"]
     make = lambda words: f"{rng.choice(words)}-{rng.choice(words)}{rng.integers(99)}.example/{rng.choice(words)}"
-    model = url_filter.train_url_model(spark.createDataFrame(
-        [(make(good), 1) for _ in range(600)] + [(make(bad), 0) for _ in range(600)], "url string, allowed int"))
-    right = [model.score(make(good).encode()) >= model.threshold for _ in range(200)]
-    wrong = [model.score(make(bad).encode()) >= model.threshold for _ in range(200)]
-    assert np.mean(right) > 0.95 and np.mean(wrong) < 0.05
+    examples = [(make(good), 1) for _ in range(600)] + [(make(bad), 0) for _ in range(600)]
+    known = {url for url, _ in examples}
+    fresh = [{url for url in (make(words) for _ in range(400)) if url not in known} for words in (good, bad)]
+    unknown, threshold = url_filter.score_urls(spark.createDataFrame(
+        examples + [(url, None) for urls in fresh for url in urls], "url string, allowed int")
+        .groupBy("url", "allowed").agg(F.count("*").alias("n")))
+    allowed = {r["url"]: r["score"] >= threshold for r in unknown.collect()}
+    assert set(allowed) == fresh[0] | fresh[1] and min(map(len, fresh)) > 200
+    assert np.mean([allowed[u] for u in fresh[0]]) > 0.95 and np.mean([allowed[u] for u in fresh[1]]) < 0.05
+
+
+def test_url_grams_are_counted_exactly_however_many_there_are(spark):
+    urls = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(8_000)]
+    want = {}
+    for i, url in enumerate(urls):
+        text = "\x02" * 5 + url + "\x03"
+        for at in range(len(url) + 1):
+            want.setdefault(text[at:at + 6], [0, 0])[i % 2] += 1
+    assert len(want) > 1 << 18
+    frame = spark.createDataFrame([(u, 1, i % 2) for i, u in enumerate(urls)], "url string, n long, allowed int")
+    assert {r["gram"]: [r["block"], r["allow"]] for r in url_filter.count_grams(frame).collect()} == want
+
+
+def test_url_scores_equal_a_plain_computation(spark):
+    urls = [("a.com/en/1", 1), ("a.com/en/22", 1), ("b.net/x", 0), ("b.net/é", 0), ("", None), ("a.net/en", None)]
+    grams = lambda u: [("\x02" * 5 + u + "\x03")[i:i + 6] for i in range(len(u) + 1)]
+    seen = [[g for u, allowed in urls if allowed == label for g in grams(u)] for label in (0, 1)]
+
+    def chance(gram, examples):
+        p = 1 / 257
+        for n in range(6):
+            tail = gram[5 - n:]
+            p = ((sum(g.endswith(tail) for g in examples) + 4 * p)
+                 / (sum(g[5 - n:5] == tail[:-1] for g in examples) + 4))
+        return p
+
+    frame = spark.createDataFrame([(u, 1, a) for u, a in urls], "url string, n long, allowed int")
+    got = {r["gram"]: r["ratio"] for r in url_filter.gram_ratios(url_filter.count_grams(frame)).collect()}
+    assert got == pytest.approx({g: np.log(chance(g, seen[1]) / chance(g, seen[0])) for u, _ in urls for g in grams(u)})
 
 
 # Tokens
