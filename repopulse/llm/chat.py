@@ -1,7 +1,7 @@
 """Chat formatting: records of many layouts become canonical turns, then one marked-up text.
 
-A record's layout is recognised by a fingerprint: the hash of its nested field paths.  Each
-fingerprint selects a declarative mapping that says where the turns are.  Tables of typed
+A record's layout is recognised by a fingerprint: the hash of those of its nested field paths that
+a layout names.  Each fingerprint selects a declarative mapping that says where the turns are.  Tables of typed
 columns have one fingerprint, taken from their schema; JSON records are fingerprinted one by
 one, so files that mix layouts need no sorting out beforehand.  Everything runs as built-in
 column expressions.
@@ -83,13 +83,25 @@ def schema_fingerprint(schema: T.StructType) -> str:
     return fingerprint(shape_of(_example(schema)))
 
 
-def record_fingerprint(record: Column) -> Column:
-    """Fingerprint of each variant record."""
-    shape = F.schema_of_variant(record)
-    for scalar in (r"\b(STRING|BIGINT|DOUBLE|BOOLEAN|VOID|FLOAT|BINARY|DATE|TIMESTAMP_NTZ|TIMESTAMP)\b",
-                   r"\bDECIMAL\(\d+,\s*\d+\)"):
-        shape = F.regexp_replace(shape, r"(?<=[:<] ?)" + scalar + "(?=[,>])", "value")
-    return F.sha2(shape, 256)
+def _is_nested(value: Column) -> Column:
+    return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+
+
+def record_fingerprint(record: Column, layout: Layout) -> Column:
+    """Fingerprint of each variant record, from the fields that ``layout`` names alone."""
+    if layout.turns:
+        turns = F.try_variant_get(record, f"$.{layout.turns}", "array<variant>")
+        get = lambda turn, name: F.try_variant_get(turn, f"$.{name}", "variant")
+        fields = [F.when(F.exists(turns, lambda t: get(t, name).isNotNull()), F.concat(F.lit(f"{name}: "), F.when(
+            F.exists(turns, lambda t: get(t, name).isNotNull() & _is_nested(get(t, name))), "nested").otherwise("value")))
+            for name in sorted((layout.role, layout.text))]
+        return F.sha2(F.concat(F.lit(f"OBJECT<{layout.turns}: ARRAY<OBJECT<"), F.concat_ws(", ", *fields), F.lit(">>>")), 256)
+    fields = []
+    for name in sorted(name for name, _ in layout.fields):
+        value = F.try_variant_get(record, f"$.{name}", "variant")
+        fields.append(F.when(value.isNotNull(), F.concat(
+            F.lit(f"{name}: "), F.when(_is_nested(value), "nested").otherwise("value"))))
+    return F.sha2(F.concat(F.lit("OBJECT<"), F.concat_ws(", ", *fields), F.lit(">")), 256)
 
 
 def _role(name: Column) -> Column:
@@ -101,8 +113,9 @@ def turns_from_records(records: DataFrame, record: str = "record",
                        layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``records`` with ``turns`` (array of role and text), read from JSON text in ``record``.
 
-    Every record's fingerprint selects its layout.  ``turns`` is null for invalid JSON and for
-    layouts nobody described, so those rows can be looked at; null texts become empty.
+    Every record's fingerprint selects its layout, the first one that fits; further fields do not
+    matter.  ``turns`` is null for invalid JSON and for layouts nobody described, so those rows can
+    be looked at; null texts become empty.
     """
     value = F.try_parse_json(F.col(record))
     result = None
@@ -114,13 +127,14 @@ def turns_from_records(records: DataFrame, record: str = "record",
                 _role(t[layout.role]).alias("role"), F.coalesce(t[layout.text], F.lit("")).alias("text")))
         else:
             turns = F.filter(F.array(*[
-                F.struct(F.lit(role).alias("role"), F.try_variant_get(value, f"$.{name}", "string").alias("text"))
-                for name, role in layout.fields]), lambda t: t["text"].isNotNull())
-        fits = F.col("__fingerprint").isin([fingerprint(s) for s in layout.shapes()])
+                F.when(F.try_variant_get(value, f"$.{name}", "variant").isNotNull(), F.struct(
+                    F.lit(role).alias("role"),
+                    F.coalesce(F.try_variant_get(value, f"$.{name}", "string"), F.lit("")).alias("text")))
+                for name, role in layout.fields]), lambda t: t.isNotNull())
+        fits = record_fingerprint(value, layout).isin([fingerprint(s) for s in layout.shapes()])
         turns = turns.cast(f"array<{TURN}>")
         result = F.when(fits, turns) if result is None else result.when(fits, turns)
-    return (records.withColumn("__fingerprint", record_fingerprint(value))
-            .withColumn("turns", result).drop("__fingerprint"))
+    return records.withColumn("turns", result)
 
 
 @dataclass(frozen=True)

@@ -91,6 +91,16 @@ def test_mixed_layouts_become_the_same_turns(spark):
     assert got[5:] == [None] * 3
 
 
+def test_further_fields_and_null_texts_do_not_hide_turns(spark):
+    records = [{"id": 7, "conversations": [{"from": "human", "value": "How?", "weight": 1}, {"from": "gpt", "value": None}]},
+               {"source": {"name": "x"}, "prompt": "How?", "response": None}, {"system": None, "prompt": "How?", "response": ""},
+               {"prompt": ["How?"], "response": "So."}, {"messages": []}]
+    frame = spark.createDataFrame([(json.dumps(r),) for r in records], "record string")
+    got = [r["turns"] and [tuple(t) for t in r["turns"]] for r in chat.turns_from_records(frame).collect()]
+    short = [("user", "How?"), ("assistant", "")]
+    assert got == [short, short, [("system", ""), *short], None, None]
+
+
 # URL filters
 
 def test_urls_are_split_and_rules_fit(spark, data_root):
