@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.llm.components import connected_components
-from repopulse.session import cut_lineage
+from repopulse.session import cut_lineage, new_run_dir
 
 BITS = 64
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -127,7 +127,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents, with all their columns, whose id is the smallest of their group."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    gone = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group, with all its columns: the one with the smallest id.
+
+    Rows are told apart by a stored number, so equal and missing ids do no harm.  Among equal ids
+    the first row stays; a row without an id stays only if its whole group has none.
+    """
+    path = new_run_dir(docs.sparkSession, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")
+    groups = near_duplicate_groups(numbered.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
+    gone = groups.where("doc_id.__row <> component_id.__row").select("doc_id.__row")
+    return numbered.join(gone, "__row", "left_anti").select(docs.columns)
