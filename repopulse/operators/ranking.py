@@ -17,7 +17,7 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column], name: str)
     its partition comes from ``monotonically_increasing_id`` (consecutive within a
     partition), and the rows of the same group in earlier partitions are added as an
     offset.  The sorted rows are checkpointed so both passes see the same positions; the
-    offset table has one row per (partition, group) pair.
+    offset table has one row per (partition, group) pair.  Rows without a group form one.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group).asc(), *order]
@@ -28,6 +28,7 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column], name: str)
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    numbered = positioned.join(offsets.drop("_rows"), ["_part", group])
+    offsets = offsets.select(F.col("_part").alias("_in"), F.col(group).alias("_of"), "_first", "_offset")
+    numbered = positioned.join(offsets, (F.col("_part") == F.col("_in")) & F.col(group).eqNullSafe(F.col("_of")))
     number = F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)
-    return numbered.withColumn(name, number.cast("long")).drop("_part", "_pos", "_first", "_offset")
+    return numbered.withColumn(name, number.cast("long")).drop("_part", "_pos", "_in", "_of", "_first", "_offset")

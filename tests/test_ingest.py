@@ -204,3 +204,11 @@ def test_large_day_caps_keep_the_same_rows(spark, monkeypatch):
     small = rows_of(limit_per_day(flat, 9))
     monkeypatch.setattr("repopulse.operators.ingest.GROUP_LIMIT", 5)
     assert len(small) == 18 and rows_of(limit_per_day(flat, 9)) == small
+
+
+def test_row_caps_keep_rows_without_a_day_alike_at_every_size(spark, monkeypatch):
+    flat = flatten_archive_events(archive_df(
+        spark, [(day, str(i), "PushEvent", "ann", "o/a", ts(2024, 1, 1)) for day in ("20240101", None) for i in range(20)]))
+    small = rows_of(limit_per_day(flat, 9))
+    monkeypatch.setattr("repopulse.operators.ingest.GROUP_LIMIT", 5)
+    assert len(small) == 18 and rows_of(limit_per_day(flat, 9)) == small
