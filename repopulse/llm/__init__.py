@@ -13,6 +13,9 @@ Each module holds one operator as functions from DataFrame to DataFrame:
 ``secrets``               credential patterns and a Markov test for random strings
 ``decontaminate``         benchmark passages found by multi-pattern search
 ``packing``               documents packed into fixed-length training sequences
+``turn_repair``           damaged conversations mended by the cheapest edits
+``main_text``             the article of a web page without what surrounds it
+``merkle``                a manifest that pins every row, and proofs that climb to its top
 ========================  ==========================================================
 
 ``jobs`` applies each of them to the tables of a data folder.

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from repopulse.llm import chat, secrets
 from repopulse.llm.decontaminate import benchmark_overlap
+from repopulse.llm.main_text import extract_main_text, train_tag_weights
+from repopulse.llm.merkle import build_manifest, climb_to_root, row_digest
 from repopulse.llm.packing import pack_documents
 from repopulse.llm.quality import judge_quality
 from repopulse.llm.simhash import near_duplicate_groups
@@ -137,3 +139,26 @@ def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in sequences of 2048 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def verify_documents(docs: DataFrame, found_text: Column) -> DataFrame:
+    """Pin every document in a Merkle manifest, then verify the texts that a later reading found.
+
+    One row per document: its leaf, the tops of its source and of all documents, the digest of its
+    proof, the top that ``found_text`` leads to, and whether that is the pinned one.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    path = new_run_dir(docs.sparkSession, "manifest")
+    build_manifest(docs.select(F.col("source").alias("group"), F.col("doc_id").alias("row_id"),
+                               row_digest(*fields, F.col("text")).alias("leaf"),
+                               row_digest(*fields, found_text).alias("found")), path)
+    return climb_to_root(docs.sparkSession, path).select(
+        F.col("row_id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, with tag weights learnt from the pages that label theirs."""
+    pages = table(spark, data_dir, "pages")
+    return (pages.withColumn("text", extract_main_text(F.col("html"), train_tag_weights(pages)))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

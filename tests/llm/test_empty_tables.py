@@ -12,7 +12,8 @@ TABLES = {"documents": "doc_id long, text string, lang string, source string, n_
           "pages": "page_id long, url string, html string",
           "conversations": "conv_id long, turn long, role string, text string"}
 JOBS = (jobs.toxicity_job, jobs.near_duplicates_job, jobs.warc_round_trip_job, jobs.url_verdicts_job,
-        jobs.token_files_job, jobs.quality_job, jobs.secrets_job, jobs.contamination_job, jobs.packing_job)
+        jobs.token_files_job, jobs.quality_job, jobs.secrets_job, jobs.contamination_job, jobs.packing_job,
+        jobs.main_text_job)
 
 
 @pytest.mark.parametrize("ids", [(), (1, 2)])
