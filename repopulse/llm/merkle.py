@@ -21,29 +21,31 @@ from repopulse.session import cut_lineage
 FAN_OUT = 16
 GROUPS = 0  # the tree over all groups; the groups' own trees are numbered from 1
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
-NODE_SCHEMA = ("tree long, level int, run long, nodes long, children array<string>, digest string, "
+BYTES = 32  # of a digest; ``children`` holds those of a node one after another
+NODE_SCHEMA = ("tree long, level int, run long, nodes long, children binary, digest binary, "
                "up_tree long, up_level int, up_run long, place int")
 
-#: The digest of a node after one of its children, at ``place`` from 0, has become ``digest``.
-_FOLD = ("sha2(concat(array_join(slice(n.children, 1, {place}), ''), {digest}, "
-         "array_join(slice(n.children, {place} + 2, size(n.children)), '')), 256)")
+#: The children of a node before and after the one at ``place`` (from 0), and the node's digest with
+#: ``digest`` in that place.  Digests are hashed as hexadecimal text.
+_LEFT = f"substring(n.children, 1, {BYTES} * {{place}})"
+_RIGHT = f"substring(n.children, {BYTES} * ({{place}} + 1) + 1)"
+_FOLD = f"unhex(sha2(lower(hex(concat({_LEFT}, {{digest}}, {_RIGHT}))), 256))"
 
 CLIMB = f"""
 WITH RECURSIVE climb AS (
-  SELECT rows, children AS leaves, up_tree, up_level, up_run, place, digest, CAST(NULL AS STRING) AS subroot,
-         '' AS siblings,
+  SELECT transform(rows, r -> r.row_id) AS row_ids, children AS leaves, up_tree, up_level, up_run, place, digest,
+         CAST(NULL AS BINARY) AS subroot, CAST('' AS BINARY) AS siblings,
          transform(rows, (r, i) -> if(nodes = 1 AND size(rows) = 1, r.found, {_FOLD.format(place="i", digest="r.found")}))
            AS folded
   FROM {{blocks}} n
   UNION ALL
-  SELECT c.rows, c.leaves, n.up_tree, n.up_level, n.up_run, n.place, n.digest,
+  SELECT c.row_ids, c.leaves, n.up_tree, n.up_level, n.up_run, n.place, n.digest,
          coalesce(c.subroot, if(n.tree = {GROUPS}, c.digest, NULL)),
-         concat(c.siblings, array_join(slice(n.children, 1, c.place), ''),
-                array_join(slice(n.children, c.place + 2, size(n.children)), '')),
+         concat(c.siblings, {_LEFT.format(place="c.place")}, {_RIGHT.format(place="c.place")}),
          transform(c.folded, f -> {_FOLD.format(place="c.place", digest="f")})
   FROM climb c JOIN {{nodes}} n ON n.tree = c.up_tree AND n.level = c.up_level AND n.run = c.up_run
 )
-SELECT rows, leaves, folded, siblings, coalesce(subroot, digest) AS subroot, digest AS root
+SELECT row_ids, leaves, folded, siblings, coalesce(subroot, digest) AS subroot, digest AS root
 FROM climb WHERE up_tree IS NULL
 """
 
@@ -51,8 +53,12 @@ FROM climb WHERE up_tree IS NULL
 def row_digest(*values: Column) -> Column:
     """SHA-256 of the values in order, each as its length in bytes, a colon and its text; null as a dash."""
     texts = [v.cast("string") for v in values]
-    return F.sha2(F.concat(*[
-        F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+    return F.unhex(F.sha2(F.concat(*[
+        F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
+def as_text(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
 
 
 def _nodes_above(below: DataFrame, level: int, groups: int, *more: Column) -> DataFrame:
@@ -66,8 +72,8 @@ def _nodes_above(below: DataFrame, level: int, groups: int, *more: Column) -> Da
     return (below.groupBy("tree", F.floor(F.col("position") / FAN_OUT).alias("run"),
                           F.ceil(F.col("nodes") / FAN_OUT).alias("nodes"))
             .agg(children.alias("below"))
-            .withColumn("children", F.transform("below", lambda c: c["digest"]))
-            .withColumn("digest", F.sha2(F.array_join("children", ""), 256))
+            .withColumn("children", F.unhex(F.array_join(F.transform("below", lambda c: F.hex(c["digest"])), "")))
+            .withColumn("digest", F.unhex(F.sha2(as_text(F.col("children")), 256)))
             .withColumns({"level": F.lit(level), "up_tree": F.when(over, GROUPS).when(~top, F.col("tree")).cast("long"),
                           "up_level": F.when(over, 1).when(~top, level + 1).cast("int"),
                           "up_run": F.floor(at / FAN_OUT), "place": (at % FAN_OUT).cast("int")}))
@@ -96,12 +102,12 @@ def build_manifest(rows: DataFrame, path: str) -> None:
                                      "all", [F.col("group").asc_nulls_first()], "tree"))
     count, largest = groups.agg(F.count("*"), F.coalesce(F.max("nodes"), F.lit(0))).first()
     own = groups.select(F.col("group").alias("of"), "tree", "nodes")
-    leaves = number_rows(rows.join(own, F.col("group").eqNullSafe(F.col("of"))), "tree",
+    leaves = number_rows(rows.join(own, F.col("group").eqNullSafe(F.col("of"))).drop("group", "of"), "tree",
                          [F.col("row_id").asc_nulls_first(), F.col("leaf").asc()], "position")
     leaves = leaves.withColumn("position", F.col("position") - 1).withColumnRenamed("leaf", "digest")
-    alone = (F.col("nodes") == 1) & (F.size("children") == 1)
+    alone = (F.col("nodes") == 1) & (F.size("below") == 1)
     (_nodes_above(leaves, 1, count, "row_id", "found")
-     .withColumn("digest", F.when(alone, F.col("children")[0]).otherwise(F.col("digest")))
+     .withColumn("digest", F.when(alone, F.col("children")).otherwise(F.col("digest")))
      .withColumn("rows", F.transform("below", lambda r: F.struct(r["row_id"].alias("row_id"), r["found"].alias("found"))))
      .drop("below").write.parquet(f"{path}/blocks"))
     blocks = spark.read.parquet(f"{path}/blocks").withColumnRenamed("run", "position")
@@ -131,8 +137,10 @@ def climb_to_root(spark: SparkSession, path: str) -> DataFrame:
         tops = cut_lineage(spark.sql(CLIMB, blocks=spark.read.parquet(f"{path}/blocks"), nodes=read_nodes(spark, path)))
     finally:
         spark.conf.set(ROW_LIMIT, limit)
-    each = tops.select("*", F.posexplode(F.arrays_zip("rows", "folded")).alias("at", "one"))
-    own = F.concat(F.array_join(F.slice("leaves", F.lit(1), F.col("at")), ""),
-                   F.array_join(F.slice("leaves", F.col("at") + 2, F.size("leaves")), ""))
-    return each.select("one.rows.row_id", F.get("leaves", "at").alias("leaf"), "subroot", "root",
-                       F.concat(own, "siblings").alias("proof"), F.col("one.folded").alias("folded_root"))
+    each = tops.select("*", F.posexplode(F.arrays_zip("row_ids", "folded")).alias("at", "one"))
+    piece = lambda first, *length: F.substring("leaves", first, *length)
+    leaf = piece(BYTES * F.col("at") + 1, F.lit(BYTES))
+    own = F.concat(piece(F.lit(1), BYTES * F.col("at")), piece(BYTES * (F.col("at") + 1) + 1, F.length("leaves")))
+    return each.select("one.row_ids", *[as_text(value).alias(name) for name, value in {
+        "leaf": leaf, "subroot": F.col("subroot"), "root": F.col("root"), "proof": F.concat(own, "siblings"),
+        "folded_root": F.col("one.folded")}.items()]).withColumnRenamed("row_ids", "row_id")

@@ -145,10 +145,12 @@ def plan_repairs(faults: DataFrame) -> DataFrame:
     joined = lambda order, text: F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct(order, text))), lambda p: p[text]), "")
     kinds = ("blank", "duplicate", "truncated")
+    # The plans take far more time than their few bytes suggest, so the partitions stay as many as they are.
+    parts = int(faults.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = (faults.withColumn("letter", letter)
               .groupBy("conv_id", F.floor(F.col("position") / PACKED).alias("part"))
               .agg(joined("position", "letter").alias("letters"), *[F.count_if(F.col("fault") == k).alias(k) for k in kinds])
-              .groupBy("conv_id").agg(joined("part", "letters").alias("letters"), *[F.sum(k).alias(k) for k in kinds])
+              .repartition(parts, "conv_id").groupBy("conv_id").agg(joined("part", "letters").alias("letters"), *[F.sum(k).alias(k) for k in kinds])
               .withColumn("plan", _plan(F.col("letters"))))
     gaps = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
     numbers = faults.groupBy(F.col("conv_id").alias("of")).agg(F.coalesce(gaps, F.lit(0)).cast("long").alias("gaps"))
