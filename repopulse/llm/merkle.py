@@ -19,6 +19,7 @@ from repopulse.operators.ranking import number_rows
 from repopulse.session import cut_lineage
 
 FAN_OUT = 16
+BROADCAST_NODES = 100_000  # at most 60 MB; larger manifests join their nodes by shuffling
 GROUPS = 0  # the tree over all groups; the groups' own trees are numbered from 1
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 BYTES = 32  # of a digest; ``children`` holds those of a node one after another
@@ -131,10 +132,13 @@ def climb_to_root(spark: SparkSession, path: str) -> DataFrame:
     way, from left to right and bottom to top) and folded_root, which equals root if ``found`` was
     the pinned digest.  Rows that occur more than once have a proof each.
     """
+    nodes = read_nodes(spark, path)
+    if nodes.count() <= BROADCAST_NODES:
+        nodes = F.broadcast(nodes)
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")  # the climb has as many rows as the manifest, whatever its size
     try:
-        tops = cut_lineage(spark.sql(CLIMB, blocks=spark.read.parquet(f"{path}/blocks"), nodes=read_nodes(spark, path)))
+        tops = cut_lineage(spark.sql(CLIMB, blocks=spark.read.parquet(f"{path}/blocks"), nodes=nodes))
     finally:
         spark.conf.set(ROW_LIMIT, limit)
     each = tops.select("*", F.posexplode(F.arrays_zip("row_ids", "folded")).alias("at", "one"))

@@ -80,6 +80,13 @@ def test_manifest_equals_a_plain_one(spark, sizes):
     assert all(r["verified"] == (r["folded_root"] == r["root"]) for r in got)
 
 
+def test_large_manifests_climb_alike(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"Text {i}", "en", f"s{i % 3}", 6) for i in range(400)], SCHEMA)
+    small = sorted(map(tuple, verify_documents(docs, _found()).collect()))
+    monkeypatch.setattr("repopulse.llm.merkle.BROADCAST_NODES", 0)
+    assert sorted(map(tuple, verify_documents(docs, _found()).collect())) == small
+
+
 def test_manifest_of_an_empty_table_has_no_rows(spark):
     assert verify_documents(spark.createDataFrame([], SCHEMA), _found()).count() == 0
 
