@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repopulse.functions.dates import to_date_value, utc_date
 from repopulse.jobs.common import INGEST_REPORT_DATE, SHARD_END, SHARD_START, raw_events
@@ -25,6 +26,8 @@ from repopulse.plans.refresh import (
     build_marts,
     daily_refresh_run,
     read_daily_counts,
+    read_report,
+    refresh_in_steps,
     refresh_marts_incremental,
     write_daily_counts,
 )
@@ -32,8 +35,9 @@ from repopulse.plans.replay import replay_daily_leaderboards
 from repopulse.schemas import ARCHIVE_EVENT_SCHEMA, RAW_COLUMNS
 from repopulse.session import new_run_dir
 from repopulse.sources.archive import scan_archive
+from repopulse.sources.raw_loads import FIRST_LOAD, adopt_raw_table, read_loads
 from repopulse.sources.sinks import write_partitions
-from repopulse.sources.tables import scan_raw_events, scan_table, table_path
+from repopulse.sources.tables import scan_table, table_path
 
 WANTED_TYPES_SQL = "('PushEvent', 'PullRequestEvent', 'IssuesEvent', 'CreateEvent', 'ForkEvent')"
 FLAT_COLUMNS_SQL = """id, type, actor.login AS actor_login, actor.id AS actor_id, repo.name AS repo_name,
@@ -312,18 +316,38 @@ def merge_repo_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
 REFRESH_MARTS_INCREMENTAL_SQL = _with_shards_appended(MOST_ACTIVE_REPOS_SQL)
 
 
-def refresh_marts_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build both reports, append the shard range, then refresh only the affected dates."""
-    run_dir = new_run_dir(spark, "refresh_marts_incremental")
+def _reports_then_shards(spark: SparkSession, data_dir: str, name: str) -> tuple[MartStore, DataFrame, DataFrame]:
+    """Both reports built from the raw table by day, then the shards loaded; (reports, raw table, new rows)."""
+    run_dir = new_run_dir(spark, name)
     store = MartStore(f"{run_dir}/repo_daily_counts", f"{run_dir}/most_active_repos",
                       f"{run_dir}/human_vs_bot_activity")
-    raw_path = table_path(data_dir, "raw_events")
-    build_marts(spark, scan_raw_events(spark, raw_path), INGEST_REPORT_DATE, store)
     targets = loads.targets_in(run_dir)
+    adopt_raw_table(spark, raw_events(spark, data_dir), targets.raw_append_path)
+    build_marts(spark, read_loads(spark, targets.raw_append_path), INGEST_REPORT_DATE, store)
     loads.ingest_archive_range(spark, table_path(data_dir, "archive_events"), targets, SHARD_START, SHARD_END)
-    new_rows = scan_raw_events(spark, targets.raw_append_path)
-    raw_after = scan_raw_events(spark, [raw_path, targets.raw_append_path])
-    return refresh_marts_incremental(spark, raw_after, new_rows, INGEST_REPORT_DATE, store)
+    raw = read_loads(spark, targets.raw_append_path)
+    return store, raw, raw.where(F.col("load") != FIRST_LOAD)
+
+
+def refresh_marts_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both reports, append the shard range, then refresh only the affected dates."""
+    store, raw, new_rows = _reports_then_shards(spark, data_dir, "refresh_marts_incremental")
+    return refresh_marts_incremental(spark, raw, new_rows, INGEST_REPORT_DATE, store)
+
+
+# However often a refresh stops, the contributor report must equal a full rebuild as well.
+RESUME_REFRESH_AFTER_STOP_SQL = _with_shards_appended(HUMAN_VS_BOT_ACTIVITY_SQL)
+
+
+def resume_refresh_after_stop_job(spark: SparkSession, data_dir: str, writes: int = 2) -> DataFrame:
+    """The same refresh stopped after ``writes`` of its writes and finished by the next one."""
+    store, raw, new_rows = _reports_then_shards(spark, data_dir, "resume_refresh_after_stop")
+    stopped = refresh_in_steps(spark, raw, new_rows, INGEST_REPORT_DATE, store)
+    for _ in range(writes):
+        next(stopped)
+    stopped.close()
+    refresh_marts_incremental(spark, raw, None, INGEST_REPORT_DATE, store)
+    return read_report(spark, store.contributor_report, "human_vs_bot_activity")
 
 
 DAILY_REFRESH_RUN_SQL = f"""
@@ -341,10 +365,9 @@ def daily_refresh_run_job(spark: SparkSession, data_dir: str, start: str = SHARD
     """Ingest the shard range, rebuild the reports from the raw table, check quality."""
     run_dir = new_run_dir(spark, "daily_refresh_run")
     targets = loads.targets_in(run_dir)
-    raw_path = table_path(data_dir, "raw_events")
+    adopt_raw_table(spark, raw_events(spark, data_dir), targets.raw_append_path)
     loads.ingest_archive_range(spark, table_path(data_dir, "archive_events"), targets, start, end)
-    raw_after = scan_raw_events(spark, [raw_path, targets.raw_append_path])
-    return daily_refresh_run(spark, raw_after, as_of, run_dir, models)
+    return daily_refresh_run(spark, read_loads(spark, targets.raw_append_path), as_of, run_dir, models)
 
 
 REPLAY_DAILY_LEADERBOARDS_SQL = """

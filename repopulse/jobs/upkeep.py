@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.jobs.common import INGEST_REPORT_DATE, raw_events
+from repopulse.functions.dates import parse_yyyymmdd
+from repopulse.jobs.common import INGEST_REPORT_DATE, SHARD_END, SHARD_START, raw_events
 from repopulse.jobs.ingest import (
     EXPAND_RUN_DATES_SQL,
     FLAT_COLUMNS_SQL,
@@ -17,10 +18,12 @@ from repopulse.jobs.ingest import (
     shard_batch,
 )
 from repopulse.plans import maintenance, runs
-from repopulse.plans.ingest import targets_in
-from repopulse.schemas import DEFAULT_LOOKBACK_DAYS
+from repopulse.plans.ingest import ingest_archive_range, targets_in
+from repopulse.plans.refresh import daily_refresh_run
+from repopulse.schemas import DEFAULT_LOOKBACK_DAYS, RAW_COLUMNS
 from repopulse.session import new_run_dir
 from repopulse.sources.catalog import create_tables, load_table
+from repopulse.sources.raw_loads import adopt_raw_table, read_loads
 from repopulse.sources.tables import scan_table, table_path
 
 # Every day of every valid request, with its shard's rows and what the request keeps of them.
@@ -154,3 +157,54 @@ def archive_old_events_job(spark: SparkSession, data_dir: str, as_of: dt.date =
     maintenance.store_raw_table(raw_events(spark, data_dir), f"{folder}/raw_events")
     return maintenance.archive_old_events(spark, f"{folder}/raw_events", f"{folder}/raw_events_archive",
                                           as_of, keep_days)
+
+
+REPEATABLE_DAILY_LOADS_SQL = f"""
+SELECT * EXCLUDE (load_day), CAST(timezone('UTC', created_at) AS DATE) AS event_date, load_day FROM (
+  SELECT *, CAST(NULL AS DATE) AS load_day FROM raw_events
+  UNION ALL
+  SELECT {FLAT_COLUMNS_SQL}, CAST(strptime(shard_day, '%Y%m%d') AS DATE) AS load_day FROM archive_events
+  WHERE type IN {WANTED_TYPES_SQL} AND shard_day BETWEEN '20240401' AND '20240414'
+)
+"""
+
+
+def repeatable_daily_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily loads into the raw table by day, some of them repeated, then both reports from it.
+
+    A day loaded again replaces its own rows, so the table is as if each had been loaded once.
+    """
+    folder = new_run_dir(spark, "repeatable_daily_loads")
+    targets = targets_in(folder)
+    adopt_raw_table(spark, raw_events(spark, data_dir), targets.raw_append_path)
+    for start, end in ((SHARD_START, SHARD_END), ("20240405", "20240410")):
+        ingest_archive_range(spark, table_path(data_dir, "archive_events"), targets, start, end, to_lake=False)
+    raw = read_loads(spark, targets.raw_append_path)
+    daily_refresh_run(spark, raw, INGEST_REPORT_DATE, f"{folder}/reports")
+    return raw.select(*RAW_COLUMNS, "event_date", parse_yyyymmdd("load").alias("load_day"))
+
+
+# Rows of the accounts, and rows without an account under one of their logins, are gone.
+ERASE_ACCOUNTS_SQL = f"""
+WITH stored AS (
+  SELECT * FROM raw_events
+  UNION ALL
+  SELECT {FLAT_COLUMNS_SQL} FROM archive_events
+  WHERE type IN {WANTED_TYPES_SQL} AND shard_day BETWEEN '20240401' AND '20240414'
+), logins AS (SELECT DISTINCT actor_login FROM stored WHERE actor_id IN (8100003, 8100005) AND actor_login IS NOT NULL)
+SELECT * FROM stored
+WHERE CASE WHEN actor_id IS NULL THEN actor_login IS NULL OR actor_login NOT IN (SELECT actor_login FROM logins)
+           ELSE actor_id NOT IN (8100003, 8100005) END
+"""
+
+
+def erase_accounts_job(spark: SparkSession, data_dir: str, actor_ids: tuple[int, ...] = (8100003, 8100005)) -> DataFrame:
+    """Load the shards, then erase the accounts from raw table and lake and rebuild both reports."""
+    folder = new_run_dir(spark, "erase_accounts")
+    targets = targets_in(folder)
+    adopt_raw_table(spark, raw_events(spark, data_dir), targets.raw_append_path)
+    ingest_archive_range(spark, table_path(data_dir, "archive_events"), targets, SHARD_START, SHARD_END)
+    maintenance.erase_accounts(spark, targets.raw_append_path, targets.lake_path, actor_ids)
+    raw = read_loads(spark, targets.raw_append_path)
+    daily_refresh_run(spark, raw, INGEST_REPORT_DATE, f"{folder}/reports")
+    return raw.select(*RAW_COLUMNS)

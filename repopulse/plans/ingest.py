@@ -2,19 +2,21 @@
 
 One Spark job writes every requested day at once: the lake write uses dynamic
 partition overwrite, so each shard day is replaced on its own and a rerun
-never doubles a day.  The raw-table append then reads those days back from
+never doubles a day.  In the raw table each day is a load of its own, read back from
 the lake (the lake is the load's source of truth, as a stored table cuts the
-scan's lineage).  Only per-day counts reach the driver.
+scan's lineage) and replaced as a whole when it is loaded again.  Only per-day
+counts reach the driver.
 
-A missing shard fails its own day only.  If the multi-day write itself fails,
-the days are retried one at a time so one bad day does not stop the rest.
+A missing shard fails its own day only, and so does a failed write to either sink: if
+the multi-day write fails, the days are retried one at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ from repopulse.functions.rules import is_wanted_type
 from repopulse.operators.ingest import flatten_archive_events, limit_per_day
 from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
 from repopulse.sources.archive import scan_archive, scan_archive_files
-from repopulse.sources.sinks import append_rows, empty_partitions, path_exists, read_partitioned, write_partitions
+from repopulse.sources.raw_loads import has_load, store_load
+from repopulse.sources.sinks import empty_partitions, path_exists, read_partitioned, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +40,26 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()),
 ])
 
+LOADS_AT_ONCE = 8
+
 LAKE_SCHEMA = T.StructType(RAW_EVENT_SCHEMA.fields + [T.StructField("date", T.DateType())])
 
 
 @dataclass(frozen=True)
 class IngestTargets:
-    """Where a load writes: the lake root, the raw table's append folder and a ledger folder."""
+    """Where a load writes: the lake root, the raw table and a ledger folder.
+
+    ``load`` names the run: days loaded again under the same name replace their rows in the raw
+    table, other names add to them.
+    """
 
     lake_path: str
     raw_append_path: str
     ledger_path: str
+    load: str = ""
+
+    def load_of(self, day: dt.date) -> str:
+        return f"{self.load}{day:%Y%m%d}"
 
 
 def targets_in(folder: str) -> IngestTargets:
@@ -97,6 +110,20 @@ def _write_lake_days(kept: DataFrame, lake_path: str, days: list[dt.date]) -> se
     return failed
 
 
+def _load_days(rows_of: Callable[[dt.date], DataFrame], targets: IngestTargets, days: list[dt.date]) -> set[dt.date]:
+    """Store each day as a load of the raw table, several at once.  Returns the days that failed."""
+    def load(day: dt.date) -> bool:
+        try:
+            store_load(rows_of(day), targets.raw_append_path, targets.load_of(day))
+            return True
+        except Exception as exc:
+            log.warning("loading %s into the raw table failed: %s", day, exc)
+            return False
+
+    with ThreadPoolExecutor(max_workers=LOADS_AT_ONCE) as pool:
+        return {day for day, done in zip(days, pool.map(load, days)) if not done}
+
+
 def ingest_archive_range(spark: SparkSession, archive_path: str, targets: IngestTargets,
                          start: str, end: str, row_limit: int | None = None,
                          to_lake: bool = True, to_table: bool = True,
@@ -105,9 +132,9 @@ def ingest_archive_range(spark: SparkSession, archive_path: str, targets: Ingest
 
     Bounds are validated before any read.  Ledger statuses: ``missing`` (no
     shard rows), ``empty`` (rows but none wanted), ``loaded``, or ``failed``
-    (the day's write failed).  ``location`` is the day's lake folder when it
-    was loaded into the lake.  A reload appends and counts only what it kept itself, and
-    leaves nothing in the lake of a day whose shard now has no wanted rows.
+    (a write of the day failed; loading it again mends that).  ``location`` is the day's
+    lake folder when it was loaded into the lake.  A reload replaces what it loaded before in
+    both sinks, and leaves nothing of a day whose shard now has no wanted rows.
     ``source_format`` says how shards are stored: one table with a ``shard_day``
     column, or ``YYYYMMDD`` folders of JSON lines or Parquet files.
     """
@@ -121,18 +148,19 @@ def ingest_archive_range(spark: SparkSession, archive_path: str, targets: Ingest
               .agg(F.count_if(is_wanted_type("type")).alias("wanted")).collect()}
     counts = {day: min(n, row_limit or n) for day, n in wanted.items()}
 
+    present, gone = [d for d, n in counts.items() if n], [d for d, n in counts.items() if not n]
     failed: set[dt.date] = set()
-    landed = kept
     if to_lake:
         failed = _write_lake_days(kept, targets.lake_path, days)
-        empty_partitions(spark, targets.lake_path, "date", [d for d, n in counts.items() if not n], LAKE_SCHEMA)
-        stored = [d for d, n in counts.items() if n and d not in failed]
-        if stored:
-            landed = scan_lake(spark, targets.lake_path, days[0], days[-1]).where(F.col("date").isin(*stored))
-        else:
-            landed = spark.createDataFrame([], LAKE_SCHEMA)
+        empty_partitions(spark, targets.lake_path, "date", gone, LAKE_SCHEMA)
     if to_table:
-        append_rows(landed.select(*RAW_COLUMNS), targets.raw_append_path)
+        def rows_of(day: dt.date) -> DataFrame:
+            if to_lake:
+                return scan_lake(spark, targets.lake_path, day, day)
+            return kept_shard_rows(spark, archive_path, [f"{day:%Y%m%d}"], row_limit, source_format)
+
+        emptied = [d for d in gone if has_load(spark, targets.raw_append_path, targets.load_of(d))]
+        failed |= _load_days(rows_of, targets, [d for d in present if d not in failed] + emptied)
 
     def entry(day: dt.date) -> tuple:
         if day in failed or not counts.get(day):
@@ -149,18 +177,21 @@ def ingest_in_steps(spark: SparkSession, archive_path: str, targets: IngestTarge
                     days_per_step: int = 7) -> Iterator[DataFrame]:
     """Load a long range a few days at a time; yields the ledger of each finished step.
 
-    A step's ledger is written last and marks it as finished.  Started again after a stop, the
-    load skips finished steps and repeats the one it was in: its lake days are replaced, and
-    rows it had already appended to the raw table come twice, which staging removes.
+    A step's ledger is written last and marks it as finished, unless a day in it failed.  Started
+    again after a stop, the load skips finished steps and repeats the others, which replace their
+    days in both sinks.
     """
     days = day_range(start, end)
     for i in range(0, len(days), days_per_step):
         step_days = days[i:i + days_per_step]
         first, last = f"{step_days[0]:%Y%m%d}", f"{step_days[-1]:%Y%m%d}"
         step = replace(targets, ledger_path=f"{targets.ledger_path}/{first}-{last}")
-        if not path_exists(spark, f"{step.ledger_path}/_SUCCESS"):
-            ingest_archive_range(spark, archive_path, step, first, last)
-        yield spark.read.schema(LEDGER_SCHEMA).parquet(step.ledger_path)
+        ledger = None
+        if path_exists(spark, f"{step.ledger_path}/_SUCCESS"):
+            ledger = spark.read.schema(LEDGER_SCHEMA).parquet(step.ledger_path)
+        if ledger is None or not ledger.where("status = 'failed'").isEmpty():
+            ledger = ingest_archive_range(spark, archive_path, step, first, last)
+        yield ledger
 
 
 def ingest_run_summary(ledger: DataFrame, start: str, end: str) -> DataFrame:

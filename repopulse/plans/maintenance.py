@@ -14,18 +14,26 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse.functions.dates import midnight_literal, utc_date
 from repopulse.functions.rules import parse_event_id
-from repopulse.operators.staging import lookback_start
+from repopulse.operators.staging import PARTITION_DATE_COLUMN, lookback_start
 from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
 from repopulse.session import cut_lineage
 from repopulse.sources.catalog import raw_events_by_day
-from repopulse.sources.sinks import append_rows, empty_partitions, read_partitioned, replace_table, write_partitions
+from repopulse.sources.raw_loads import read_loads
+from repopulse.sources.sinks import (
+    empty_partitions,
+    path_exists,
+    read_partitioned,
+    replace_table,
+    write_partitions,
+)
 
 RAW_TABLE_SCHEMA = T.StructType(RAW_EVENT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
@@ -85,15 +93,74 @@ def archive_old_events(spark: SparkSession, raw_path: str, archive_path: str,
     """Move the raw table's days before ``as_of`` minus ``keep_days`` to the archive table; returns the archive.
 
     Both tables are stored by day.  Rows without a time stay.  Rows reach the archive before they
-    leave the raw table: a run stopped in between leaves rows in both, never in neither.
+    leave the raw table, and the days that the run is moving are written down before either: a run
+    that was stopped is finished by the next one, which leaves every row once.
     """
+    moving = f"{archive_path.rstrip('/')}_moving"
+    if path_exists(spark, f"{moving}/_SUCCESS"):
+        _finish_move(spark, raw_path, archive_path, moving)
     old = read_raw_table(spark, raw_path).where(F.col("event_date") < F.lit(lookback_start(as_of, keep_days)))
-    days = sorted(_days_of(old))
-    append_rows(old, archive_path, "event_date")
-    empty_partitions(spark, raw_path, "event_date", days, RAW_TABLE_SCHEMA)
+    archived = old.where(F.lit(False))
+    if path_exists(spark, archive_path):
+        archived = read_raw_table(spark, archive_path).where(F.col("event_date").isin(sorted(_days_of(old))))
+    (old.withColumn("moves", F.lit(True)).unionByName(archived.withColumn("moves", F.lit(False)))
+     .write.mode("overwrite").parquet(moving))
+    _finish_move(spark, raw_path, archive_path, moving)
     return read_raw_table(spark, archive_path)
 
 
+def _finish_move(spark: SparkSession, raw_path: str, archive_path: str, moving: str) -> None:
+    """Bring archive and raw table to where the rows in ``moving`` have moved; doing it again changes nothing.
+
+    ``moving`` holds the archive's days as they will be.  Rows that reached the raw table meanwhile stay there.
+    """
+    rows = spark.read.parquet(moving)
+    days = sorted(_days_of(rows))
+    write_partitions(rows.drop("moves"), archive_path, "event_date")
+    if days:
+        left = cut_lineage(read_raw_table(spark, raw_path).where(F.col("event_date").isin(days))
+                           .exceptAll(rows.where("moves").drop("moves")))
+        write_partitions(left, raw_path, "event_date")
+        empty_partitions(spark, raw_path, "event_date", sorted(set(days) - _days_of(left)), RAW_TABLE_SCHEMA)
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(moving)
+
+
+def _rewrite_without(spark: SparkSession, table: DataFrame, erased: Column, path: str, partitions: list[str]) -> None:
+    """Write the partitions that hold ``erased`` rows again without them; others keep their files."""
+    touched = [tuple(r) for r in table.where(erased).select(*partitions).distinct().collect()]
+    if not touched:
+        return
+    here = reduce(lambda a, b: a | b, [reduce(lambda a, b: a & b, [
+        F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(partitions, values)]) for values in touched])
+    kept = cut_lineage(table.where(here & ~F.coalesce(erased, F.lit(False))))
+    (kept.repartition(*partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
+    filled = {tuple(r) for r in kept.select(*partitions).distinct().collect()}
+    *outer, last = partitions
+    for values in set(touched) - filled:
+        folder = "/".join([path.rstrip("/"), *[f"{c}={v}" for c, v in zip(outer, values)]])
+        empty_partitions(spark, folder, last, [values[-1]], RAW_EVENT_SCHEMA)
+
+
+def erase_accounts(spark: SparkSession, raw_path: str, lake_path: str, actor_ids: Sequence[int]) -> None:
+    """Erase accounts from the raw table and the lake, so that no data file holds a row of theirs.
+
+    Rows without an account id go if their login is one that these accounts used; rows of other
+    accounts stay even under such a login.  Partitions without such rows are left alone.  The rows that
+    tell the logins go last, so a run that was stopped still finds them when it is repeated.
+    """
+    raw = read_loads(spark, raw_path)
+    theirs = F.col("actor_id").isin(*actor_ids)
+    logins = [r["actor_login"] for r in raw.where(theirs & F.col("actor_login").isNotNull())
+              .select("actor_login").distinct().collect()]
+    nameless = F.col("actor_id").isNull() & F.col("actor_login").isin(*logins)
+    if path_exists(spark, lake_path):
+        lake = read_partitioned(spark, lake_path, T.StructType(RAW_EVENT_SCHEMA.fields + [T.StructField("date", T.DateType())]))
+        _rewrite_without(spark, lake, theirs | nameless, lake_path, ["date"])
+    _rewrite_without(spark, raw, nameless, raw_path, ["load", "event_date"])
+    _rewrite_without(spark, read_loads(spark, raw_path), theirs, raw_path, ["load", "event_date"])
+
+
 def touched_dates(rows: DataFrame, as_of: dt.date | str | None, lookback_days: int) -> list[dt.date]:
     """UTC dates of new rows that fall inside the lookback (sorted, at most one per calendar day)."""
     start = midnight_literal(lookback_start(as_of, lookback_days))
@@ -103,10 +170,15 @@ def touched_dates(rows: DataFrame, as_of: dt.date | str | None, lookback_days: i
 
 
 def restrict_to_dates(raw: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
-    """Rows created on the given UTC dates; the outer time bounds reach the Parquet scan."""
+    """Rows created on the given UTC dates.
+
+    The outer time bounds reach the Parquet scan; of a table stored by day only those days are read.
+    """
     if not dates:
         return raw.where(F.lit(False))
     lo = midnight_literal(min(dates))
     hi = midnight_literal(max(dates) + dt.timedelta(days=1))
-    return raw.where((F.col("created_at") >= lo) & (F.col("created_at") < hi)
-                     & utc_date("created_at").isin(*dates))
+    on_dates = (F.col("created_at") >= lo) & (F.col("created_at") < hi) & utc_date("created_at").isin(*dates)
+    if PARTITION_DATE_COLUMN in raw.columns:
+        on_dates &= F.col(PARTITION_DATE_COLUMN).isin(*dates)
+    return raw.where(on_dates)

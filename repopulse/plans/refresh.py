@@ -12,13 +12,16 @@ that name, so the repository report is recomputed for exactly the dates of
 rows whose seven-row frame holds a changed row, and written over those date
 partitions; a date left without rows gets an empty partition.  The result equals a full
 rebuild with the same ``as_of``.
+
+What a refresh has to do is written down before its first change and cleared after its last.
+A refresh that was stopped is finished by the next one, which reads the list.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -39,6 +42,7 @@ from repopulse.session import cut_lineage
 from repopulse.sources.catalog import TABLE_DDL
 from repopulse.sources.sinks import (
     empty_partitions,
+    path_exists,
     read_partitioned,
     replace_table,
     spread_by_range,
@@ -144,6 +148,11 @@ class MartStore:
     repo_report: str
     contributor_report: str
 
+    @property
+    def pending(self) -> str:
+        """Where a refresh lists what it has to do."""
+        return f"{self.daily_counts.rstrip('/')}_pending"
+
 
 def build_marts(spark: SparkSession, raw: DataFrame, as_of: dt.date, store: MartStore,
                 lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> None:
@@ -187,7 +196,67 @@ def _affected_report_dates(daily: DataFrame, changed: DataFrame,
     return {r["metric_date"] for r in hit.select("metric_date").distinct().collect()}
 
 
-def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_rows: DataFrame,
+PENDING_SCHEMA = "kind string, metric_date date, repo_name string"
+
+
+def _read_pending(spark: SparkSession, store: MartStore) -> DataFrame:
+    """What stopped refreshes left to do: dates of new rows, expired dates, changed rows and report dates."""
+    if not path_exists(spark, store.pending):
+        return spark.createDataFrame([], PENDING_SCHEMA)
+    return cut_lineage(spark.read.schema(PENDING_SCHEMA).parquet(store.pending))
+
+
+def refresh_in_steps(spark: SparkSession, raw: DataFrame, new_rows: DataFrame | None, as_of: dt.date,
+                     store: MartStore, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> Iterator[str]:
+    """``refresh_marts_incremental``, pausing after each write; yields what was written."""
+    pending = _read_pending(spark, store)
+
+    def left(kind: str) -> set[dt.date]:
+        return {r["metric_date"] for r in pending.where(F.col("kind") == kind).select("metric_date").distinct().collect()}
+
+    start = lookback_start(as_of, lookback_days)
+    dates = left("touched") if new_rows is None else left("touched") | set(touched_dates(new_rows, as_of, lookback_days))
+    dates = sorted(d for d in dates if d >= start)
+    old = read_daily_counts(spark, store.daily_counts)
+    expired = sorted(left("expired") | {r["metric_date"] for r in old.where(F.col("metric_date") < F.lit(start))
+                                        .select("metric_date").distinct().collect()})
+    if not dates and not expired:
+        return
+    # The slices are computed from the raw table, never from the tables they
+    # overwrite; the staged slice feeds two of them, so it is stored once.
+    staged = cut_lineage(stage_events(restrict_to_dates(raw, dates), as_of, lookback_days))
+    counts = cut_lineage(repos.repo_daily_counts(staged).select(*old.columns))
+    before = old.where(F.col("metric_date").isin(*dates, *expired))
+    changed = cut_lineage(before.exceptAll(counts).union(counts.exceptAll(before)).select("metric_date", "repo_name")
+                          .union(pending.where("kind = 'changed'").select("metric_date", "repo_name")).distinct())
+    affected = left("affected") | _affected_report_dates(old, changed)
+    listed = spark.createDataFrame([(kind, day, None) for kind, days in (
+        ("touched", dates), ("expired", expired), ("affected", sorted(affected))) for day in days], PENDING_SCHEMA)
+    listed.union(changed.select(F.lit("changed"), "*")).write.mode("append").parquet(store.pending)
+    yield "pending"
+
+    write_daily_counts(counts, store.daily_counts)
+    empty_partitions(spark, store.daily_counts, "metric_date", expired, old.schema)
+    yield "daily_counts"
+    contributor_rows = contributors.human_vs_bot_activity(staged)
+    write_partitions(contributor_rows, store.contributor_report, "activity_date", ("contributor_type",))
+    empty_partitions(spark, store.contributor_report, "activity_date", expired, contributor_rows.schema)
+    yield "human_vs_bot_activity"
+
+    daily = read_daily_counts(spark, store.daily_counts)
+    affected = sorted(affected | _affected_report_dates(daily, changed))
+    if affected:
+        # Ranking an affected date needs the rolling rows of every name present on it.
+        rolling = repos.rolling_activity(_names_on(daily, affected)).where(F.col("metric_date").isin(*affected))
+        refreshed = cut_lineage(repos.repo_report_from_rolling(rolling))
+        kept = {r["metric_date"] for r in refreshed.select("metric_date").distinct().collect()}
+        write_partitions(refreshed, store.repo_report, "metric_date", ("weighted_activity_score",))
+        empty_partitions(spark, store.repo_report, "metric_date", sorted(set(affected) - kept), refreshed.schema)
+    yield "most_active_repos"
+    spark.createDataFrame([], PENDING_SCHEMA).write.mode("overwrite").parquet(store.pending)
+
+
+def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_rows: DataFrame | None,
                               as_of: dt.date, store: MartStore,
                               lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Bring both stored reports up to date with ``new_rows``, rewriting only affected dates.
@@ -195,35 +264,8 @@ def refresh_marts_incremental(spark: SparkSession, raw_with_new: DataFrame, new_
     ``raw_with_new`` is the raw table after the append; returns the refreshed
     repository report.  ``as_of`` may be later than at the last build: dates that
     left the lookback are emptied, and rows whose frames reached them are rebuilt.
+    Without ``new_rows`` only what stopped refreshes left undone is finished.
     """
-    dates = touched_dates(new_rows, as_of, lookback_days)
-    old = read_daily_counts(spark, store.daily_counts)
-    start = lookback_start(as_of, lookback_days)
-    expired = [r["metric_date"] for r in
-               old.where(F.col("metric_date") < F.lit(start)).select("metric_date").distinct().collect()]
-    if dates or expired:
-        # The slices are computed from the raw table, never from the tables they
-        # overwrite; the staged slice feeds two of them, so it is stored once.
-        staged = cut_lineage(stage_events(restrict_to_dates(raw_with_new, dates), as_of, lookback_days))
-        counts = cut_lineage(repos.repo_daily_counts(staged).select(*old.columns))
-        before = old.where(F.col("metric_date").isin(*dates, *expired))
-        changed = cut_lineage(before.exceptAll(counts).union(counts.exceptAll(before))
-                              .select("metric_date", "repo_name").distinct())
-        affected = _affected_report_dates(old, changed)
-
-        contributor_rows = contributors.human_vs_bot_activity(staged)
-        write_daily_counts(counts, store.daily_counts)
-        write_partitions(contributor_rows, store.contributor_report, "activity_date", ("contributor_type",))
-        empty_partitions(spark, store.daily_counts, "metric_date", expired, old.schema)
-        empty_partitions(spark, store.contributor_report, "activity_date", expired, contributor_rows.schema)
-
-        daily = read_daily_counts(spark, store.daily_counts)
-        affected = sorted(affected | _affected_report_dates(daily, changed))
-        if affected:
-            # Ranking an affected date needs the rolling rows of every name present on it.
-            rolling = repos.rolling_activity(_names_on(daily, affected)).where(F.col("metric_date").isin(*affected))
-            refreshed = cut_lineage(repos.repo_report_from_rolling(rolling))
-            kept = {r["metric_date"] for r in refreshed.select("metric_date").distinct().collect()}
-            write_partitions(refreshed, store.repo_report, "metric_date", ("weighted_activity_score",))
-            empty_partitions(spark, store.repo_report, "metric_date", sorted(set(affected) - kept), refreshed.schema)
+    for _ in refresh_in_steps(spark, raw_with_new, new_rows, as_of, store, lookback_days):
+        pass
     return read_report(spark, store.repo_report, "most_active_repos")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import replace
 from functools import reduce
 
@@ -28,7 +29,8 @@ from repopulse.plans.ingest import (
 from repopulse.plans.refresh import REPORTS, daily_refresh_run, read_quality_log
 from repopulse.schemas import RAW_COLUMNS
 from repopulse.session import cut_lineage
-from repopulse.sources.sinks import append_rows, path_exists, write_partitions
+from repopulse.sources.raw_loads import FIRST_LOAD, adopt_raw_table, has_load, read_loads, store_load
+from repopulse.sources.sinks import path_exists, write_partitions
 from repopulse.sources.tables import scan_raw_events
 
 log = logging.getLogger(__name__)
@@ -38,9 +40,15 @@ REQUEST_OUTCOME = ("request_id long, status string, rows_ingested long, days_pro
 
 
 def raw_with_appended(spark: SparkSession, raw_path: str, targets: IngestTargets) -> DataFrame:
-    """The raw table with all rows that loads have appended so far."""
-    appended = [targets.raw_append_path] if path_exists(spark, targets.raw_append_path) else []
-    return scan_raw_events(spark, [raw_path, *appended])
+    """The raw table with the rows of all loads so far, and ``event_date`` to skip days by.
+
+    The given table is read as it is until ``adopt_raw_table`` has made it a load itself.
+    """
+    loads = read_loads(spark, targets.raw_append_path).drop("load")
+    if has_load(spark, targets.raw_append_path, FIRST_LOAD):
+        return loads
+    given = scan_raw_events(spark, raw_path)
+    return given.withColumn("event_date", utc_date("created_at")).unionByName(loads)
 
 
 def _run_request(spark: SparkSession, request: Row, archive_path: str, raw_path: str, folder: str) -> tuple:
@@ -48,7 +56,8 @@ def _run_request(spark: SparkSession, request: Row, archive_path: str, raw_path:
         return request["request_id"], "rejected", 0, 0, 0, []
     start, end = f"{request['run_start']:%Y%m%d}", f"{request['run_end']:%Y%m%d}"
     targets = targets_in(folder)
-    own_ledger = replace(targets, ledger_path=f"{targets.ledger_path}/request={request['request_id']}")
+    own_ledger = replace(targets, ledger_path=f"{targets.ledger_path}/request={request['request_id']}",
+                         load=f"request-{request['request_id']}-")
     row_limit = max(request["row_limit"] or 0, 0) or None
     named = REPORTS if request["models"] is None else request["models"].split(" ")
     reports = sorted(set(REPORTS) & set(named))
@@ -78,6 +87,7 @@ def run_load_requests(spark: SparkSession, requests: DataFrame, archive_path: st
     the next.  The lake, the appended raw rows and the reports lie below ``folder``; each report
     is built as of the UTC date of its request.  Returns one row per request.
     """
+    adopt_raw_table(spark, scan_raw_events(spark, raw_path), targets_in(folder).raw_append_path)
     queue = (resolve_run_bounds(requests).withColumn("run_date", utc_date("requested_at"))
              .orderBy("requested_at", "request_id"))
     outcomes = [_run_request(spark, request, archive_path, raw_path, folder) for request in queue.collect()]
@@ -93,6 +103,7 @@ def scheduled_daily_runs(spark: SparkSession, archive_path: str, raw_path: str,
     ``quality_failures`` is null when the checks themselves did not finish.
     """
     targets = targets_in(folder)
+    adopt_raw_table(spark, scan_raw_events(spark, raw_path), targets.raw_append_path)
     runs = []
     for run_day in (first_run + dt.timedelta(days=i) for i in range((last_run - first_run).days + 1)):
         shard = f"{run_day - dt.timedelta(days=1):%Y%m%d}"
@@ -139,7 +150,7 @@ def repair_incomplete_days(spark: SparkSession, archive_path: str, raw_path: str
     if short:
         write_partitions(kept.where(F.col("date").isin(short)), targets.lake_path, "date")
     if lacking:
-        append_rows(missing.select(*RAW_COLUMNS).distinct(), targets.raw_append_path)
+        store_load(missing.select(*RAW_COLUMNS).distinct(), targets.raw_append_path, f"repair-{uuid.uuid4().hex}")
     return spark.createDataFrame(
         [(f"{day:%Y%m%d}", source[day]["n"], in_lake.get(day, 0), lacking.get(day, 0), day in short or day in lacking)
          for day in sorted(source)],

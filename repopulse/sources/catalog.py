@@ -15,6 +15,8 @@ from repopulse.functions.dates import utc_date
 from repopulse.schemas import RAW_COLUMNS
 from repopulse.sources.sinks import spread_by_range
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 # Order of the raw events inside a day; the time splits accounts that are very busy in one repository.
 RAW_CLUSTER_COLUMNS = ("repo_name", "actor_login", "created_at")
 
@@ -61,10 +63,8 @@ def raw_events_by_day(raw: DataFrame) -> DataFrame:
 
 
 def load_table(spark: SparkSession, df: DataFrame, table: str, mode: str = "append") -> None:
-    """Append rows to a catalog table, or replace all of its rows (``overwrite``).
-
-    A session whose ``spark.sql.sources.partitionOverwriteMode`` is ``dynamic`` replaces only
-    the partitions that the rows hold.
+    """Append rows to a catalog table, or replace all of its rows (``overwrite``), whatever the
+    session's partition overwrite mode is.
 
     Columns are matched by name to the table's order; the raw table gets its
     ``event_date`` partition from ``created_at``.
@@ -75,4 +75,9 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, mode: str = "appe
     if table.split(".")[-1] == "raw_events":
         df = raw_events_by_day(df)
     rows = df.select(*[F.col(c) for c in target_columns])
-    rows.write.mode(mode).insertInto(table)
+    session_mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "static")
+    try:
+        rows.write.mode(mode).insertInto(table)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, session_mode)

@@ -57,7 +57,7 @@ def test_range_load_ledger_and_summary(spark):
     ingest_archive_range(spark, archive, _targets(folder), "20240101", "20240104")
     assert read_lake(spark, f"{folder}/lake").count() == 5
     raw = scan_raw_events(spark, f"{folder}/raw_appended")
-    assert raw.count() == 10
+    assert raw.count() == 5  # loaded twice, stored once
     assert stage_events(raw, dt.date(2024, 1, 31)).count() == 5
 
 
@@ -183,7 +183,7 @@ def test_limit_per_day_matches_brute_force(spark, n, buckets):
     assert got == sorted(expected)
 
 
-def test_reload_counts_and_appends_only_what_it_kept(spark):
+def test_reload_replaces_what_it_loaded_before_in_both_sinks(spark):
     folder = tempfile.mkdtemp(prefix="ingest-")
     archive = _shards(spark, folder)
     ingest_archive_range(spark, archive, _targets(folder), "20240101", "20240104")
@@ -195,7 +195,7 @@ def test_reload_counts_and_appends_only_what_it_kept(spark):
         1: ("empty", 0), 2: ("loaded", 1), 3: ("missing", 0), 4: ("missing", 0)}
     assert sorted(r["id"] for r in read_lake(spark, f"{folder}/lake").collect()) == ["22", "41", "42"]
     raw = scan_raw_events(spark, f"{folder}/raw_appended")
-    assert sorted(r["id"] for r in raw.collect()) == ["11", "12", "13", "22", "41", "42"]
+    assert sorted(r["id"] for r in raw.collect()) == ["22", "41", "42"]
 
 
 def test_large_day_caps_keep_the_same_rows(spark, monkeypatch):

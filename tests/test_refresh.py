@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import raw_df, rows_of, ts
@@ -16,6 +17,7 @@ from repopulse.plans.refresh import (
     build_marts,
     daily_refresh_run,
     read_report,
+    refresh_in_steps,
     refresh_marts_incremental,
 )
 from repopulse.schemas import CONTRIBUTOR_MART_COLUMNS
@@ -108,6 +110,28 @@ def test_refresh_on_a_later_day_equals_rebuild(spark):
         contributors.human_vs_bot_activity(staged))
 
 
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+def test_refresh_stopped_after_any_write_is_finished_by_the_next(spark, writes):
+    # On the 2nd o/x gets an active day, which changes the report up to its 8th; o/old leaves the lookback.
+    initial = _events([("o/x", d, 3, "PushEvent") for d in (1, 3, 4, 5, 6, 7, 8)] + [("o/y", 20, 12, "ForkEvent")])
+    late = _events([("o/x", 2, 9, "IssuesEvent"), ("o/y", 21, 3, "PushEvent")], start_id=1000)
+    later = dt.date(2024, 4, 2)  # its lookback starts on 3 January
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    store = MartStore(f"{folder}/daily", f"{folder}/repo", f"{folder}/contrib")
+    build_marts(spark, raw_df(spark, initial), AS_OF, store)
+    for new_rows, as_of in ((raw_df(spark, late), AS_OF), (None, later)):
+        stopped = refresh_in_steps(spark, raw_df(spark, initial + late), new_rows, as_of, store)
+        for _ in range(writes):
+            next(stopped)
+        stopped.close()
+        staged = stage_events(raw_df(spark, initial + late), as_of)
+        for _ in range(2):  # once more changes nothing
+            refreshed = refresh_marts_incremental(spark, raw_df(spark, initial + late), None, as_of, store)
+            assert _no_stamp(refreshed) == _no_stamp(repos.most_active_repos(staged))
+            contrib = read_report(spark, store.contributor_report, "human_vs_bot_activity")
+            assert _no_stamp(contrib) == _no_stamp(contributors.human_vs_bot_activity(staged))
+
+
 def test_daily_run_without_reports_keeps_its_quality_rows(spark):
     folder = tempfile.mkdtemp(prefix="refresh-")
     rows = raw_df(spark, _events([("o/x", 3, 4, "PushEvent")]))

@@ -7,7 +7,9 @@ import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import archive_df, raw_df, rows_of, ts
 from repopulse.operators import contributors, repos
@@ -16,6 +18,7 @@ from repopulse.plans import ingest, maintenance, runs
 from repopulse.plans.refresh import read_quality_log, read_report
 from repopulse.schemas import RAW_COLUMNS, RUN_REQUEST_SCHEMA
 from repopulse.sources.catalog import create_tables, load_table
+from repopulse.sources.raw_loads import store_load
 from repopulse.sources.tables import scan_raw_events
 
 
@@ -80,25 +83,74 @@ def _archive(spark, folder, rows):
     return path
 
 
-def test_interrupted_load_goes_on_where_it_stopped(spark, monkeypatch):
+def test_a_failed_day_fails_alone_and_is_mended_by_the_next_start(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="upkeep-")
     archive = _archive(spark, folder, [(day, 10 * day, "PushEvent") for day in (1, 2, 3, 4, 5)])
-    targets, write, loaded = ingest.targets_in(folder), ingest.append_rows, []
+    targets, store, loaded = ingest.targets_in(folder), ingest.store_load, []
 
-    def fail_on_second_step(rows, path):
-        loaded.append(rows.count())
-        if len(loaded) == 2:
+    def fail_once(rows, path, load):
+        loaded.append(load)
+        if load == "20240103" and loaded.count(load) == 1:
             raise OSError("made up for the test: the cluster went away")
-        write(rows, path)
-
-    monkeypatch.setattr(ingest, "append_rows", fail_on_second_step)
-    with pytest.raises(OSError):
-        list(ingest.ingest_in_steps(spark, archive, targets, "20240101", "20240105", days_per_step=2))
-    ledgers = list(ingest.ingest_in_steps(spark, archive, targets, "20240101", "20240105", days_per_step=2))
-    assert loaded == [2, 2, 2, 1]  # the first two days are not loaded again
-    assert [r["day"].day for ledger in ledgers for r in ledger.orderBy("day").collect()] == [1, 2, 3, 4, 5]
-    assert sorted(r["id"] for r in ingest.read_lake(spark, targets.lake_path).collect()) == ["10", "20", "30", "40", "50"]
-    assert scan_raw_events(spark, targets.raw_append_path).count() == 5
+        store(rows, path, load)
+
+    monkeypatch.setattr(ingest, "store_load", fail_once)
+
+    def statuses():
+        ledgers = list(ingest.ingest_in_steps(spark, archive, targets, "20240101", "20240105", days_per_step=2))
+        return {r["day"].day: r["status"] for ledger in ledgers for r in ledger.collect()}
+
+    assert statuses() == {1: "loaded", 2: "loaded", 3: "failed", 4: "loaded", 5: "loaded"}
+    assert statuses() == dict.fromkeys(range(1, 6), "loaded")
+    assert sorted(loaded) == [f"2024010{d}" for d in (1, 2, 3, 3, 4, 4, 5)]  # finished steps are not loaded again
+    for table in (ingest.read_lake(spark, targets.lake_path), scan_raw_events(spark, targets.raw_append_path)):
+        assert sorted(r["id"] for r in table.collect()) == ["10", "20", "30", "40", "50"]
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2])
+def test_archiving_stopped_after_any_write_leaves_every_row_once(spark, monkeypatch, writes):
+    path = _raw_table(spark, [_event(1, 1), _event(1, 1), _event(2, 9), _event(3, 10), _event(4, None)])
+    archive, write, done = f"{os.path.dirname(path)}/archive", maintenance.write_partitions, []
+
+    def stop(*args):
+        if len(done) == writes:
+            raise KeyboardInterrupt("made up for the test: the job was stopped")
+        done.append(write(*args))
+
+    monkeypatch.setattr(maintenance, "write_partitions", stop)
+    if writes < 2:
+        with pytest.raises(KeyboardInterrupt):
+            maintenance.archive_old_events(spark, path, archive, dt.date(2024, 1, 20), 10)
+    monkeypatch.setattr(maintenance, "write_partitions", write)
+    # A late event reaches a day that was moving.
+    late = maintenance.raw_events_by_day(raw_df(spark, [_event(7, 1)]))
+    late.write.mode("append").partitionBy("event_date").parquet(path)
+    for _ in range(2):
+        moved = maintenance.archive_old_events(spark, path, archive, dt.date(2024, 1, 20), 10)
+        assert sorted(r["id"] for r in moved.collect()) == ["1", "1", "2", "7"]
+        assert sorted(r["id"] for r in maintenance.read_raw_table(spark, path).collect()) == ["3", "4"]
+
+
+def test_erased_accounts_leave_no_row_in_any_file(spark):
+    folder = tempfile.mkdtemp(prefix="upkeep-")
+    targets = ingest.targets_in(folder)
+    row = lambda i, login, actor, day: (str(i), "PushEvent", login, actor, "o/a", 10, ts(2024, 1, day))
+    # Account 5 used two logins; the second was later taken by account 6.
+    rows = [row(1, "eve", 5, 1), row(2, "eve2", 5, 2), row(3, "eve2", 6, 2), row(4, "eve", None, 3), row(5, None, None, 3),
+            row(6, "ann", 7, 4), row(6, "ann", 7, 4), row(7, None, 5, 4)]
+    store_load(raw_df(spark, rows), targets.raw_append_path, "initial")
+    raw_df(spark, rows).withColumn("date", F.to_date("created_at")).write.partitionBy("date").parquet(targets.lake_path)
+    untouched = _all_files(targets.lake_path)
+    for _ in range(2):
+        maintenance.erase_accounts(spark, targets.raw_append_path, targets.lake_path, [5])
+        for path in (targets.raw_append_path, targets.lake_path):
+            stored = [pq.read_table(f, partitioning=None).column("id").to_pylist() for f in _all_files(path)]
+            assert sorted(i for ids in stored for i in ids) == ["3", "5", "6", "6"]
+    assert not {f for f in untouched if "01-01" in f} & _all_files(targets.lake_path)
+
+
+def _all_files(path):
+    return set(glob.glob(f"{path}/**/*.parquet", recursive=True))
 
 
 def test_requests_run_in_order_and_repair_completes_their_days(spark):
