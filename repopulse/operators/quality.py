@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.rules import contributor_type, is_decimal_id, is_wanted_type
@@ -16,23 +16,32 @@ QUALITY_RULES = ("null_event_id", "null_event_type", "null_repo_name", "null_act
                  "repeated_event_id")
 
 
-def quality_report(staged: DataFrame) -> DataFrame:
+#: The rules that a single row can fail, and its column that must not be null.
+REQUIRED_COLUMNS = {"null_event_id": "event_id", "null_event_type": "event_type", "null_repo_name": "repo_name",
+                    "null_actor_login": "actor_login"}
+
+
+def null_counts() -> list[Column]:
+    """Failures of each rule on null values; also fit for counting rows while they are written."""
+    return [F.count_if(F.col(c).isNull()).alias(rule) for rule, c in REQUIRED_COLUMNS.items()]
+
+
+def quality_report(staged: DataFrame, counted: dict[str, int] | None = None) -> DataFrame:
     """One row per rule with its failure count and whether it passed.
 
-    The null checks are one global aggregate of conditional counts; repeated
-    ids are counted from a per-id aggregate (no set of ids is collected).
+    The null checks are one global aggregate of conditional counts, or come from ``counted`` where the
+    rows were counted as they were written; repeated ids are counted from a per-id aggregate (no set
+    of ids is collected).
     """
-    nulls = staged.agg(
-        F.count_if(F.col("event_id").isNull()).alias("null_event_id"),
-        F.count_if(F.col("event_type").isNull()).alias("null_event_type"),
-        F.count_if(F.col("repo_name").isNull()).alias("null_repo_name"),
-        F.count_if(F.col("actor_login").isNull()).alias("null_actor_login"),
-    )
+    if counted is None:
+        nulls = staged.agg(*null_counts()).unpivot([], list(REQUIRED_COLUMNS), "rule", "failures")
+    else:
+        nulls = staged.sparkSession.createDataFrame(
+            [(rule, counted[rule]) for rule in REQUIRED_COLUMNS], "rule string, failures long")
     repeated = (staged.where(F.col("event_id").isNotNull())
                 .groupBy("event_id").count()
                 .agg(F.count_if(F.col("count") > 1).alias("repeated_event_id")))
-    stacked = (nulls.unpivot([], list(QUALITY_RULES[:4]), "rule", "failures")
-               .unionByName(repeated.unpivot([], ["repeated_event_id"], "rule", "failures")))
+    stacked = nulls.unionByName(repeated.unpivot([], ["repeated_event_id"], "rule", "failures"))
     return stacked.select("rule", F.col("failures").cast("long").alias("failures"),
                           (F.col("failures") == 0).alias("passed"))
 

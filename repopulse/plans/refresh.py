@@ -25,11 +25,11 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.operators import contributors, repos
-from repopulse.operators.quality import quality_report, warn_on_failures
+from repopulse.operators.quality import null_counts, quality_report, warn_on_failures
 from repopulse.operators.staging import lookback_start, stage_events
 from repopulse.plans.maintenance import restrict_to_dates, touched_dates
 from repopulse.schemas import (
@@ -84,10 +84,14 @@ def read_quality_log(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, "rule string, failures long, passed boolean, run_day date")
 
 
-def store_staged(staged: DataFrame, path: str) -> DataFrame:
-    """Write the staged relation once so every report reads the same rows."""
-    staged.write.mode("overwrite").parquet(path)
-    return staged.sparkSession.read.parquet(path)
+def store_staged(staged: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the staged relation once so every report reads the same rows; also their null counts.
+
+    Spark counts in the tasks that write, whose results it takes once however often they run.
+    """
+    counted = Observation("staged_nulls")
+    staged.observe(counted, *null_counts()).write.mode("overwrite").parquet(path)
+    return staged.sparkSession.read.parquet(path), counted.get
 
 
 def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_dir: str,
@@ -105,7 +109,7 @@ def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_
     unknown = set(models or ()) - set(REPORTS)
     if unknown:
         raise ValueError(f"unknown report names: {sorted(unknown)}")
-    staged = store_staged(stage_events(raw, as_of), f"{work_dir}/staged_events")
+    staged, nulls = store_staged(stage_events(raw, as_of), f"{work_dir}/staged_events")
     builders = {
         "most_active_repos": lambda: repos.most_active_repos(staged),
         "human_vs_bot_activity": lambda: contributors.human_vs_bot_activity(staged),
@@ -125,7 +129,7 @@ def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_
     def check() -> None:
         try:
             path = f"{work_dir}/quality_report"
-            write_partitions(quality_report(staged).coalesce(1).withColumn("run_day", F.lit(as_of)), path, "run_day")
+            write_partitions(quality_report(staged, nulls).coalesce(1).withColumn("run_day", F.lit(as_of)), path, "run_day")
             warn_on_failures(read_quality_log(spark, path).where(F.col("run_day") == F.lit(as_of)).collect())
         except Exception as exc:
             log.warning("quality checks did not finish: %s", exc)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from helpers import raw_df, rows_of, ts
 from repopulse.jobs.marts import store_report
 from repopulse.operators import contributors, repos
+from repopulse.operators.quality import quality_report
 from repopulse.operators.staging import stage_events
 from repopulse.plans.refresh import (
     MartStore,
@@ -19,6 +20,7 @@ from repopulse.plans.refresh import (
     read_report,
     refresh_in_steps,
     refresh_marts_incremental,
+    store_staged,
 )
 from repopulse.schemas import CONTRIBUTOR_MART_COLUMNS
 from repopulse.sources.sinks import read_partitioned
@@ -139,6 +141,17 @@ def test_daily_run_without_reports_keeps_its_quality_rows(spark):
     assert spark.read.parquet(f"{folder}/quality_report").count() > 0
 
 
+@pytest.mark.parametrize("rows", [[], [("1", None, "ann", 1, "o/a", 1, ts(2024, 1, 9)), ("1", "PushEvent", None, 1, None, 1, ts(2024, 1, 9)),
+                                       (None, "PushEvent", None, 1, "o/a", 1, ts(2024, 1, 9))]])
+def test_counts_taken_while_writing_equal_those_of_another_scan(spark, rows):
+    staged = stage_events(raw_df(spark, rows), AS_OF)
+    stored, counted = store_staged(staged, tempfile.mkdtemp(prefix="refresh-") + "/staged")
+    observed = quality_report(stored, counted)
+    assert rows_of(observed) == rows_of(quality_report(stored))
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("parquet") for df in (observed, quality_report(stored))]
+    assert scans == [1, 2]
+
+
 def test_stored_report_is_replaced_and_may_be_empty(spark):
     path = tempfile.mkdtemp(prefix="refresh-") + "/report"
     def store(rows):
