@@ -1,22 +1,26 @@
 """Chat formatting: records of many layouts become canonical turns, then one marked-up text.
 
 A record's layout is recognised by a fingerprint: the hash of those of its nested field paths that
-a layout names.  Each fingerprint selects a declarative mapping that says where the turns are.  Tables of typed
-columns have one fingerprint, taken from their schema; JSON records are fingerprinted one by
-one, so files that mix layouts need no sorting out beforehand.  Everything runs as built-in
-column expressions.
+layouts know.  It is looked up in a table of all known fingerprints, which names the declarative
+mapping that says where the turns are.  Tables of typed columns have one fingerprint, taken from their
+schema; JSON records are fingerprinted one by one, so files that mix layouts need no sorting out
+beforehand.  Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repopulse.llm.columns import cut_text, running_sums
+
 START, END, NEWLINE = "<|im_start|>", "<|im_end|>", "<|newline|>"
 TURN = "struct<role:string,text:string>"
 #: Speaker names in use elsewhere, and the roles they stand for.
@@ -27,81 +31,75 @@ ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assi
 class Layout:
     """Where the turns of one kind of record are.
 
-    ``fields`` lists single turns as (field, role), in order; ``turns`` names an array of turns
-    with its ``role`` and ``text`` fields.  ``optional`` fields may be absent from a record.
+    ``fields`` lists single turns as (field, role), in order; ``turns`` names an array of further turns,
+    each with its role and text under one of the given names.  ``optional`` fields may be absent.
     """
 
-    fields: tuple[tuple[str, str], ...] = ()
+    fields: tuple[tuple[str, str], ...] = (("system", "system"),)
+    optional: tuple[str, ...] = ("system",)
     turns: str = ""
-    role: str = ""
-    text: str = ""
-    optional: tuple[str, ...] = field(default=())
+    roles: tuple[str, ...] = ()
+    texts: tuple[str, ...] = ()
+
+    def shapes(self) -> Iterator[str]:
+        """The field paths of every record this layout covers."""
+        needed = [name for name, _ in self.fields if name not in self.optional]
+        inner = [self.roles, self.texts] if self.turns else []
+        for fields in _subsets(self.optional):
+            for names in product(*[[s for s in _subsets(group) if s] for group in inner]):
+                yield shape_of([*needed, *fields, *(f"{self.turns}[].{n}" for group in names for n in group)])
+
+
+def _subsets(names: Sequence[str]) -> list[tuple[str, ...]]:
+    return [chosen for size in range(len(names) + 1) for chosen in combinations(names, size)]
+
 
-    def shapes(self) -> list[str]:
-        """The nested field paths of every record this layout covers."""
-        if self.turns:
-            return [shape_of({self.turns: [{self.role: "", self.text: ""}]})]
-        shapes = []
-        for chosen in range(1 << len(self.optional)):
-            absent = {f for i, f in enumerate(self.optional) if chosen >> i & 1}
-            shapes.append(shape_of({f: "" for f, _ in self.fields if f not in absent}))
-        return shapes
+def _single(*fields: tuple[str, str], optional: tuple[str, ...] = ()) -> Layout:
+    return Layout((("system", "system"), *fields), ("system", *optional))
 
 
 LAYOUTS = (
-    Layout(turns="messages", role="role", text="content"),
-    Layout(turns="messages", role="role", text="text"),
-    Layout(turns="conversations", role="from", text="value"),
-    Layout(fields=(("system", "system"), ("prompt", "user"), ("response", "assistant")), optional=("system",)),
-    Layout(fields=(("prompt", "user"), ("completion", "assistant"))),
-    Layout(fields=(("question", "user"), ("answer", "assistant"))),
-    Layout(fields=(("instruction", "user"), ("input", "user"), ("output", "assistant")), optional=("input",)),
+    Layout(turns="messages", roles=("role",), texts=("content", "text")),
+    Layout(turns="conversations", roles=("from", "role"), texts=("value", "content")),
+    _single(("prompt", "user"), ("response", "assistant")),
+    _single(("prompt", "user"), ("completion", "assistant")),
+    _single(("question", "user"), ("answer", "assistant")),
+    _single(("instruction", "user"), ("input", "user"), ("output", "assistant"), optional=("input",)),
 )
 
 
-def shape_of(record: object) -> str:
-    """Nested field names of a record without the types of its values, in name order."""
-    if isinstance(record, dict):
-        return "OBJECT<" + ", ".join(f"{k}: {shape_of(record[k])}" for k in sorted(record)) + ">"
-    if isinstance(record, list):
-        return f"ARRAY<{shape_of(record[0])}>" if record else "ARRAY<value>"
-    return "value"
+def shape_of(paths: Iterable[str]) -> str:
+    return ",".join(sorted(paths))
 
 
 def fingerprint(shape: str) -> str:
     return hashlib.sha256(shape.encode()).hexdigest()
 
 
-def _example(kind: T.DataType) -> object:
-    if isinstance(kind, T.StructType):
-        return {f.name: _example(f.dataType) for f in kind}
-    return [_example(kind.elementType)] if isinstance(kind, T.ArrayType) else ""
-
-
-def schema_fingerprint(schema: T.StructType) -> str:
-    """Fingerprint of the records of a table with this schema."""
-    return fingerprint(shape_of(_example(schema)))
+def record_fingerprint(record: Column, layouts: Sequence[Layout]) -> Column:
+    """Fingerprint of each variant record: the hash of those of its field paths that any layout knows.
 
+    A field that holds a list or an object where a text belongs has a path of its own.
+    """
+    def path(name: str, present: Column, nested: Column) -> Column:
+        return F.when(present, F.concat(F.lit(name), F.when(nested, "{}").otherwise("")))
 
-def _is_nested(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+    nested = lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
 
+    def inside(array: str, name: str) -> Column:
+        turns = F.try_variant_get(record, f"$.{array}", "array<variant>")
+        get = lambda turn: F.try_variant_get(turn, f"$.{name}", "variant")
+        return path(f"{array}[].{name}", F.exists(turns, lambda t: get(t).isNotNull()),
+                    F.exists(turns, lambda t: get(t).isNotNull() & nested(get(t))))
 
-def record_fingerprint(record: Column, layout: Layout) -> Column:
-    """Fingerprint of each variant record, from the fields that ``layout`` names alone."""
-    if layout.turns:
-        turns = F.try_variant_get(record, f"$.{layout.turns}", "array<variant>")
-        get = lambda turn, name: F.try_variant_get(turn, f"$.{name}", "variant")
-        fields = [F.when(F.exists(turns, lambda t: get(t, name).isNotNull()), F.concat(F.lit(f"{name}: "), F.when(
-            F.exists(turns, lambda t: get(t, name).isNotNull() & _is_nested(get(t, name))), "nested").otherwise("value")))
-            for name in sorted((layout.role, layout.text))]
-        return F.sha2(F.concat(F.lit(f"OBJECT<{layout.turns}: ARRAY<OBJECT<"), F.concat_ws(", ", *fields), F.lit(">>>")), 256)
-    fields = []
-    for name in sorted(name for name, _ in layout.fields):
-        value = F.try_variant_get(record, f"$.{name}", "variant")
-        fields.append(F.when(value.isNotNull(), F.concat(
-            F.lit(f"{name}: "), F.when(_is_nested(value), "nested").otherwise("value"))))
-    return F.sha2(F.concat(F.lit("OBJECT<"), F.concat_ws(", ", *fields), F.lit(">")), 256)
+    paths = {}
+    for layout in layouts:
+        for name, _ in layout.fields:
+            value = F.try_variant_get(record, f"$.{name}", "variant")
+            paths[name] = path(name, value.isNotNull(), nested(value))
+        for name in (*layout.roles, *layout.texts):
+            paths[f"{layout.turns}[].{name}"] = inside(layout.turns, name)
+    return F.sha2(F.concat_ws(",", *[paths[name] for name in sorted(paths)]), 256)
 
 
 def _role(name: Column) -> Column:
@@ -109,32 +107,38 @@ def _role(name: Column) -> Column:
     return F.coalesce(F.try_element_at(known, name), name, F.lit(""))
 
 
+def _turns(record: Column, layout: Layout) -> Column:
+    """The turns of a variant record that has this layout."""
+    text = lambda value, names: F.coalesce(*[F.try_variant_get(value, f"$.{n}", "string") for n in names], F.lit(""))
+    turn = lambda role, said: F.struct(role.alias("role"), said.alias("text"))
+    single = F.filter(F.array(*[
+        F.when(F.try_variant_get(record, f"$.{name}", "variant").isNotNull(), turn(F.lit(role), text(record, [name])))
+        for name, role in layout.fields]), lambda t: t.isNotNull()).cast(f"array<{TURN}>")
+    if not layout.turns:
+        return single
+    return F.concat(single, F.transform(F.try_variant_get(record, f"$.{layout.turns}", "array<variant>"), lambda t: turn(
+        _role(text(t, layout.roles)), text(t, layout.texts))).cast(f"array<{TURN}>"))
+
+
 def turns_from_records(records: DataFrame, record: str = "record",
                        layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``records`` with ``turns`` (array of role and text), read from JSON text in ``record``.
 
-    Every record's fingerprint selects its layout, the first one that fits; further fields do not
-    matter.  ``turns`` is null for invalid JSON and for layouts nobody described, so those rows can
-    be looked at; null texts become empty.
+    Every record has one fingerprint, which is looked up among those of all layouts.  Fields that no
+    layout knows do not matter.  ``turns`` is null for invalid JSON and for mixtures of fields that
+    nobody described, so those rows can be looked at and lose no text; null texts become empty.
     """
     value = F.try_parse_json(F.col(record))
-    result = None
-    for layout in layouts:
-        if layout.turns:
-            raw = F.try_variant_get(value, f"$.{layout.turns}",
-                                    f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>")
-            turns = F.transform(raw, lambda t: F.struct(
-                _role(t[layout.role]).alias("role"), F.coalesce(t[layout.text], F.lit("")).alias("text")))
-        else:
-            turns = F.filter(F.array(*[
-                F.when(F.try_variant_get(value, f"$.{name}", "variant").isNotNull(), F.struct(
-                    F.lit(role).alias("role"),
-                    F.coalesce(F.try_variant_get(value, f"$.{name}", "string"), F.lit("")).alias("text")))
-                for name, role in layout.fields]), lambda t: t.isNotNull())
-        fits = record_fingerprint(value, layout).isin([fingerprint(s) for s in layout.shapes()])
-        turns = turns.cast(f"array<{TURN}>")
-        result = F.when(fits, turns) if result is None else result.when(fits, turns)
-    return records.withColumn("turns", result)
+    known: dict[str, int] = {}
+    for number, layout in enumerate(layouts):
+        for shape in layout.shapes():
+            known.setdefault(fingerprint(shape), number)
+    table = F.create_map(*[F.lit(x) for entry in known.items() for x in entry])
+    chosen = records.withColumn("__layout", F.try_element_at(table, record_fingerprint(value, layouts)))
+    turns = F.lit(None).cast(f"array<{TURN}>")
+    for number, layout in enumerate(layouts):
+        turns = F.when(F.col("__layout") == number, _turns(value, layout)).otherwise(turns)
+    return chosen.withColumn("turns", turns).drop("__layout")
 
 
 @dataclass(frozen=True)
@@ -146,14 +150,21 @@ class TurnRows:
     role: str
     text: str
 
-    def fingerprint(self) -> str:
-        return fingerprint(shape_of(dict.fromkeys((self.conversation, self.order, self.role, self.text), "")))
-
 
 TURN_TABLES = (TurnRows("conv_id", "turn", "role", "text"),
                TurnRows("conversation_id", "position", "speaker", "message"))
 
 
+def _table_fingerprints(tables: Sequence[TurnRows]) -> dict[str, TurnRows]:
+    """The mapping of every schema that has the columns of a table, and maybe some of the others' too."""
+    every = {column for table in tables for column in astuple(table)}
+    found: dict[str, TurnRows] = {}
+    for table in tables:
+        for more in _subsets(sorted(every - set(astuple(table)))):
+            found.setdefault(fingerprint(shape_of([*astuple(table), *more])), table)
+    return found
+
+
 def turns_from_rows(rows: DataFrame, tables: tuple[TurnRows, ...] = TURN_TABLES) -> DataFrame:
     """(conv_id, turns) from a table with one row per turn, whose schema selects the mapping.
 
@@ -161,18 +172,16 @@ def turns_from_rows(rows: DataFrame, tables: tuple[TurnRows, ...] = TURN_TABLES)
     by role and text, missing numbers first; repeated rows stay repeated.  Null roles and texts
     become empty, and rows without a conversation form one of their own.
     """
-    for table in tables:
-        wanted = (table.conversation, table.order, table.role, table.text)
-        if not set(wanted) - set(rows.columns):
-            known = rows.select(*wanted)
-            if schema_fingerprint(known.schema) == table.fingerprint():
-                turn = F.struct(F.col(table.order).alias("order"), F.coalesce(table.role, F.lit("")).alias("role"),
-                                F.coalesce(table.text, F.lit("")).alias("text"))
-                return (known.groupBy(F.col(table.conversation).alias("conv_id"))
-                        .agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-                        .withColumn("turns", F.transform("turns", lambda t: F.struct(t["role"], t["text"]))
-                                    .cast(f"array<{TURN}>")))
-    raise ValueError(f"no turn layout has the columns {rows.columns}")
+    every = {column for table in tables for column in astuple(table)}
+    plain = [f.name for f in rows.schema if f.name in every and not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
+    table = _table_fingerprints(tables).get(fingerprint(shape_of(plain)))
+    if table is None:
+        raise ValueError(f"no turn layout has the columns {rows.columns}")
+    turn = F.struct(F.col(table.order).alias("order"), F.coalesce(table.role, F.lit("")).alias("role"),
+                    F.coalesce(table.text, F.lit("")).alias("text"))
+    return (rows.groupBy(F.col(table.conversation).alias("conv_id"))
+            .agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+            .withColumn("turns", F.transform("turns", lambda t: F.struct(t["role"], t["text"])).cast(f"array<{TURN}>")))
 
 
 def escape(text: Column) -> Column:
@@ -195,18 +204,14 @@ def format_turns(conversations: DataFrame, learn: str = "assistant") -> DataFram
         F.concat(F.lit(START), F.replace(escape(t["role"]), F.lit("\n"), F.lit(NEWLINE)), F.lit("\n")).alias("head"),
         escape(t["text"]).alias("body"), (t["role"] == learn).alias("learn")))
     tail = f"{END}\n"
-    spans = F.aggregate(
-        "__parts", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
-        lambda done, p: F.struct(
-            (done["at"] + F.length(p["head"]) + F.length(p["body"]) + len(tail)).alias("at"),
-            F.when(p["learn"], F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length")))))
-            .otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
-    return (conversations.withColumn("__parts", escaped)
+    ends = running_sums(F.transform("__parts", lambda p: F.length(p["head"]) + F.length(p["body"]) + len(tail)))
+    spans = F.transform(F.filter(F.arrays_zip(F.col("__parts").alias("part"), F.col("__ends").alias("end")),
+                                 lambda z: z["part"]["learn"]), lambda z: F.struct(
+        (z["end"] - len(tail) - F.length(z["part"]["body"])).alias("start"), F.length(z["part"]["body"]).alias("length")))
+    return (conversations.withColumn("__parts", escaped).withColumn("__ends", ends)
             .withColumn("formatted", F.array_join(F.transform("__parts", lambda p: F.concat(
                 p["head"], p["body"], F.lit(tail))), ""))
-            .withColumn("loss_spans", spans).drop("__parts", "turns"))
+            .withColumn("loss_spans", spans).drop("__parts", "__ends", "turns"))
 
 
 def parse_formatted(formatted: Column) -> Column:
@@ -219,5 +224,4 @@ def parse_formatted(formatted: Column) -> Column:
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescape(
-        F.substr(formatted, s["start"] + 1, s["length"]))), "")
+    return F.array_join(F.transform(cut_text(formatted, loss_spans), unescape), "")

@@ -15,6 +15,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.llm.columns import cut_text, once, running, running_sums
 from repopulse.session import cut_lineage
 
 KINDS = ("assign", "access", "hex", "random")
@@ -148,17 +149,32 @@ def _matches(text: Column, pattern: str, kind: int, least_value: int = 0) -> Col
     parts = F.arrays_zip(F.split(text, pattern, -1), whole, value).cast(
         "array<struct<before:string,match:string,value:string>>")
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["before"])
-        end = start + F.length(part["match"])
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))).cast(SPANS)
-        keep = part["match"].isNotNull() & (F.length(part["value"]) >= least_value)
-        return F.struct(F.coalesce(end, done["at"]).alias("at"),
-                        F.when(keep, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+    def spans(parts: Column) -> Column:
+        length = lambda part: F.coalesce(F.length(part), F.lit(0))
+        ends = running_sums(F.transform(parts, lambda p: length(p["before"]) + length(p["match"])))
+        return F.filter(F.zip_with(parts, ends, lambda p, end: F.when(
+            F.length(p["value"]) >= least_value, F.struct((end - F.length(p["match"])).alias("start"), F.lit(kind).alias("kind"),
+                                                          end.alias("end")))), lambda s: s.isNotNull()).cast(SPANS)
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-                        step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(pattern), once(parts, spans)).otherwise(F.array().cast(SPANS))
+
+
+def _apart_from(base: Column, found: Column) -> Column:
+    """Those spans of ``found``, all of the last kind, that overlap none of ``base``.
+
+    In order of their start, a span is free if no earlier one of ``base`` reaches it and it ends before the next.
+    """
+    last, far = len(KINDS) - 1, (1 << 31) - 1
+
+    def free(spans: Column) -> Column:
+        reached = running(F.transform(spans, lambda s: F.when(s["kind"] < last, s["end"]).otherwise(0)), F.greatest)
+        ahead = F.reverse(running(F.transform(F.reverse(spans), lambda s: F.when(
+            s["kind"] < last, F.lit(far) - s["start"]).otherwise(0)), F.greatest))
+        alone = F.zip_with(F.zip_with(spans, reached, lambda s, r: F.when((s["kind"] == last) & (r <= s["start"]), s)),
+                           ahead, lambda s, a: F.when(F.lit(far) - a >= s["end"], s))
+        return F.filter(alone, lambda s: s.isNotNull())
+
+    return F.when(F.size(found) == 0, found).otherwise(once(F.array_sort(F.concat(base, found)), free))
 
 
 def find_secrets(docs: DataFrame, model: RandomStringModel) -> DataFrame:
@@ -170,11 +186,14 @@ def find_secrets(docs: DataFrame, model: RandomStringModel) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(_matches(text, ASSIGN, 0, VALUE_CHARS), _matches(text, ACCESS, 1), _matches(text, HEX, 2))
-    random = F.filter(F.col("__long"), lambda s: (
-        ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        & (model.score(F.substr(text, s["start"] + 1, s["end"] - s["start"])) > model.threshold)))
-    return (docs.withColumns({"base_spans": F.array_sort(base), "__long": _matches(text, LONG_STRING, 3)})
-            .withColumn("secret_spans", F.array_sort(F.concat("base_spans", random))).drop("__long"))
+    strings = cut_text(text, F.transform("__long", lambda s: F.struct(
+        s["start"].alias("start"), (s["end"] - s["start"]).alias("length"))))
+    random = F.filter(F.zip_with("__long", strings, lambda s, string: F.when(model.score(string) > model.threshold, s)),
+                      lambda s: s.isNotNull())
+    return (docs.withColumn("base_spans", F.array_sort(base)).withColumn("__long", _matches(text, LONG_STRING, 3))
+            .withColumn("__long", _apart_from(F.col("base_spans"), F.col("__long")))
+            .withColumn("secret_spans", F.when(F.size("__long") == 0, F.col("base_spans"))
+                        .otherwise(F.array_sort(F.concat("base_spans", random)))).drop("__long"))
 
 
 def spans_as_text(spans: Column) -> Column:
@@ -195,13 +214,16 @@ def mask_secrets(docs: DataFrame, model: RandomStringModel, mark: str = "[secret
     """
     found = find_secrets(docs.select(F.struct("*").alias("doc"), "text"), model)
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substr("text", done["at"] + 1, s["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(
-            s["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mark))).otherwise(done["out"]).alias("out"))
+    def masked_text(reached: Column) -> Column:
+        """The text between the findings; ``reached`` is how far the findings up to each one extend."""
+        gaps = F.transform("secret_spans", lambda s, i: F.struct(
+            F.coalesce(F.get(reached, i - 1), F.lit(0)).alias("start"),
+            (s["start"] - F.coalesce(F.get(reached, i - 1), F.lit(0))).alias("length")))
+        last = F.element_at(reached, -1)
+        rest = F.struct(last.alias("start"), (F.length("text") - last).alias("length"))
+        return F.array_join(cut_text(F.col("text"), F.array_append(F.filter(gaps, lambda g: g["length"] >= 0), rest)), mark)
 
-    masked = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda done: F.concat(done["out"], F.substr("text", done["at"] + 1, F.length("text"))))
+    masked = once(running(F.transform("secret_spans", lambda s: s["end"]), F.greatest), masked_text)
     clean = F.size("secret_spans") == 0
     result = found.select("doc", F.when(clean, F.col("text")).otherwise(masked).alias("masked"), clean.alias("clean"))
     columns = {c: F.col("doc")[c] for c in docs.columns} | {"text": F.col("masked")}

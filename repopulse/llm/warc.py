@@ -115,6 +115,7 @@ def _unpack(data: bytes, at: int) -> tuple[bytes, int]:
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, Record | None]]:
     """(start, stop, problem, record) for every record and every damaged gap of an archive."""
     at, bad_from, problem = 0, None, None
+    following = dict.fromkeys((MEMBER, VERSION), -1)  # where each marker stands next
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
@@ -127,8 +128,11 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, Record | None]]
         except ValueError as broken:
             if bad_from is None:
                 bad_from, problem = at, str(broken)
-            found = [p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p >= 0]
-            at = min(found, default=len(data))
+            for marker, place in following.items():
+                if place <= at:
+                    found = data.find(marker, at + 1)
+                    following[marker] = found if found >= 0 else len(data)
+            at = min(following.values())
             continue
         if bad_from is not None:
             yield bad_from, at, problem, None

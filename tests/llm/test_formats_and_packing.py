@@ -101,6 +101,35 @@ def test_further_fields_and_null_texts_do_not_hide_turns(spark):
     assert got == [short, short, [("system", ""), *short], None, None]
 
 
+def test_no_text_of_a_mixed_record_is_lost(spark):
+    records = [{"system": "Be kind.", "prompt": "How?", "completion": "So."},
+               {"messages": [{"role": "user", "content": "How?"}, {"role": "assistant", "text": "So."}]},
+               {"system": "Be kind.", "conversations": [{"from": "human", "value": "How?"}]},
+               {"prompt": "How?", "response": "So.", "answer": "Or so."}]
+    frame = spark.createDataFrame([(json.dumps(r),) for r in records], "record string")
+    got = [r["turns"] and [tuple(t) for t in r["turns"]] for r in chat.turns_from_records(frame).collect()]
+    kind, how, so = ("system", "Be kind."), ("user", "How?"), ("assistant", "So.")
+    assert got == [[kind, how, so], [how, so], [kind, how], None]
+
+
+def test_tables_of_turns_are_told_apart_by_their_schema(spark):
+    one = spark.createDataFrame([(1, 0, "user", "Hi", "x", 5)], "conv_id long, turn long, role string, text string, message string, n int")
+    other = one.selectExpr("conv_id AS conversation_id", "turn AS position", "role AS speaker", "text AS message")
+    for frame in (one, other):
+        assert [tuple(t) for t in chat.turns_from_rows(frame).first()["turns"]] == [("user", "Hi")]
+    with pytest.raises(ValueError):
+        chat.turns_from_rows(one.withColumn("text", F.struct("text")))
+
+
+def test_long_conversations_keep_their_spans(spark):
+    """Texts beyond the chunks that long texts are cut into, with characters of several bytes."""
+    rows = [(1, i, "assistant" if i % 2 else "user", f"{i}é😀<|" * (i % 400)) for i in range(3000)]
+    frame = chat.format_turns(chat.turns_from_rows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")))
+    r = frame.select("formatted", "loss_spans", chat.learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).first()
+    assert r["learned"] == "".join(t for *_, role, t in rows if role == "assistant")
+    assert all(r["formatted"][s["start"] - 10:s["start"]] == "assistant\n" for s in r["loss_spans"])
+
+
 # URL filters
 
 def test_urls_are_split_and_rules_fit(spark, data_root):
@@ -266,3 +295,10 @@ def test_documents_are_packed_whole(spark, data_root, folder):
 def test_empty_tables_pack_to_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(empty, jobs.tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_salvage_of_many_damaged_records_takes_time_in_proportion():
+    """Version lines whose records are damaged on purpose, then a sound one."""
+    sound = zlib.decompress(warc.pack_record("1", "http://a", None, "0" * 64, b"hello"), wbits=31)
+    found = list(warc.salvage((warc.VERSION + b"\r\nx\r\n\r\n") * 300_000 + sound))
+    assert [(problem is None, record and record.payload) for _, _, problem, record in found] == [(False, None), (True, b"hello")]
