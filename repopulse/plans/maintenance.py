@@ -26,6 +26,7 @@ from repopulse.operators.staging import PARTITION_DATE_COLUMN, lookback_start
 from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
 from repopulse.session import cut_lineage
 from repopulse.sources.catalog import raw_events_by_day
+from repopulse.sources.id_ranges import days_that_may_match, note_id_ranges, on_days
 from repopulse.sources.raw_loads import read_loads
 from repopulse.sources.sinks import (
     empty_partitions,
@@ -71,20 +72,19 @@ def _days_of(rows: DataFrame) -> set[dt.date | None]:
 def upsert_raw_table(spark: SparkSession, path: str, batch: DataFrame) -> list[dt.date | None]:
     """``upsert_raw_events`` in place: only days holding matching ids or batch rows are rewritten.
 
-    The days to rewrite are found from the id column alone.  Returns them; ``None`` stands for
-    rows without a time.
+    The days to rewrite are found from the id column alone, and only days are searched whose range of
+    ids meets the batch.  Returns them; ``None`` stands for rows without a time.
     """
     stored = read_raw_table(spark, path)
     batch = cut_lineage(batch.select(*RAW_COLUMNS).distinct())
     ids = batch.select(parse_event_id("id").alias("_id"))
-    matching = stored.select("event_date", parse_event_id("id").alias("_id")).join(ids, "_id", "left_semi")
+    searched = stored.where(on_days(days_that_may_match(note_id_ranges(spark, stored, path), batch)))
+    matching = searched.select("event_date", parse_event_id("id").alias("_id")).join(ids, "_id", "left_semi")
     days = _days_of(matching) | _days_of(batch.select(utc_date("created_at").alias("event_date")))
-    on_days = F.col("event_date").isin([d for d in days if d])
-    if None in days:
-        on_days = on_days | F.col("event_date").isNull()
-    merged = cut_lineage(raw_events_by_day(upsert_raw_events(stored.where(on_days), batch)))
+    merged = cut_lineage(raw_events_by_day(upsert_raw_events(stored.where(on_days(days)), batch)))
     write_partitions(merged, path, "event_date")
     empty_partitions(spark, path, "event_date", list(days - _days_of(merged)), RAW_TABLE_SCHEMA)
+    note_id_ranges(spark, read_raw_table(spark, path), path)
     return sorted(days, key=lambda d: (d is not None, d))
 
 

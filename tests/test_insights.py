@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 from helpers import archive_df, raw_df, rows_of, ts
@@ -58,3 +59,14 @@ def test_dashboard_is_published_from_empty_reports_too(spark):
     raw = raw_df(spark, [(str(i), "PushEvent", "ann", 1, "o/a", 1, ts(2024, 3, 31)) for i in range(12)])
     first = rows_of(publish_dashboard(spark, raw, AS_OF, folder))
     assert dict(first)["daily_leaderboard"] == 1 and first == rows_of(publish_dashboard(spark, raw, AS_OF, folder))
+
+
+def test_commits_are_counted_once_and_by_the_stated_number(spark):
+    body = lambda size, *names: json.dumps({"size": size, "commits": [{"author": {"name": n}} for n in names]})
+    pushes = [("20240401", "1", "ann", body(30, "ann", "bo", None)), ("20240402", "1", "ann", body(99, "zed")),
+              ("20240401", "2", "my-bot", body(2, "bo")), ("20240401", "3", None, '{"size": 7, "commits": ['),
+              ("20240401", "4", "ann", body("5")), ("20240401", "5", "ann", body(1.5, "cy")), ("20240401", "6", "ann", "{}")]
+    rows = archive_df(spark, [(day, i, "PushEvent", who, "o/a", ts(2024, 4, 1)) for day, i, who, _ in pushes])
+    bodies = spark.createDataFrame([(day, i, b) for day, i, _, b in pushes], "shard_day string, id string, payload string")
+    shards = rows.drop("payload").join(bodies, ["shard_day", "id"])
+    assert rows_of(insights.repo_commit_activity(shards)) == [(dt.date(2024, 4, 1), "o/a", 6, 32, 2, 3)]

@@ -17,6 +17,7 @@ from repopulse.operators.staging import stage_events
 from repopulse.plans import ingest, maintenance, runs
 from repopulse.plans.refresh import read_quality_log, read_report
 from repopulse.schemas import RAW_COLUMNS, RUN_REQUEST_SCHEMA
+from repopulse.sources import id_ranges
 from repopulse.sources.catalog import create_tables, load_table
 from repopulse.sources.raw_loads import store_load
 from repopulse.sources.tables import scan_raw_events
@@ -53,6 +54,20 @@ def test_upsert_in_place_rewrites_only_matching_days(spark):
     assert rows_of(maintenance.read_raw_table(spark, path)) == first
 
 
+def test_upsert_searches_only_days_whose_ids_can_match(spark):
+    path = _raw_table(spark, [_event(100 * d + i, d) for d in range(1, 10) for i in range(3)] + [(None, *_event(0, 20)[1:])])
+    batch = raw_df(spark, [_event(402, 4, login="bo"), _event(999, 12)])
+    ranges = lambda: id_ranges.note_id_ranges(spark, maintenance.read_raw_table(spark, path), path)
+    assert id_ranges.days_that_may_match(ranges(), batch) == {dt.date(2024, 1, 4)}
+    # Another job appends a row with an old id to a later day: its files changed, so it is noted anew.
+    late = raw_df(spark, [_event(401, 9)])
+    late.withColumn("event_date", F.to_date("created_at")).write.mode("append").partitionBy("event_date").parquet(path)
+    assert id_ranges.days_that_may_match(ranges(), batch) == {dt.date(2024, 1, 4), dt.date(2024, 1, 9)}
+    expected = rows_of(maintenance.upsert_raw_events(maintenance.read_raw_table(spark, path), batch))
+    assert maintenance.upsert_raw_table(spark, path, batch) == [dt.date(2024, 1, 4), dt.date(2024, 1, 12)]
+    assert rows_of(maintenance.read_raw_table(spark, path).select(*RAW_COLUMNS)) == expected
+
+
 def test_old_days_move_to_the_archive_once(spark):
     path = _raw_table(spark, [_event(1, 1), _event(1, 1), _event(2, 9), _event(3, 10), _event(4, None)])
     archive = f"{os.path.dirname(path)}/archive"
