@@ -17,7 +17,7 @@ from repopulse.jobs.ingest import (
     WANTED_TYPES_SQL,
     shard_batch,
 )
-from repopulse.plans import maintenance, runs
+from repopulse.plans import maintenance, revisions, runs
 from repopulse.plans.ingest import ingest_archive_range, targets_in
 from repopulse.plans.refresh import daily_refresh_run
 from repopulse.schemas import DEFAULT_LOOKBACK_DAYS, RAW_COLUMNS
@@ -73,6 +73,14 @@ def scheduled_daily_runs_job(spark: SparkSession, data_dir: str, first_run: dt.d
                                      folder or new_run_dir(spark, "scheduled_daily_runs"), first_run, last_run)
 
 
+def log_report_revisions_job(spark: SparkSession, data_dir: str, first_run: dt.date = dt.date(2024, 4, 2),
+                             last_run: dt.date = dt.date(2024, 4, 15), folder: str | None = None) -> DataFrame:
+    """The same two weeks, with a log of the already published report dates that each run changed."""
+    return revisions.log_report_revisions(
+        spark, table_path(data_dir, "archive_events"), table_path(data_dir, "raw_events"),
+        folder or new_run_dir(spark, "log_report_revisions"), first_run, last_run)
+
+
 # A lake day is as the last request that kept rows of it left it.  Caps keep each day's first rows,
 # so the raw table has the first rows up to the largest number any request appended.
 REPAIR_INCOMPLETE_DAYS_SQL = f"""

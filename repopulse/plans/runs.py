@@ -94,6 +94,18 @@ def run_load_requests(spark: SparkSession, requests: DataFrame, archive_path: st
     return spark.createDataFrame(outcomes, REQUEST_OUTCOME)
 
 
+def run_schedule_day(spark: SparkSession, archive_path: str, raw_path: str, folder: str, run_day: dt.date) -> tuple:
+    """One run of the daily schedule; its load status, loaded rows, and each report's rows and first date."""
+    targets = targets_in(folder)
+    shard = f"{run_day - dt.timedelta(days=1):%Y%m%d}"
+    own_ledger = replace(targets, ledger_path=f"{targets.ledger_path}/run_day={run_day}")
+    loaded = ingest_archive_range(spark, archive_path, own_ledger, shard, shard).first()
+    raw = raw_with_appended(spark, raw_path, targets)
+    stored = {r["table_name"]: r for r in daily_refresh_run(spark, raw, run_day, f"{folder}/reports").collect()}
+    return (loaded["status"], loaded["rows_kept"],
+            *(stored[report][field] for report in REPORTS for field in ("row_count", "min_date")))
+
+
 def scheduled_daily_runs(spark: SparkSession, archive_path: str, raw_path: str, folder: str,
                          first_run: dt.date, last_run: dt.date) -> DataFrame:
     """The daily schedule from ``first_run`` to ``last_run``; one row per run day.
@@ -102,17 +114,9 @@ def scheduled_daily_runs(spark: SparkSession, archive_path: str, raw_path: str,
     quality rows to the log.  Missing or empty shards and failed quality rules stop nothing;
     ``quality_failures`` is null when the checks themselves did not finish.
     """
-    targets = targets_in(folder)
-    adopt_raw_table(spark, scan_raw_events(spark, raw_path), targets.raw_append_path)
-    runs = []
-    for run_day in (first_run + dt.timedelta(days=i) for i in range((last_run - first_run).days + 1)):
-        shard = f"{run_day - dt.timedelta(days=1):%Y%m%d}"
-        own_ledger = replace(targets, ledger_path=f"{targets.ledger_path}/run_day={run_day}")
-        loaded = ingest_archive_range(spark, archive_path, own_ledger, shard, shard).first()
-        raw = raw_with_appended(spark, raw_path, targets)
-        stored = {r["table_name"]: r for r in daily_refresh_run(spark, raw, run_day, f"{folder}/reports").collect()}
-        runs.append((run_day, loaded["status"], loaded["rows_kept"],
-                     *(stored[report][field] for report in REPORTS for field in ("row_count", "min_date"))))
+    adopt_raw_table(spark, scan_raw_events(spark, raw_path), targets_in(folder).raw_append_path)
+    days = [first_run + dt.timedelta(days=i) for i in range((last_run - first_run).days + 1)]
+    runs = [(day, *run_schedule_day(spark, archive_path, raw_path, folder, day)) for day in days]
     outcome = spark.createDataFrame(
         runs, "run_day date, load_status string, rows_loaded long, repo_rows long, repo_first_date date, "
               "contributor_rows long, contributor_first_date date")

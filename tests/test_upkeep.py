@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from helpers import archive_df, raw_df, rows_of, ts
 from repopulse.operators import contributors, repos
 from repopulse.operators.staging import stage_events
-from repopulse.plans import ingest, maintenance, runs
+from repopulse.plans import ingest, maintenance, revisions, runs
 from repopulse.plans.refresh import read_quality_log, read_report
 from repopulse.schemas import RAW_COLUMNS, RUN_REQUEST_SCHEMA
 from repopulse.sources import id_ranges
@@ -231,3 +231,33 @@ def test_scheduled_reports_equal_a_build_from_scratch(spark):
         stored = read_report(spark, f"{folder}/reports/{name}", name).drop("computed_at")
         assert rows_of(stored) == rows_of(built.select(*stored.columns))
     assert read_quality_log(spark, f"{folder}/reports/quality_report").count() == 15
+
+
+def test_revised_report_dates_are_logged_even_if_a_run_is_stopped(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="upkeep-")
+    # The shard of the 2nd brings a late event of the 1st; the row of October leaves the lookback on the 3rd.
+    archive = f"{folder}/archive_events.parquet"
+    archive_df(spark, [(f"2024010{s}", str(i), "PushEvent", who, "o/a", ts(2024, 1, day)) for s, i, who, day in
+                       [(1, 1, "ann", 1), (2, 2, "ann", 1), (2, 3, "my-bot", 2)]]).write.parquet(archive)
+    raw = f"{folder}/raw_events.parquet"
+    raw_df(spark, [("900", "ForkEvent", "bob", 2, "o/b", 11, ts(2023, 10, 4))]).write.parquet(raw)
+    args = spark, archive, raw, folder, dt.date(2024, 1, 2)
+    monkeypatch.setattr(revisions, "write_partitions", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):  # the first run replaces the reports, then stops before its log
+        revisions.log_report_revisions(*args, dt.date(2024, 1, 2))
+    monkeypatch.undo()
+    october, first, second = dt.date(2023, 10, 4), dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    name = "human_vs_bot_activity"
+    assert rows_of(revisions.log_report_revisions(*args, dt.date(2024, 1, 4))) == sorted([
+        (second, name, first, "added", 0, 1, 1),
+        (dt.date(2024, 1, 3), name, october, "removed", 1, 0, 0),
+        (dt.date(2024, 1, 3), name, first, "revised", 1, 1, 1),
+        (dt.date(2024, 1, 3), name, second, "added", 0, 1, 1)], key=repr)
+
+
+def test_versions_are_compared_row_by_row(spark):
+    rows = lambda *values: spark.createDataFrame([(dt.date(2024, 1, d), v, i) for i, (d, v) in enumerate(values)],
+                                                 "day date, v string, computed_at long")
+    before, after = rows((1, None), (1, "a"), (2, "a"), (3, "a"), (3, "b")), rows((1, "a"), (1, None), (2, "a"), (2, "a"), (3, "a"))
+    assert rows_of(revisions.report_revisions(before, after, "day")) == [
+        (dt.date(2024, 1, 2), "revised", 1, 2, 0), (dt.date(2024, 1, 3), "revised", 2, 1, 0)]
