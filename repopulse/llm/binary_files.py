@@ -7,9 +7,18 @@ a known byte can therefore be written through it, one record a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FILE_BYTES = 1 << 28  # what a file holds on average at most; Spark's reader refuses files over 2 GB
+
+
+def partitions_needed(rows: DataFrame, size: Column, file_bytes: int = FILE_BYTES) -> list[int]:
+    """A partition count that keeps files small, for ``repartition``; empty if the session's own does."""
+    total = rows.agg(F.sum(size.cast("long"))).first()[0] or 0
+    needed = -(-total // file_bytes)
+    return [needed] if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+
 
 def write_records(records: DataFrame, column: str, path: str, last_byte: str) -> None:
     """Write a binary column; each record must end in ``last_byte``, which the writer adds."""

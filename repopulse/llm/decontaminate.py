@@ -7,13 +7,17 @@ and compared word by word.  With windows of thirteen words most of a document is
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repopulse.session import cut_lineage
+
 #: Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
 WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -24,46 +28,77 @@ def words_of(text: str | bytes | None) -> list[bytes]:
 
 
 class WordSearch:
-    """Finds any of many word sequences in a text; ``patterns`` maps them to what they mean."""
+    """Finds test strings in a text: every ``window`` of an item's words, or items that are shorter whole.
+
+    Items are kept once, as words.  A test string is only a place in its item, listed under the hash of
+    its words, so memory grows with the items' words and not with the words of all their windows.
+    """
 
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[str]]):
-        self.shortest = min(map(len, patterns))
+    def __init__(self, items: list[tuple[str | None, tuple[bytes, ...]]], window: int):
+        self.items = items
+        self.lengths = sorted({min(len(words), window) for _, words in items})
+        self.shortest = self.lengths[0]
         self.block = min(2, self.shortest)
         self.furthest = self.shortest - self.block + 1
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.endings: dict[tuple[bytes, ...], dict[int, dict]] = defaultdict(lambda: defaultdict(dict))
-        for words, meaning in patterns.items():
-            for end in range(self.block, self.shortest + 1):
+        self.places: dict[int, int | list[int]] = {}
+        for n, (_, words) in enumerate(items):
+            last = max(len(words) - window, 0)
+            for end in range(self.block, last + self.shortest + 1):
                 block = words[end - self.block:end]
-                self.shift[block] = min(self.shift.get(block, self.furthest), self.shortest - end)
-            self.endings[block][len(words)][words] = meaning
+                self.shift[block] = min(self.shift.get(block, self.furthest), max(self.shortest - end, 0))
+            for start in range(last + 1):
+                self._list(hash(words[start:start + window]), n << 32 | start)
+
+    def _list(self, key: int, place: int) -> None:
+        known = self.places.setdefault(key, place)
+        if isinstance(known, list):
+            known.append(place)
+        elif known != place:
+            self.places[key] = [known, place]
 
     def find(self, words: tuple[bytes, ...]) -> Iterator[tuple[int, int, set[str]]]:
-        """(start, end, meaning) of every occurrence, by start."""
+        """(start, end, ids of the items) of every occurrence, by start; items without an id are not named."""
         shift, size, end = self.shift, self.block, self.shortest
         while end <= len(words):
-            block = words[end - size:end]
-            jump = shift.get(block, self.furthest)
+            jump = shift.get(words[end - size:end], self.furthest)
             if jump:
                 end += jump
                 continue
             start = end - self.shortest
-            for length, strings in self.endings[block].items():
-                if (meaning := strings.get(words[start:start + length])) is not None:
-                    yield start, start + length, meaning
+            for length in self.lengths:
+                there = words[start:start + length]
+                places = self.places.get(hash(there)) if len(there) == length else None
+                if places is None:
+                    continue
+                same = [item_id for item_id, item, at in (
+                    (*self.items[p >> 32], p & 0xFFFFFFFF) for p in (places if isinstance(places, list) else [places]))
+                    if item[at:at + length] == there]
+                if same:
+                    yield start, start + length, {item_id for item_id in same if item_id is not None}
             end += 1
 
 
 def build_searches(items: list[tuple[str | None, str | None]], window: int) -> list[WordSearch]:
     """One search for whole windows and one for items shorter than a window, if there are any."""
-    patterns: dict[bool, dict[tuple[bytes, ...], set[str]]] = defaultdict(dict)
+    shared: dict[bytes, bytes] = {}
+    kinds: dict[bool, list[tuple[str | None, tuple[bytes, ...]]]] = defaultdict(list)
     for item_id, text in items:
-        words = tuple(words_of(text))
-        for start in range(max(len(words) - window, 0) + 1 if words else 0):
-            found = patterns[len(words) < window].setdefault(words[start:start + window], set())
-            if item_id is not None:
-                found.add(item_id)
-    return [WordSearch(p) for p in patterns.values()]
+        words = tuple([shared.setdefault(w, w) for w in words_of(text)])
+        if words:
+            kinds[len(words) < window].append((item_id, words))
+    return [WordSearch(found, window) for found in kinds.values()]
+
+
+_BUILT: dict[str, list[WordSearch]] = {}
+
+
+def _searches_of(block: str, items: Broadcast, window: int) -> list[WordSearch]:
+    """The searches of a block of items, built once a process; those of the block before are dropped."""
+    if block not in _BUILT:
+        _BUILT.clear()
+        _BUILT[block] = build_searches(items.value, window)
+    return _BUILT[block]
 
 
 def _blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[list[tuple[str | None, str | None]]]:
@@ -81,11 +116,11 @@ def _blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[list[tuple[str |
 
 def _passages(text: Column, items: list[tuple[str | None, str | None]], window: int) -> Column:
     """Per text: number of words, word ranges that test strings cover, items they come from."""
-    shipped = SparkSession.active().sparkContext.broadcast(items)
+    shipped, block = SparkSession.active().sparkContext.broadcast(items), uuid.uuid4().hex
 
     @F.arrow_udf("struct<n_words:long,starts:array<long>,ends:array<long>,items:array<string>>")
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        searches = build_searches(shipped.value, window)
+        searches = _searches_of(block, shipped, window)
         for column in columns:
             rows = []
             for data in column.cast(pa.binary()).to_pylist():
@@ -115,12 +150,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     An item is found if ``window`` of its consecutive words stand in the document, or all of
     them if it has fewer; every document word inside such a passage is hit.  A document is
     contaminated if a twentieth of its words or more are.  Benchmark items go out in blocks of
-    at most ``block_bytes``, each searched in the same pass over the documents, so a large
-    benchmark needs no join.  Null texts have no words; items with a null id count for n_hit
+    at most ``block_bytes``, each searched in a pass of its own over the documents: a process holds
+    the index of one block, however large the benchmark is, and no join is needed.  Null texts have no words; items with a null id count for n_hit
     but are not listed; an item id that occurs twice is listed once.
     """
     parts = []
     for k, items in enumerate(_blocks(benchmark, block_bytes)):
+        if k:
+            docs = cut_lineage(docs)
         parts.append(f"__passages_{k}")
         docs = docs.withColumn(parts[-1], _passages(F.col("text"), items, window))
     spans = F.array_sort(F.flatten(F.array(*[

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.llm.binary_files import read_files, write_records
+from repopulse.llm.binary_files import partitions_needed, read_files, write_records
 from repopulse.llm.tokenizing import TextEncoder
 
 NO_ID = -(1 << 63)
@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     """Write the ids of all ``docs`` (doc_id, text) in ascending doc_id order; bytes of an id.
 
     Every document ends with ``end_id``; a null text has only that.  Documents without an id
-    come first.  Each file holds a range of ids, and file names are in the order of the ranges.
+    come first.  Each file holds a range of ids, and the numbers in file names are in the order of the ranges.
     """
     source = docs.sparkSession.sparkContext.broadcast(tokenizer)
     width = TextEncoder.load(tokenizer).id_type.itemsize
@@ -67,7 +67,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                     frame(struct.pack("<q", NO_ID if n is None else n) + ids + end)
                     for n, ids in zip(names, found)], pa.binary())], ["record"])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    ordered = (docs.repartitionByRange(*partitions_needed(docs, F.octet_length("text")), "doc_id")
+               .sortWithinPartitions("doc_id"))
     write_records(ordered.mapInArrow(pack, "record binary"), "record", path, "\n")
     return width
 
@@ -99,7 +101,7 @@ def build_index(spark: SparkSession, path: str, id_bytes: int) -> DataFrame:
     found = read_files(spark, path).mapInArrow(scan, INDEX_SCHEMA)
     # One row per file is left to order, so a single task is enough.
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(F.split("file", "-")[1].cast("long")).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("earlier"))
     return (found.join(F.broadcast(files), "file")
             .select("doc_id", "file", "position", "bytes", (F.col("earlier") + F.col("in_file")).alias("start"),

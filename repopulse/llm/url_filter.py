@@ -104,7 +104,10 @@ def score_urls(urls: DataFrame) -> tuple[DataFrame, float]:
     lies below as of blocked ones above.  Without examples of both verdicts it is zero.
     """
     held = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    urls = cut_lineage(urls.select("url", "n", "allowed", F.monotonically_increasing_id().alias("id")))
+    # URLs are small but their n-grams are not, so they are dealt to as many tasks as there may be.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = cut_lineage(urls.select("url", "n", "allowed").repartition(tasks, "url")
+                       .withColumn("id", F.monotonically_increasing_id()))
     ratios = gram_ratios(cut_lineage(count_grams(urls.withColumn("allowed", F.when(~held, F.col("allowed"))))))
     sums = (urls.where(F.col("allowed").isNull() | held).select("id", F.explode(_grams(F.col("url"))).alias("gram"))
             .join(ratios, "gram").groupBy("id").agg(F.avg("ratio").alias("score")))

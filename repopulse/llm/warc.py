@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.binary_files import read_files, write_records
+from repopulse.llm.binary_files import partitions_needed, read_files, write_records
 
 VERSION = b"WARC/1.1"
 MEMBER = b"\x1f\x8b\x08"
@@ -160,6 +160,8 @@ def write_archive(pages: DataFrame, path: str) -> None:
         F.col("page_id").cast("string").alias("page_id"), "url",
         F.when(F.col("first_id") < F.col("page_id"), F.col("first_id").cast("string")).alias("refers_to"),
         "digest", "payload")
+    if more := partitions_needed(rows, F.octet_length("payload")):
+        linked = linked.repartition(*more)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import _norm, duck_rows
-from repopulse.llm import chat, jobs, packing, token_files, url_filter, warc
+from repopulse.llm import binary_files, chat, jobs, packing, token_files, url_filter, warc
 from repopulse.llm.tokenizing import TextEncoder, read_tokenizer
 from repopulse.session import new_run_dir
 
@@ -225,6 +225,19 @@ def test_token_files_hold_every_document_in_order(spark, data_root):
         start += len(ids)
 
 
+def test_many_small_files_keep_the_order(spark, monkeypatch):
+    docs = spark.range(300).select((299 - F.col("id")).alias("doc_id"), F.repeat(F.lit("a "), F.col("id").cast("int")).alias("text"))
+    sizes = F.octet_length("text")
+    assert binary_files.partitions_needed(docs, sizes) == []
+    assert binary_files.partitions_needed(docs, sizes, 1000) == [90]
+    monkeypatch.setattr(token_files, "partitions_needed", lambda *_: [40])
+    path = new_run_dir(spark, "test")
+    index = token_files.build_index(spark, path, token_files.write_token_files(
+        docs, jobs.tokenizer_file("byte_bpe_50k.json"), path)).orderBy("doc_id").collect()
+    assert len({r["file"] for r in index}) > 20
+    assert [r["start"] for r in index] == [sum(r["n_tokens"] for r in index[:i]) for i in range(300)]
+
+
 def test_records_are_read_by_position_and_damage_is_noticed(spark):
     docs = spark.createDataFrame([(3, "c c"), (1, "a"), (None, "n"), (2, None)], "doc_id long, text string")
     path = new_run_dir(spark, "test")
