@@ -45,7 +45,7 @@ def spark() -> SparkSession:
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="repopulse-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="repopulse-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
