@@ -114,10 +114,10 @@ MIX_COLUMNS = ("push_share", "pull_share", "issue_share", "create_share", "fork_
 
 
 def repo_event_mix(classified: DataFrame) -> DataFrame:
-    """Per repository: event count and the share of each wanted event type."""
+    """Per repository: event count and the share of each wanted event type, 0 if no event has a type."""
     return classified.groupBy("repo_name").agg(
         F.count(F.lit(1)).alias("events"),
-        *[F.avg((F.col("event_type") == t).cast("double")).alias(name) for name, t in zip(
+        *[F.coalesce(F.avg((F.col("event_type") == t).cast("double")), F.lit(0.0)).alias(name) for name, t in zip(
             MIX_COLUMNS, ("PushEvent", "PullRequestEvent", "IssuesEvent", "CreateEvent", "ForkEvent"))],
     )
 

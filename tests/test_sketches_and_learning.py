@@ -103,6 +103,14 @@ def test_clusters_cover_every_repository(spark, sf01_dir):
     assert clusters.select("cluster").distinct().count() > 1
 
 
+def test_clusters_keep_repositories_without_event_types(spark):
+    rows = [("o/a", None), ("o/a", None), ("o/b", "PushEvent"), ("o/b", None), ("o/c", "ForkEvent")]
+    mix = learning.repo_event_mix(spark.createDataFrame(rows, "repo_name string, event_type string"))
+    clusters = {r.repo_name: r for r in learning.repo_activity_clusters(mix, k=2).collect()}
+    assert {name: (r.events, *r[3:]) for name, r in clusters.items()} == {
+        "o/a": (2, 0, 0, 0, 0, 0), "o/b": (2, 1, 0, 0, 0, 0), "o/c": (1, 0, 0, 0, 0, 1)}
+
+
 def test_forecast_backtest(spark, sf01_dir):
     report = marts.human_vs_bot_report(spark, sf01_dir)
     first = dt.date(2024, 3, 18)
