@@ -25,7 +25,7 @@ from repopulse.functions.rules import parse_event_id
 from repopulse.operators.staging import PARTITION_DATE_COLUMN, lookback_start
 from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
 from repopulse.session import cut_lineage
-from repopulse.sources.catalog import raw_events_by_day
+from repopulse.sources.catalog import RAW_CLUSTER_COLUMNS, raw_events_by_day
 from repopulse.sources.id_ranges import days_that_may_match, note_id_ranges, on_days
 from repopulse.sources.raw_loads import read_loads
 from repopulse.sources.sinks import (
@@ -126,18 +126,22 @@ def _finish_move(spark: SparkSession, raw_path: str, archive_path: str, moving:
 
 
 def _rewrite_without(spark: SparkSession, table: DataFrame, erased: Column, path: str, partitions: list[str]) -> None:
-    """Write the partitions that hold ``erased`` rows again without them; others keep their files."""
-    touched = [tuple(r) for r in table.where(erased).select(*partitions).distinct().collect()]
+    """Write the partitions that hold ``erased`` rows again without them; others keep their files.
+
+    Spark puts the new files in place after all rows are read, so a partition can replace itself.
+    Each task writes the partitions it reads, in their order of repository and login.
+    """
+    gone = F.coalesce(erased, F.lit(False))
+    counts = table.groupBy(*partitions).agg(F.count_if(gone).alias("gone"), F.count_if(~gone).alias("kept"))
+    touched = {tuple(r)[:-1]: r["kept"] for r in counts.where("gone > 0").drop("gone").collect()}
     if not touched:
         return
     here = reduce(lambda a, b: a | b, [reduce(lambda a, b: a & b, [
         F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(partitions, values)]) for values in touched])
-    kept = cut_lineage(table.where(here & ~F.coalesce(erased, F.lit(False))))
-    (kept.repartition(*partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
-    filled = {tuple(r) for r in kept.select(*partitions).distinct().collect()}
+    (table.where(here & ~gone).sortWithinPartitions(*partitions, *RAW_CLUSTER_COLUMNS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
     *outer, last = partitions
-    for values in set(touched) - filled:
+    for values in [v for v, kept in touched.items() if not kept]:
         folder = "/".join([path.rstrip("/"), *[f"{c}={v}" for c, v in zip(outer, values)]])
         empty_partitions(spark, folder, last, [values[-1]], RAW_EVENT_SCHEMA)
 

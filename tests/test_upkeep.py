@@ -164,6 +164,14 @@ def test_erased_accounts_leave_no_row_in_any_file(spark):
     assert not {f for f in untouched if "01-01" in f} & _all_files(targets.lake_path)
 
 
+def test_erasure_stores_no_copy_of_the_rows_it_keeps(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="upkeep-") + "/raw_events"
+    store_load(raw_df(spark, [_event(1, 1), ("2", "PushEvent", "eve", 5, "o/a", 10, ts(2024, 1, 1))]), path, "initial")
+    monkeypatch.setattr(maintenance, "cut_lineage", lambda *_: pytest.fail("rows were copied"))
+    maintenance.erase_accounts(spark, path, f"{path}-no-lake", [5])
+    assert [r["id"] for r in scan_raw_events(spark, path).collect()] == ["1"]
+
+
 def _all_files(path):
     return set(glob.glob(f"{path}/**/*.parquet", recursive=True))
 
