@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -105,16 +105,26 @@ def daily_refresh_run(spark: SparkSession, raw: DataFrame, as_of: dt.date, work_
     one row per rebuilt report, none for an empty ``models``: its stored row count
     and date span.
     """
-    selected = [m for m in REPORTS if models is None or m in models]
-    unknown = set(models or ()) - set(REPORTS)
-    if unknown:
-        raise ValueError(f"unknown report names: {sorted(unknown)}")
+    selected = selected_reports(models)
     staged, nulls = store_staged(stage_events(raw, as_of), f"{work_dir}/staged_events")
-    builders = {
+    return replace_reports(spark, staged, nulls, {
         "most_active_repos": lambda: repos.most_active_repos(staged),
         "human_vs_bot_activity": lambda: contributors.human_vs_bot_activity(staged),
-    }
+    }, as_of, work_dir, selected)
+
+
+def selected_reports(models: Sequence[str] | None) -> list[str]:
+    """The named reports, all without names; unknown names are refused."""
+    unknown = set(models or ()) - set(REPORTS)
+    if unknown:
+        raise ValueError(f"unknown report names: {sorted(unknown)}")
+    return [m for m in REPORTS if models is None or m in models]
+
 
+def replace_reports(spark: SparkSession, staged: DataFrame, nulls: dict[str, int],
+                     builders: dict[str, Callable[[], DataFrame]], as_of: dt.date, work_dir: str,
+                     selected: Sequence[str]) -> DataFrame:
+    """Replace the selected reports and log the quality of the staged rows, as concurrent jobs."""
     def rebuild(name: str) -> DataFrame:
         date_col, cluster_by, _ = REPORT_LAYOUT[name]
         path = f"{work_dir}/{name}"

@@ -13,12 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repopulse.plans.changed_days import refresh_changed_days
 from repopulse.plans.ingest import targets_in
-from repopulse.plans.refresh import REPORT_LAYOUT, REPORTS, daily_refresh_run, read_report
-from repopulse.plans.runs import run_schedule_day
-from repopulse.sources.raw_loads import adopt_raw_table, read_loads
+from repopulse.plans.refresh import REPORT_LAYOUT, REPORTS, read_report
+from repopulse.plans.runs import raw_with_appended, run_schedule_day
 from repopulse.sources.sinks import path_exists, read_partitioned, write_partitions
-from repopulse.sources.tables import scan_raw_events
 
 REVISION_SCHEMA = ("report string, report_date date, change string, rows_before long, rows_after long, "
                    "rows_changed long, run_day date")
@@ -69,11 +68,9 @@ def log_report_revisions(spark: SparkSession, archive_path: str, raw_path: str,
 
     The first run is compared with the reports as of the day before it, from the raw table alone.
     """
-    targets = targets_in(folder)
-    adopt_raw_table(spark, scan_raw_events(spark, raw_path), targets.raw_append_path)
     if not path_exists(spark, f"{folder}/published_before/{first_run}/{REPORTS[-1]}/_SUCCESS"):
-        daily_refresh_run(spark, read_loads(spark, targets.raw_append_path), first_run - dt.timedelta(days=1),
-                          f"{folder}/reports")
+        refresh_changed_days(spark, raw_with_appended(spark, raw_path, targets_in(folder)),
+                             first_run - dt.timedelta(days=1), f"{folder}/reports")
     for n in range((last_run - first_run).days + 1):
         run_day_with_revisions(spark, archive_path, raw_path, folder, first_run + dt.timedelta(days=n))
     return read_revisions(spark, folder)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from helpers import archive_df, raw_df, rows_of, ts
 from repopulse.operators import contributors, repos
+from repopulse.operators.quality import quality_report
 from repopulse.operators.staging import stage_events
 from repopulse.plans import ingest, maintenance, revisions, runs
+from repopulse.plans.changed_days import refresh_changed_days
 from repopulse.plans.refresh import read_quality_log, read_report
 from repopulse.schemas import RAW_COLUMNS, RUN_REQUEST_SCHEMA
 from repopulse.sources import id_ranges
@@ -241,6 +243,26 @@ def test_scheduled_reports_equal_a_build_from_scratch(spark):
     assert read_quality_log(spark, f"{folder}/reports/quality_report").count() == 15
 
 
+def test_a_repeated_refresh_stages_changed_days_only(spark):
+    folder = tempfile.mkdtemp(prefix="upkeep-")
+    busy = [_event(10 * day + i, day, login=f"u{i}") for day in (1, 2, 3, 4) for i in range(6)]
+    # Then the 1st leaves the lookback, the 2nd loses an event, and the 3rd gets one that the 4th has as well.
+    later = [r for r in busy if r != _event(20, 2, login="u0")] + [_event(40, 3), _event(40, 3)]
+    for rows, as_of, staged_days in ((busy, dt.date(2024, 3, 31), {1, 2, 3, 4}), (later, dt.date(2024, 4, 1), {2, 3}),
+                                     (later, dt.date(2024, 4, 1), set())):
+        before = set(glob.glob(f"{folder}/days/staged_events/*"))
+        refresh_changed_days(spark, raw_df(spark, rows), as_of, folder)
+        new = set(glob.glob(f"{folder}/days/staged_events/*")) - before
+        assert {r["event_date"].day for path in new for r in spark.read.parquet(path).collect()} == staged_days
+        staged = stage_events(raw_df(spark, rows), as_of)
+        for name, built in (("most_active_repos", repos.most_active_repos(staged)),
+                            ("human_vs_bot_activity", contributors.human_vs_bot_activity(staged))):
+            stored = read_report(spark, f"{folder}/{name}", name).drop("computed_at")
+            assert stored.count() and rows_of(stored) == rows_of(built.select(*stored.columns))
+        log = read_quality_log(spark, f"{folder}/quality_report").where(F.col("run_day") == F.lit(as_of))
+        assert rows_of(log.select("rule", "failures", "passed")) == rows_of(quality_report(staged))
+
+
 def test_revised_report_dates_are_logged_even_if_a_run_is_stopped(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="upkeep-")
     # The shard of the 2nd brings a late event of the 1st; the row of October leaves the lookback on the 3rd.
