@@ -28,7 +28,7 @@ from repopulse.functions.rules import is_wanted_type
 from repopulse.operators.ingest import flatten_archive_events, limit_per_day
 from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
 from repopulse.sources.archive import scan_archive, scan_archive_files
-from repopulse.sources.raw_loads import has_load, store_load
+from repopulse.sources.raw_loads import load_names, store_load
 from repopulse.sources.sinks import empty_partitions, path_exists, read_partitioned, write_partitions
 
 log = logging.getLogger(__name__)
@@ -124,6 +124,21 @@ def _load_days(rows_of: Callable[[dt.date], DataFrame], targets: IngestTargets,
         return {day for day, done in zip(days, pool.map(load, days)) if not done}
 
 
+def wanted_per_day(spark: SparkSession, archive_path: str, days: list[str],
+                   source_format: str = "table") -> dict[dt.date, int]:
+    """How many wanted rows each of the given shard days has; days without a shard are absent."""
+    shards = read_shards(spark, archive_path, days, source_format)
+    return {r["source_date"]: r["wanted"] for r in shards.groupBy("source_date")
+            .agg(F.count_if(is_wanted_type("type")).alias("wanted")).collect()}
+
+
+def ledger_entry(targets: IngestTargets, day: dt.date, kept: int | None, to_lake: bool, failed: bool = False) -> tuple:
+    """A day's ledger row; ``kept`` is None for a day without a shard."""
+    if failed or not kept:
+        return day, "failed" if failed else "missing" if kept is None else "empty", 0, None
+    return day, "loaded", kept, f"{targets.lake_path.rstrip('/')}/date={day}" if to_lake else None
+
+
 def ingest_archive_range(spark: SparkSession, archive_path: str, targets: IngestTargets,
                          start: str, end: str, row_limit: int | None = None,
                          to_lake: bool = True, to_table: bool = True,
@@ -143,9 +158,7 @@ def ingest_archive_range(spark: SparkSession, archive_path: str, targets: Ingest
     kept = kept_shard_rows(spark, archive_path, day_texts, row_limit, source_format)
 
     # What this load keeps of each day: the lake may hold rows of earlier loads.
-    wanted = {r["source_date"]: r["wanted"] for r in
-              read_shards(spark, archive_path, day_texts, source_format).groupBy("source_date")
-              .agg(F.count_if(is_wanted_type("type")).alias("wanted")).collect()}
+    wanted = wanted_per_day(spark, archive_path, day_texts, source_format)
     counts = {day: min(n, row_limit or n) for day, n in wanted.items()}
 
     present, gone = [d for d, n in counts.items() if n], [d for d, n in counts.items() if not n]
@@ -159,16 +172,12 @@ def ingest_archive_range(spark: SparkSession, archive_path: str, targets: Ingest
                 return scan_lake(spark, targets.lake_path, day, day)
             return kept_shard_rows(spark, archive_path, [f"{day:%Y%m%d}"], row_limit, source_format)
 
-        emptied = [d for d in gone if has_load(spark, targets.raw_append_path, targets.load_of(d))]
+        stored = load_names(spark, targets.raw_append_path)
+        emptied = [d for d in gone if targets.load_of(d) in stored]
         failed |= _load_days(rows_of, targets, [d for d in present if d not in failed] + emptied)
 
-    def entry(day: dt.date) -> tuple:
-        if day in failed or not counts.get(day):
-            return day, "failed" if day in failed else "empty" if day in counts else "missing", 0, None
-        folder = f"{targets.lake_path.rstrip('/')}/date={day}" if to_lake else None
-        return day, "loaded", counts[day], folder
-
-    ledger = spark.createDataFrame([entry(day) for day in days], LEDGER_SCHEMA)
+    ledger = spark.createDataFrame(
+        [ledger_entry(targets, day, counts.get(day), to_lake, day in failed) for day in days], LEDGER_SCHEMA)
     ledger.coalesce(1).write.mode("overwrite").parquet(targets.ledger_path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(targets.ledger_path)
 
@@ -194,15 +203,15 @@ def ingest_in_steps(spark: SparkSession, archive_path: str, targets: IngestTarge
         yield ledger
 
 
-def ingest_run_summary(ledger: DataFrame, start: str, end: str) -> DataFrame:
-    """One row of run statistics from a ledger.
+def summarise_runs(ledger: DataFrame, *run: str) -> DataFrame:
+    """Run statistics from a ledger, one row per value of the columns ``run``, or a single one.
 
     Status is ``success`` when no day failed, ``failed`` when some day failed
     and none loaded, otherwise ``partial``.
     """
     loaded = F.col("status") == "loaded"
     failed = F.col("status").isin("missing", "failed")
-    stats = ledger.agg(
+    stats = ledger.groupBy(*run).agg(
         F.coalesce(F.sum(F.when(loaded, F.col("rows_kept"))), F.lit(0)).cast("long").alias("rows_ingested"),
         F.count_if(loaded).cast("long").alias("days_processed"),
         F.count_if(failed).cast("long").alias("days_failed"),
@@ -211,6 +220,11 @@ def ingest_run_summary(ledger: DataFrame, start: str, end: str) -> DataFrame:
     status = (F.when(F.col("days_failed") == 0, F.lit("success"))
               .when(F.col("days_processed") == 0, F.lit("failed"))
               .otherwise(F.lit("partial")))
-    return stats.select(F.lit(start).alias("start_date"), F.lit(end).alias("end_date"),
-                        "rows_ingested", "days_processed", "days_failed", "locations",
-                        status.alias("status"))
+    return stats.withColumn("status", status)
+
+
+def ingest_run_summary(ledger: DataFrame, start: str, end: str) -> DataFrame:
+    """One row of run statistics from the ledger of ``start``..``end``."""
+    return summarise_runs(ledger).select(
+        F.lit(start).alias("start_date"), F.lit(end).alias("end_date"),
+        "rows_ingested", "days_processed", "days_failed", "locations", "status")

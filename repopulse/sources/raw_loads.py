@@ -11,9 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from repopulse.schemas import RAW_EVENT_SCHEMA
-from repopulse.sources.catalog import raw_events_by_day
-from repopulse.sources.sinks import path_exists, read_partitioned, replace_table
+from repopulse.functions.dates import utc_date
+from repopulse.schemas import RAW_COLUMNS, RAW_EVENT_SCHEMA
+from repopulse.sources.catalog import RAW_CLUSTER_COLUMNS, raw_events_by_day
+from repopulse.sources.sinks import (
+    folders_in,
+    path_exists,
+    read_partitioned,
+    replace_table,
+    spread_by_range,
+    write_partitions,
+)
 
 FIRST_LOAD = "initial"
 LOADS_SCHEMA = T.StructType(RAW_EVENT_SCHEMA.fields + [
@@ -29,6 +37,17 @@ def store_load(rows: DataFrame, path: str, load: str) -> None:
     replace_table(raw_events_by_day(rows), _folder(path, load), "event_date")
 
 
+def store_new_loads(rows: DataFrame, path: str) -> None:
+    """Store the rows of several loads at once; column ``load`` names each row's load, none of them stored before."""
+    dated = rows.select(*RAW_COLUMNS, "load", utc_date("created_at").alias("event_date"))
+    write_partitions(spread_by_range(dated, "load", ("event_date", *RAW_CLUSTER_COLUMNS)), path, ("load", "event_date"))
+
+
+def load_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of all loads that the table has rows of, or had some."""
+    return {name.removeprefix("load=") for name in folders_in(spark, path)}
+
+
 def has_load(spark: SparkSession, path: str, load: str) -> bool:
     """Whether the load was stored to its end."""
     return path_exists(spark, f"{_folder(path, load)}/_SUCCESS")

@@ -41,9 +41,12 @@ def spread_by_range(df: DataFrame, partition_by: str, cluster_by: Sequence[str])
             .sortWithinPartitions(partition_by, *cluster_by))
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: str,
+def write_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str],
                      cluster_by: Sequence[str] = ()) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
+
+    ``cluster_by`` needs a single partition column.
+    """
     if cluster_by:
         df = _clustered(df, partition_by, cluster_by)
     (df.write.mode("overwrite")
@@ -90,6 +93,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(files.exists(location))
 
 
+def folders_in(spark: SparkSession, path: str) -> set[str]:
+    """Names of what lies directly below a location; none if it does not exist."""
+    files, location = _file_system(spark, path)
+    return {f.getPath().getName() for f in files.listStatus(location)} if files.exists(location) else set()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a location exists and is a folder; a name pattern is neither."""
     files, location = _file_system(spark, path)

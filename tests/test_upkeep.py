@@ -17,11 +17,11 @@ from repopulse.operators.quality import quality_report
 from repopulse.operators.staging import stage_events
 from repopulse.plans import ingest, maintenance, revisions, runs
 from repopulse.plans.changed_days import refresh_changed_days
-from repopulse.plans.refresh import read_quality_log, read_report
+from repopulse.plans.refresh import REPORTS, read_quality_log, read_report
 from repopulse.schemas import RAW_COLUMNS, RUN_REQUEST_SCHEMA
 from repopulse.sources import id_ranges
 from repopulse.sources.catalog import create_tables, load_table
-from repopulse.sources.raw_loads import store_load
+from repopulse.sources.raw_loads import read_loads, store_load
 from repopulse.sources.tables import scan_raw_events
 
 
@@ -210,6 +210,36 @@ def test_requests_run_in_order_and_repair_completes_their_days(spark):
     assert runs.repair_incomplete_days(spark, archive, raw, targets).where("repaired").count() == 0
 
 
+def test_requests_run_together_end_as_if_run_one_by_one(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="upkeep-")
+    archive = _archive(spark, folder, [(day, 10 * day + i % 7, "PushEvent") for day in (1, 2, 3) for i in range(9)] + [(4, 1, "WatchEvent")])
+    raw = f"{folder}/raw_events.parquet"
+    raw_df(spark, [_event(1, 1), _event(900, 2, "o/b", "my-bot")]).write.parquet(raw)
+    requests = spark.createDataFrame([(i, ts(2024, 1, 9 + i), first, last, None, limit, lake, table, models) for
+                                      i, first, last, limit, lake, table, models in [
+        (1, "20240101", "20240102", None, True, True, None),
+        (2, "20240102", "20240104", 4, True, False, None),
+        (3, "20240102", "20240103", 2, False, True, "most_active_repos"),
+        (4, "20240103", "20240103", 5, True, True, "human_vs_bot_activity"),
+        (5, "20240103", "20240104", None, False, True, "")]], RUN_REQUEST_SCHEMA)
+    refresh, built, ends = runs.refresh_changed_days, [], []
+    monkeypatch.setattr(runs, "refresh_changed_days", lambda *args: built.append(args[-1]) or refresh(*args))
+
+    def end_of(place):
+        outcome = rows_of(runs.run_load_requests(spark, requests, archive, raw, place))
+        targets = ingest.targets_in(place)
+        reports = [read_report(spark, f"{place}/reports/{name}", name).drop("computed_at") for name in REPORTS]
+        return [outcome, *map(rows_of, [ingest.read_lake(spark, targets.lake_path),
+                                        read_loads(spark, targets.raw_append_path), *reports])]
+
+    ends.append(end_of(f"{folder}/together"))
+    assert built == [["most_active_repos"], ["human_vs_bot_activity"]]  # each once, for the last request that names it
+    monkeypatch.setattr(runs, "_run_together", lambda *_: 1 / 0)
+    ends.append(end_of(f"{folder}/one_by_one"))
+    assert len(built) == 6 and all(ends[0]) and ends[0] == ends[1]
+    assert end_of(f"{folder}/together") == ends[0]  # run again, nothing is doubled
+
+
 def test_repair_appends_each_missing_row_once(spark):
     folder = tempfile.mkdtemp(prefix="upkeep-")
     archive = _archive(spark, folder, [(1, 11, "PushEvent"), (1, 11, "PushEvent"), (2, 21, "PushEvent")])
