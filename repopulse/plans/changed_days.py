@@ -5,6 +5,9 @@ counts, its contributor rows and its null counts.  Each refresh stores those of
 batch and then an index that names the batch holding each day's latest version.  Both reports
 are replaced from these summaries.
 
+Rolling sums need the days of a repository together, and repeated ids the days of an id.  Those two tables are kept
+in buckets of their key, so a refresh reads them group by group and shuffles none of their rows again.
+
 A changed day is recognised by a digest of its raw rows, whatever changed them: late events, a load
 that was repeated, rows that were erased.  The index is written after the batch, so a
 refresh that was stopped leaves the days it had not finished to the next one.
@@ -13,6 +16,7 @@ refresh that was stopped leaves the days it had not finished to the next one.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,14 +29,28 @@ from repopulse.operators import contributors, repos
 from repopulse.operators.quality import REQUIRED_COLUMNS, null_counts
 from repopulse.operators.staging import filter_lookback, run_stamp, stage_events
 from repopulse.plans.maintenance import restrict_to_dates
-from repopulse.plans.refresh import REPORT_LAYOUT, replace_reports, selected_reports
+from repopulse.plans.refresh import DAILY_COUNTS_SCHEMA, REPORT_LAYOUT, replace_reports, selected_reports
 from repopulse.schemas import RAW_COLUMNS
 from repopulse.sources.sinks import path_exists, read_partitioned
 
 INDEX_SCHEMA = ", ".join(["day date", "row_count long", "high long", "low long", "batch string",
                           *[f"{rule} long" for rule in REQUIRED_COLUMNS]])
 # Stored table: its column with the day.
-DAY_TABLES = {"staged_events": "event_date", "repo_counts": "metric_date", "contributor_days": "activity_date"}
+DAY_TABLES = {"staged_events": "event_date", "event_ids": "event_date", "counts_by_name": "metric_date",
+              "contributor_days": "activity_date"}
+# Stored table in buckets: its key and columns.
+BUCKETED = {"counts_by_name": ("repo_name", f"{DAILY_COUNTS_SCHEMA}, batch string"),
+            "event_ids": ("event_id", "event_id long, event_date date, batch string")}
+BUCKETS = 32
+
+
+def _bucketed_table(spark: SparkSession, folder: str, table: str) -> str:
+    """The catalog's name of a table in buckets; the catalog is what tells Spark of them."""
+    (key, columns), path = BUCKETED[table], f"{folder}/{table}"
+    name = f"{table}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {BUCKETS} BUCKETS LOCATION '{path}'")
+    return name
 
 
 def day_digests(raw: DataFrame) -> DataFrame:
@@ -45,9 +63,9 @@ def day_digests(raw: DataFrame) -> DataFrame:
 
 
 def _read_index(spark: SparkSession, folder: str) -> dict[dt.date, Row]:
-    if not path_exists(spark, f"{folder}/index/_SUCCESS"):
+    if not path_exists(spark, f"{folder}/latest_batches/_SUCCESS"):
         return {}
-    return {r["day"]: r for r in spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index").collect()}
+    return {r["day"]: r for r in spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/latest_batches").collect()}
 
 
 def _store_batch(spark: SparkSession, staged: DataFrame, folder: str, batch: str) -> dict[dt.date, Row]:
@@ -57,10 +75,15 @@ def _store_batch(spark: SparkSession, staged: DataFrame, folder: str, batch: str
 
     store(staged.withColumn("event_date", utc_date("created_at")), "staged_events")
     stored = spark.read.parquet(f"{folder}/staged_events/batch={batch}")
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        # Every refresh shuffles the counts by name; rows of a name side by side compress well on the way.
-        counts = repos.repo_daily_counts(stored).repartition("repo_name").sortWithinPartitions("repo_name", "metric_date")
-        summaries = [pool.submit(store, counts, "repo_counts"),
+
+    def store_in_buckets(rows: DataFrame, table: str) -> None:
+        name = _bucketed_table(spark, folder, table)
+        rows = rows.withColumn("batch", F.lit(batch)).select(*spark.table(name).columns)
+        rows.repartition(BUCKETS, BUCKETED[table][0]).write.insertInto(name)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        summaries = [pool.submit(store_in_buckets, repos.repo_daily_counts(stored), "counts_by_name"),
+                     pool.submit(store_in_buckets, stored.where(F.col("event_id").isNotNull()), "event_ids"),
                      pool.submit(store, contributors.human_vs_bot_activity(stored), "contributor_days")]
         nulls = {r["event_date"]: r for r in stored.groupBy("event_date").agg(*null_counts()).collect()}
         for done in summaries:
@@ -71,7 +94,12 @@ def _store_batch(spark: SparkSession, staged: DataFrame, folder: str, batch: str
 def _read_days(spark: SparkSession, folder: str, table: str, index: Sequence[tuple]) -> DataFrame:
     """The latest version of every day in the index."""
     latest = spark.createDataFrame([(r[0], r[4]) for r in index], f"{DAY_TABLES[table]} date, batch string")
-    rows = read_partitioned(spark, f"{folder}/{table}")
+    if table in BUCKETED:
+        name = _bucketed_table(spark, folder, table)
+        spark.catalog.refreshTable(name)
+        rows = spark.table(name)
+    else:
+        rows = read_partitioned(spark, f"{folder}/{table}")
     return rows.join(F.broadcast(latest), [DAY_TABLES[table], "batch"], "left_semi").drop("batch")
 
 
@@ -91,12 +119,12 @@ def refresh_changed_days(spark: SparkSession, raw: DataFrame, as_of: dt.date, wo
         nulls = _store_batch(spark, stage_events(restrict_to_dates(raw, sorted(changed)), as_of), folder, batch)
     index = [(*d, batch, *[nulls[d[0]][rule] for rule in REQUIRED_COLUMNS]) if d[0] in changed else tuple(known[d[0]])
              for d in digests]
-    spark.createDataFrame(index, INDEX_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/index")
+    spark.createDataFrame(index, INDEX_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/latest_batches")
 
     totals = {rule: sum(r[5 + i] for r in index) for i, rule in enumerate(REQUIRED_COLUMNS)}
-    return replace_reports(spark, _read_days(spark, folder, "staged_events", index), totals, {
+    return replace_reports(spark, _read_days(spark, folder, "event_ids", index), totals, {
         "most_active_repos": lambda: repos.repo_report_from_rolling(
-            repos.rolling_activity(_read_days(spark, folder, "repo_counts", index))),
+            repos.rolling_activity(_read_days(spark, folder, "counts_by_name", index))),
         "human_vs_bot_activity": lambda: _read_days(spark, folder, "contributor_days", index)
         .withColumn("computed_at", run_stamp()).select(*REPORT_LAYOUT["human_vs_bot_activity"][2]),
     }, as_of, work_dir, selected)

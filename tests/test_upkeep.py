@@ -15,7 +15,7 @@ from helpers import archive_df, raw_df, rows_of, ts
 from repopulse.operators import contributors, repos
 from repopulse.operators.quality import quality_report
 from repopulse.operators.staging import stage_events
-from repopulse.plans import ingest, maintenance, revisions, runs
+from repopulse.plans import changed_days, ingest, maintenance, revisions, runs
 from repopulse.plans.changed_days import refresh_changed_days
 from repopulse.plans.refresh import REPORTS, read_quality_log, read_report
 from repopulse.schemas import RAW_COLUMNS, RUN_REQUEST_SCHEMA
@@ -293,6 +293,29 @@ def test_a_repeated_refresh_stages_changed_days_only(spark):
         assert rows_of(log.select("rule", "failures", "passed")) == rows_of(quality_report(staged))
 
 
+def test_a_refresh_groups_kept_rows_without_a_shuffle(spark, monkeypatch):
+    folder, plans, replace = tempfile.mkdtemp(prefix="upkeep-"), [], changed_days.replace_reports
+
+    def note_plans(spark, ids, nulls, builders, *args):
+        for rows, key in ((builders["most_active_repos"](), "repo_name"), (quality_report(ids, nulls), "event_id")):
+            plans.append(f"hashpartitioning({key}" in rows._jdf.queryExecution().executedPlan().toString())
+        return replace(spark, ids, nulls, builders, *args)
+
+    monkeypatch.setattr(changed_days, "replace_reports", note_plans)
+    rows = [_event(20 * day + i, day) for day in (1, 2, 3) for i in range(12)]
+    for more in ([], [_event(20, 3), _event(99, 3)]):
+        refresh_changed_days(spark, raw_df(spark, rows + more), dt.date(2024, 1, 9), folder)
+        staged = stage_events(raw_df(spark, rows + more), dt.date(2024, 1, 9))
+        stored = read_report(spark, f"{folder}/most_active_repos", "most_active_repos").drop("computed_at")
+        assert stored.count() and rows_of(stored) == rows_of(repos.most_active_repos(staged).select(*stored.columns))
+        log = read_quality_log(spark, f"{folder}/quality_report")
+        assert rows_of(log.select("rule", "failures", "passed")) == rows_of(quality_report(staged))
+        for table in spark.catalog.listTables():  # the next refresh comes from a session with a new catalog
+            if table.name.startswith(("counts_by_name_", "event_ids_")):
+                spark.sql(f"DROP TABLE {table.name}")
+    assert plans == [False] * 4
+
+
 def test_revised_report_dates_are_logged_even_if_a_run_is_stopped(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="upkeep-")
     # The shard of the 2nd brings a late event of the 1st; the row of October leaves the lookback on the 3rd.
