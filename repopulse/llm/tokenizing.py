@@ -3,19 +3,52 @@
 The tokenizers library spends most of its time on words it has seen before.  ``TextEncoder``
 cuts a text where no token can reach across, and remembers the ids of the pieces; only new
 pieces go to the library.  The result equals encoding the whole text.
+
+The library takes longer to split a text for its model than to run the model.  With the settings
+of GPT-2 and CLIP, plain words (common letters, ASCII digits and punctuation) are therefore split
+here and given to the same model many at a time; all others take the library's whole path.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from itertools import chain, pairwise
 
 import numpy as np
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+# Latin, Cyrillic, kana, Han and Hangul letters that NFC keeps and whose lower case is among them.
+_LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u0400-\u0481\u048a-\u052f" \
+           "\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
+_MARKS = r"!-&(-/:-@\[-`{-~"  # no apostrophe: it may start a contraction
+_PLAIN = re.compile(rf"[{_LETTERS}0-9{_MARKS}]+(?:\n\n?[{_LETTERS}0-9{_MARKS}]+)*")
+_GPT2_RUNS = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|\n|\0")
+_CLIP_RUNS = re.compile(rf"[{_LETTERS}]+|[0-9]|[{_MARKS}]+|\0")
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_GPT2 = (None, {**_BYTE_LEVEL, "use_regex": True})
+_CLIP = (
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {
+            "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+        {**_BYTE_LEVEL, "use_regex": False}]})
 _LOADED: dict[tuple[int, int], TextEncoder] = {}
 
 
+def _byte_letters() -> str:
+    """The visible characters that stand for the bytes 0 to 255 in byte-level vocabularies."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return "".join(chr(b if b in shown else 256 + hidden.index(b)) for b in range(256))
+
+
+_BYTE_LETTERS = _byte_letters()
+_SPLIT_LETTERS = _BYTE_LETTERS.replace(_BYTE_LETTERS[ord("\r")], " ")  # carriage returns stand between runs
+
+
 def read_tokenizer(path: str) -> str:
     """Contents of a ``tokenizers`` JSON file, to be shipped to the executors."""
     with open(path, encoding="utf-8") as file:
@@ -31,7 +64,7 @@ class TextEncoder:
 
     def __init__(self, source: str, remembered: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.encode_special_tokens = True
@@ -40,6 +73,17 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
         self._space = " " if self._encode([" a"]) != self._encode(["a"]) else ""
 
+        settings = json.loads(source)
+        layout = settings["normalizer"], settings["pre_tokenizer"]
+        self._runs = _GPT2_RUNS if layout == _GPT2 else _CLIP_RUNS if layout == _CLIP else None
+        if settings["model"]["type"] != "BPE" or not all(t["special"] for t in settings["added_tokens"]):
+            self._runs = None
+        if self._runs:
+            self._model = Tokenizer(self._tokenizer.model)
+            self._model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            stop = self._model.encode(_BYTE_LETTERS[0]).ids
+            self._runs, self._stop = (self._runs, stop[0]) if len(stop) == 1 else (None, None)
+
     @classmethod
     def load(cls, source: str) -> TextEncoder:
         """The encoder of this process for these contents, built on first use."""
@@ -52,6 +96,16 @@ class TextEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.id_type).tobytes() for e in found]
 
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        """The ids of plain words, each with the space before it where that counts."""
+        text = self._space + f"\0{self._space}".join(words) + "\0"
+        runs = self._runs.findall(text.lower() if self._runs is _CLIP_RUNS else text)
+        shown = "\r".join(runs).encode().decode("latin-1").translate(_SPLIT_LETTERS)
+        ids = np.array(self._model.encode_batch_fast([shown])[0].ids, self.id_type)
+        data, size = ids.tobytes(), self.id_type.itemsize
+        stops = [-size, *(np.flatnonzero(ids == self._stop) * size).tolist()]
+        return [data[a + size:b] for a, b in pairwise(stops)]
+
     def _spaced(self, words: list[str]) -> bytes:
         """Words that white space besides single spaces may surround: encoded, not remembered."""
         return b"".join(self._encode([words[0], *[" " + w for w in words[1:]]]))
@@ -65,18 +119,22 @@ class TextEncoder:
                 words[0] = "\0 " + words[0]
             new.update([w for w in words if w not in known])
             cut.append(words)
+        plain = [w for w in new if _PLAIN.fullmatch(w)] if self._runs else []
+        if plain:
+            known.update(zip(plain, self._encode_plain(plain)))
+            new.difference_update(plain)
         odd = {w for w in new if self._space and (not w or w[-1].isspace() or w[0].isspace())}
-        fresh = [w for w in new if w not in odd]
-        ids = dict(zip(fresh, self._encode([w[2:] if self._space and w.startswith("\0 ") else self._space + w
-                                            for w in fresh])))
-        if len(known) < self._remembered:
-            known.update((w, v) for w, v in ids.items() if len(w) < 64)
+        other = [w for w in new if w not in odd]
+        known.update(zip(other, self._encode([w[2:] if self._space and w.startswith("\0 ") else self._space + w
+                                              for w in other])))
         result = []
         for text, words in zip(texts, cut):
             if odd and not odd.isdisjoint(words):
                 result.append(self._spaced(_BETWEEN_WORDS.split(text)))
-            elif ids:
-                result.append(b"".join([known[w] if w in known else ids[w] for w in words]))
             else:
-                result.append(b"".join([known[w] for w in words]))
+                result.append(b"".join(map(known.__getitem__, words)))
+        full = len(known) > self._remembered
+        for word in chain(plain, other):
+            if full or len(word) >= 64:
+                del known[word]
         return result

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import _norm, duck_rows
-from repopulse.llm import binary_files, chat, jobs, packing, token_files, url_filter, warc
+from repopulse.llm import binary_files, chat, jobs, packing, token_files, tokenizing, url_filter, warc
 from repopulse.llm.tokenizing import TextEncoder, read_tokenizer
 from repopulse.session import new_run_dir
 
@@ -213,6 +213,23 @@ def test_remembered_words_give_the_same_ids(data_root, spark, name):
         assert got == [e.ids for e in whole.encode_batch(texts[k:k + 20], add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_plain_words_skip_the_slow_splitting(monkeypatch, name):
+    """Made-up words of every plain letter, digit and mark get the library's ids, from its model alone."""
+    from tokenizers import Tokenizer
+
+    plain = [c for c in map(chr, range(33, 0xD7A4)) if tokenizing._PLAIN.fullmatch(c)]
+    words = [f"{c}a{c}B{c}" for c in plain] + [f"x{c}{d}y\n{d}\n\n{c}z" for c in plain[:90] for d in plain[:90]]
+    source = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    encoder, slow = TextEncoder(source), []
+    whole = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: slow.extend(texts) or whole(texts))
+    text = "First " + " ".join(words)
+    found = np.frombuffer(encoder.encode([text])[0], encoder.id_type).tolist()
+    assert found == Tokenizer.from_str(source).encode(text, add_special_tokens=False).ids
+    assert len(slow) <= 1
+
+
 def test_token_files_hold_every_document_in_order(spark, data_root):
     path = f"{data_root}/odd"
     encoder = TextEncoder(jobs.tokenizer_file("byte_bpe_50k.json"))
