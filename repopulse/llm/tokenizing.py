@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 
@@ -62,7 +62,7 @@ class TextEncoder:
     of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, source: str, remembered: int = 1_000_000):
+    def __init__(self, source: str, remembered: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -120,21 +120,18 @@ class TextEncoder:
             new.update([w for w in words if w not in known])
             cut.append(words)
         plain = [w for w in new if _PLAIN.fullmatch(w)] if self._runs else []
-        if plain:
-            known.update(zip(plain, self._encode_plain(plain)))
-            new.difference_update(plain)
+        ids = dict(zip(plain, self._encode_plain(plain))) if plain else {}
+        new.difference_update(plain)
         odd = {w for w in new if self._space and (not w or w[-1].isspace() or w[0].isspace())}
         other = [w for w in new if w not in odd]
-        known.update(zip(other, self._encode([w[2:] if self._space and w.startswith("\0 ") else self._space + w
-                                              for w in other])))
+        ids.update(zip(other, self._encode([w[2:] if self._space and w.startswith("\0 ") else self._space + w
+                                            for w in other])))
+        if len(known) < self._remembered:
+            known.update((w, v) for w, v in ids.items() if len(w) < 64)
         result = []
         for text, words in zip(texts, cut):
             if odd and not odd.isdisjoint(words):
                 result.append(self._spaced(_BETWEEN_WORDS.split(text)))
             else:
-                result.append(b"".join(map(known.__getitem__, words)))
-        full = len(known) > self._remembered
-        for word in chain(plain, other):
-            if full or len(word) >= 64:
-                del known[word]
+                result.append(b"".join([known[w] if w in known else ids[w] for w in words]))
         return result
