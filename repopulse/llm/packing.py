@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.llm.tokenizing import TextEncoder
+from repopulse.llm.tokenizing import TextEncoder, portions
 from repopulse.session import cut_lineage
 
 RANK_BLOCK = 4096
@@ -78,8 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
         encoder = TextEncoder.load(source.value)
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for whole in batches:
-            for at in range(0, len(whole), 256):
-                batch = whole.slice(at, 256)
+            for batch in portions(whole):
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 rows = []
                 for row, ids in enumerate(encoder.encode(texts)):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.llm.binary_files import partitions_needed, read_files, write_records
-from repopulse.llm.tokenizing import TextEncoder
+from repopulse.llm.tokenizing import TextEncoder, portions
 
 NO_ID = -(1 << 63)
 FRAME = 17  # bytes of a record besides its body
@@ -60,8 +60,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         encoder = TextEncoder.load(source.value)
         end = np.array([end_id], encoder.id_type).tobytes()
         for whole in batches:
-            for at in range(0, len(whole), 256):
-                names, texts = (c.to_pylist() for c in whole.slice(at, 256).columns)
+            for batch in portions(whole):
+                names, texts = (c.to_pylist() for c in batch.columns)
                 found = encoder.encode([t or "" for t in texts])
                 yield pa.RecordBatch.from_arrays([pa.array([
                     frame(struct.pack("<q", NO_ID if n is None else n) + ids + end)

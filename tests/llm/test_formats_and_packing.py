@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -230,6 +231,40 @@ def test_new_plain_words_skip_the_slow_splitting(monkeypatch, name):
     assert len(slow) <= 1
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_any_mix_of_words_and_white_space_gives_the_same_ids(name):
+    """Random made-up texts of characters that the tokenizers split, join or drop."""
+    from tokenizers import Tokenizer
+
+    source = jobs.tokenizer_file(name)
+    whole, encoder = Tokenizer.from_str(source), TextEncoder(source, remembered=500)
+    rng = np.random.default_rng(5)
+    some = np.array([*"    \n\n\t\r\0\1aaBs0.,'\u00e9\u0301\u00a0\u3000\u0130\u03a3\u4e2d\x1c\x85\u200b", "\U0001f600"])
+    texts = ["".join(rng.choice(some, n)) for n in rng.integers(0, 12, 20_000)]
+    for k in range(0, len(texts), 4000):
+        part = texts[k:k + 4000]
+        got = [np.frombuffer(b, encoder.id_type).tolist() for b in encoder.encode(part)]
+        assert got == [e.ids for e in whole.encode_batch(part, add_special_tokens=False)]
+
+
+def test_the_model_gets_words_and_punctuation_once(monkeypatch):
+    encoder, sizes = TextEncoder(jobs.tokenizer_file("byte_bpe_50k.json")), []
+    encode = encoder._encode_plain
+    monkeypatch.setattr(encoder, "_encode_plain", lambda pieces: sizes.append(len(pieces)) or encode(pieces))
+    text = " ".join(f"word{chr(97 + a)}{b}" for a in range(20) for b in "!#$%&*+,./:;<=>?@")
+    encoder.encode([text, text])
+    encoder.encode([text])
+    assert sum(sizes) == 20 + 17 + 1  # the first word also stands without a space
+
+
+def test_portions_hold_all_rows_and_few_bytes():
+    texts = ["a" * 50, None, "", "b" * 300, "c" * 60, "d" * 40, "e"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(7)), "text": pa.array(texts)})
+    parts = [p.column(0).to_pylist() for p in tokenizing.portions(batch.slice(0), 100)]
+    assert parts == [[0, 1, 2], [3], [4, 5], [6]]
+    assert list(tokenizing.portions(batch.slice(0, 0))) == []
+
+
 def test_token_files_hold_every_document_in_order(spark, data_root):
     path = f"{data_root}/odd"
     encoder = TextEncoder(jobs.tokenizer_file("byte_bpe_50k.json"))
